@@ -24,7 +24,7 @@ DEFAULT_START = dt.date(2015, 1, 1)
 DEFAULT_END = dt.date(2025, 1, 1)
 
 
-def _normalised(landed: DataFrame) -> DataFrame:
+def normalise_landed_bars(landed: DataFrame) -> DataFrame:
     return landed.select(
         "seq",
         "ticker",
@@ -61,7 +61,7 @@ def read_price_bars(
                          "ticker", "left_semi")
     elif tickers is not None:
         rows = rows.filter(F.col("ticker").isin(list(tickers)))
-    norm = _normalised(rows).dropDuplicates(["seq"])
+    norm = normalise_landed_bars(rows).dropDuplicates(["seq"])
     rejects = norm.filter(F.col("trade_date").isNull()).select(
         "seq", "ticker",
         F.when(F.col("date").isNull(), F.lit("null_date"))
@@ -79,7 +79,7 @@ def validation_batch(landed: DataFrame) -> DataFrame:
     """Every landed row with a parseable date, repeats included, as
     ``(ticker, trade_date, close, high, low, volume)`` for validation."""
     return (
-        _normalised(landed)
+        normalise_landed_bars(landed)
         .filter(F.col("trade_date").isNotNull())
         .select("ticker", "trade_date", F.col("price_close").alias("close"),
                 F.col("price_high").alias("high"), F.col("price_low").alias("low"), "volume")
