@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickerforge.functions.core import lenient_number, strip_ws
 from tickerforge.functions.timefmt import zoned_iso
+from tickerforge.sources.ledger import field_value
 
 REINVEST_ACTIONS = ("ReinvDiv", "ReinvLg", "ReinvSh")
 BUY_ACTIONS = ("Bought", *REINVEST_ACTIONS)
@@ -49,7 +50,7 @@ CASHFLOW_COLUMNS = ["file_name", "line_no", "date", "symbol", "type", "amount"]
 
 
 def field(name: str) -> Column:
-    return F.col("fields").getItem(name)
+    return field_value(name)
 
 
 def num(name: str) -> Column:
@@ -176,17 +177,16 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
     divs = visited.filter(F.col("is_div")).select(
         "file_name", "line_no", "next_line", "symbol", field("Date").alias("_date"))
     detail = records.select(
-        "file_name", F.col("line_no").alias("next_line"),
-        F.col("fields").alias("_next_fields"))
+        "file_name", F.col("line_no").alias("next_line"), "names", "cells",
+        F.lit(True).alias("_has_next"))
     paired = divs.join(detail, ["file_name", "next_line"], "left")
-    nf = F.col("_next_fields")
 
     def blank(k: str) -> Column:
-        return F.coalesce(strip_ws(nf.getItem(k)), F.lit("")) == ""
+        return F.coalesce(field(k), F.lit("")) == ""
 
-    candidates = [lenient_number(nf.getItem(c)) for c in DETAIL_AMOUNT_COLUMNS]
+    candidates = [lenient_number(field(c)) for c in DETAIL_AMOUNT_COLUMNS]
     first_positive = F.coalesce(*[F.when(v > 0, v) for v in candidates])
-    div_amount = F.when(nf.isNotNull() & blank("Date") & blank("Action"), first_positive)
+    div_amount = F.when(F.col("_has_next") & blank("Date") & blank("Action"), first_positive)
     div_rows = paired.select(
         "file_name", "line_no", zoned_iso(F.col("_date"), F.lit("12:00:00"), tz).alias("date"),
         "symbol", F.lit("dividend").alias("type"), div_amount.alias("amount"),
@@ -205,22 +205,21 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
     cand = records.filter(
         (action.isin(*CASH_DIV_ACTIONS) | ~F.coalesce(trade_like, F.lit(False)))
         & ~F.coalesce(field("Security").isin(*SKIP_SECURITIES), F.lit(False)))
-    # Candidate columns are matched on lower-case alphanumeric header names.
-    canon_fields = F.map_from_entries(F.filter(
-        F.transform(F.map_entries("fields"), lambda e: F.struct(
-            F.lower(F.regexp_replace(e["key"], "[^A-Za-z0-9]", "")).alias("key"),
-            e["value"].alias("value"))),
-        lambda e, i: F.array_position(
-            F.transform(F.map_keys("fields"),
-                        lambda k: F.lower(F.regexp_replace(k, "[^A-Za-z0-9]", ""))),
-            e["key"]) == i + 1))
+    # Candidate columns are matched on lower-case alphanumeric header names;
+    # the first column of a canonical name wins.
+    canon = F.transform("names", lambda k: F.lower(F.regexp_replace(k, "[^A-Za-z0-9]", "")))
     keys = []
     for c in INLINE_AMOUNT_COLUMNS:
         k = "".join(ch for ch in c.lower() if ch.isalnum())
         if k not in keys:
             keys.append(k)
-    values = [lenient_number(F.col("_cf").getItem(k)) for k in keys]
-    cand = cand.withColumn("_cf", canon_fields).withColumn("_vals", F.array(*values))
+
+    def by_canon(k: str) -> Column:
+        pos = F.array_position(F.col("_canon"), F.lit(k))
+        return F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
+
+    cand = cand.withColumn("_canon", canon)
+    cand = cand.withColumn("_vals", F.array(*[lenient_number(by_canon(k)) for k in keys]))
     per_file = cand.groupBy("file_name").agg(*[
         F.count_if(F.col("_vals")[i].isNotNull()).alias(f"_n{i}") for i in range(len(keys))])
     per_file = per_file.select("file_name", F.coalesce(*[
