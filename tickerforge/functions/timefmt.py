@@ -21,12 +21,14 @@ def zoned_iso(mdy: str | Column, hhmmss: str | Column, tz: str) -> Column:
     """
     d = parse_mdy(mdy)
     t = F.col(hhmmss) if isinstance(hhmmss, str) else hhmmss
-    local = F.try_to_timestamp(F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit(" "), t),
-                               F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    part = F.split(t, ":")
+    local = F.try_make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d),
+        part[0].cast("int"), part[1].cast("int"), part[2].cast("int"))
     utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), local)
     minutes = F.timestamp_diff("MINUTE", utc, local)
     sign = F.when(minutes < 0, F.lit("-")).otherwise(F.lit("+"))
-    offset = F.format_string("%s%02d:%02d", sign, F.floor(F.abs(minutes) / 60).cast("int"),
-                             (F.abs(minutes) % 60).cast("int"))
-    text = F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), offset)
+    hours = F.lpad((F.abs(minutes) / 60).cast("int").cast("string"), 2, "0")
+    mins = F.lpad((F.abs(minutes) % 60).cast("string"), 2, "0")
+    text = F.concat(d.cast("string"), F.lit("T"), t, sign, hours, F.lit(":"), mins)
     return F.when(local.isNotNull(), text)

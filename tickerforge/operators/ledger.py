@@ -57,6 +57,20 @@ def num(name: str) -> Column:
     return lenient_number(field(name))
 
 
+def with_zoned_date(df: DataFrame, date_text: Column, time_text: Column, tz: str,
+                    name: str = "date") -> DataFrame:
+    """Add the zoned ISO timestamp of ``date_text`` at ``time_text``.
+
+    The text depends only on the (date, time) pair, so it is computed once per
+    distinct pair - a table bounded by the calendar - and joined back, instead
+    of running the time-zone arithmetic on every row.
+    """
+    keyed = df.withColumn("_dt", date_text).withColumn("_tt", time_text)
+    pairs = keyed.select("_dt", "_tt").distinct().withColumn(
+        name, zoned_iso(F.col("_dt"), F.col("_tt"), tz))
+    return keyed.join(pairs, ["_dt", "_tt"], "left").drop("_dt", "_tt")
+
+
 def map_exact(records: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """Attach ``symbol`` by exact security name (NULL when unmapped)."""
     m = symbol_map.select(F.col("security").alias("_sec"), F.col("ticker").alias("symbol"))
@@ -90,11 +104,10 @@ def ledger_trades(records: DataFrame, symbol_map: DataFrame, tz: str = "America/
     rows = map_exact(records.filter(action.isin(*BUY_ACTIONS, *SELL_ACTIONS)), symbol_map)
     rows = rows.filter(F.col("symbol").isNotNull())
     is_buy = action.isin(*BUY_ACTIONS)
+    rows = with_zoned_date(rows, field("Date"),
+                           F.when(is_buy, F.lit(buy_time)).otherwise(F.lit(sell_time)), tz)
     out = rows.select(
-        "file_name", "line_no",
-        zoned_iso(field("Date"), F.when(is_buy, F.lit(buy_time)).otherwise(F.lit(sell_time)),
-                  tz).alias("date"),
-        "symbol",
+        "file_name", "line_no", "date", "symbol",
         F.when(is_buy, F.lit("buy")).otherwise(F.lit("sell")).alias("side"),
         F.lit("USD").alias("currency"),
         F.col("symbol").alias("underlying"),
@@ -170,8 +183,8 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
     reinv = visited.filter(action.isin(*REINVEST_ACTIONS) & F.col("symbol").isNotNull())
     amount = F.coalesce(num("Amount Invested"), num("Quote/Price") * num("Shares"))
     reinv_rows = reinv.select(
-        "file_name", "line_no", zoned_iso(field("Date"), F.lit("09:31:00"), tz).alias("date"),
-        "symbol", F.lit("dividend").alias("type"), amount.alias("amount"),
+        "file_name", "line_no", field("Date").alias("_date"), "symbol",
+        F.lit("dividend").alias("type"), amount.alias("amount"),
     ).filter(F.col("amount") > 0)
 
     divs = visited.filter(F.col("is_div")).select(
@@ -188,10 +201,13 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
     first_positive = F.coalesce(*[F.when(v > 0, v) for v in candidates])
     div_amount = F.when(F.col("_has_next") & blank("Date") & blank("Action"), first_positive)
     div_rows = paired.select(
-        "file_name", "line_no", zoned_iso(F.col("_date"), F.lit("12:00:00"), tz).alias("date"),
-        "symbol", F.lit("dividend").alias("type"), div_amount.alias("amount"),
+        "file_name", "line_no", "_date", "symbol", F.lit("dividend").alias("type"),
+        div_amount.alias("amount"),
     ).filter(F.col("amount").isNotNull())
-    return reinv_rows.unionByName(div_rows).select(*CASHFLOW_COLUMNS)
+    flows = reinv_rows.withColumn("_time", F.lit("09:31:00")).unionByName(
+        div_rows.withColumn("_time", F.lit("12:00:00")))
+    flows = with_zoned_date(flows, F.col("_date"), F.col("_time"), tz)
+    return flows.select(*CASHFLOW_COLUMNS)
 
 
 def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
@@ -229,8 +245,9 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
         .otherwise(num("Quote/Price") * num("Shares"))
     rows = map_exact(j.withColumn("amount", amount), symbol_map).filter(
         (F.col("amount") > 0) & ~action.isin(*REINVEST_ACTIONS))
+    rows = with_zoned_date(rows, field("Date"), F.lit("12:00:00"), tz)
     return rows.select(
-        "file_name", "line_no", zoned_iso(field("Date"), F.lit("12:00:00"), tz).alias("date"),
+        "file_name", "line_no", "date",
         F.coalesce("symbol", F.lit("")).alias("symbol"), F.lit("dividend").alias("type"),
         "amount")
 
