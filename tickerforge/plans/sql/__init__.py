@@ -18,8 +18,13 @@ def _read(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL for query ``name`` with shared pieces spliced in."""
+    """The reference SQL for query ``name`` with shared pieces spliced in;
+    ``{other_body}`` inserts the whole reference SQL of query ``other``."""
     text = _read(name)
+    for other in available():
+        marker = "{" + other + "_body}"
+        if marker in text:
+            text = text.replace(marker, reference_sql(other))
     for piece in SHARED:
         marker = "{" + piece + "}"
         if marker in text:
