@@ -38,9 +38,19 @@ def parse_date_prefix(c: str | Column) -> Column:
     return parse_iso_date(F.substring(col(c), 1, 10))
 
 
+# Every character Python's ``str.strip()`` treats as white space: ASCII
+# controls 9-13 and 28-31, space, NEL, no-break space and the Unicode spaces.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(c: str | Column) -> Column:
-    """Trim surrounding white space of any kind (tabs, no-break spaces)."""
-    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+    """Trim surrounding white space of any kind (tabs, no-break spaces),
+    character-set trimming rather than a regular expression."""
+    return F.btrim(col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: str | Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,28 @@ def zoned_iso(mdy: str | Column, hhmmss: str | Column, tz: str) -> Column:
     mins = F.lpad((F.abs(minutes) % 60).cast("string"), 2, "0")
     text = F.concat(d.cast("string"), F.lit("T"), t, sign, hours, F.lit(":"), mins)
     return F.when(local.isNotNull(), text)
+
+
+def with_zoned_iso(df: DataFrame, mdy: Column, hhmmss: Column, tz: str,
+                   name: str = "date") -> DataFrame:
+    """``df`` plus column ``name`` holding ``zoned_iso(mdy, hhmmss, tz)``.
+
+    The intermediate values are staged as columns so that the optimizer keeps
+    them computed once per row instead of repeating the time-zone arithmetic
+    for each part of the text.
+    """
+    staged = df.withColumn("_zd", parse_mdy(mdy)).withColumn("_zt", hhmmss)
+    part = F.split(F.col("_zt"), ":")
+    staged = staged.withColumn("_zl", F.try_make_timestamp_ntz(
+        F.year("_zd"), F.month("_zd"), F.dayofmonth("_zd"),
+        part[0].cast("int"), part[1].cast("int"), part[2].cast("int")))
+    staged = staged.withColumn("_zm", F.timestamp_diff(
+        "MINUTE", F.convert_timezone(F.lit(tz), F.lit("UTC"), F.col("_zl")), F.col("_zl")))
+    m = F.col("_zm")
+    text = F.concat(
+        F.col("_zd").cast("string"), F.lit("T"), F.col("_zt"),
+        F.when(m < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.lpad((F.abs(m) / 60).cast("int").cast("string"), 2, "0"), F.lit(":"),
+        F.lpad((F.abs(m) % 60).cast("string"), 2, "0"))
+    return staged.withColumn(name, F.when(F.col("_zl").isNotNull(), text)).drop(
+        "_zd", "_zt", "_zl", "_zm")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerforge.functions.core import lenient_number, strip_ws
-from tickerforge.functions.timefmt import zoned_iso
+from tickerforge.functions.timefmt import with_zoned_iso
 from tickerforge.sources.ledger import field_value
 
 REINVEST_ACTIONS = ("ReinvDiv", "ReinvLg", "ReinvSh")
@@ -59,16 +59,8 @@ def num(name: str) -> Column:
 
 def with_zoned_date(df: DataFrame, date_text: Column, time_text: Column, tz: str,
                     name: str = "date") -> DataFrame:
-    """Add the zoned ISO timestamp of ``date_text`` at ``time_text``.
-
-    The text depends only on the (date, time) pair, so it is computed once per
-    distinct pair - a table bounded by the calendar - and joined back, instead
-    of running the time-zone arithmetic on every row.
-    """
-    keyed = df.withColumn("_dt", date_text).withColumn("_tt", time_text)
-    pairs = keyed.select("_dt", "_tt").distinct().withColumn(
-        name, zoned_iso(F.col("_dt"), F.col("_tt"), tz))
-    return keyed.join(pairs, ["_dt", "_tt"], "left").drop("_dt", "_tt")
+    """Add the zoned ISO timestamp of ``date_text`` at ``time_text``."""
+    return with_zoned_iso(df, date_text, time_text, tz, name)
 
 
 def map_exact(records: DataFrame, symbol_map: DataFrame) -> DataFrame:
@@ -178,21 +170,21 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
         walked = mapped.withColumn("is_div", is_div).withColumn("visited", F.lit(True))
         w = Window.partitionBy("file_name").orderBy("line_no")
         walked = walked.withColumn("next_line", F.lead("line_no").over(w))
-    visited = walked.filter(F.col("visited"))
-
-    reinv = visited.filter(action.isin(*REINVEST_ACTIONS) & F.col("symbol").isNotNull())
-    amount = F.coalesce(num("Amount Invested"), num("Quote/Price") * num("Shares"))
-    reinv_rows = reinv.select(
-        "file_name", "line_no", field("Date").alias("_date"), "symbol",
-        F.lit("dividend").alias("type"), amount.alias("amount"),
-    ).filter(F.col("amount") > 0)
-
-    divs = visited.filter(F.col("is_div")).select(
-        "file_name", "line_no", "next_line", "symbol", field("Date").alias("_date"))
+    is_reinv = action.isin(*REINVEST_ACTIONS) & F.col("symbol").isNotNull()
+    # One pass over the walked records: reinvestments read their own row,
+    # visited Div rows read the record after them through a keyed join.
+    rows = walked.filter(F.col("visited") & (F.col("is_div") | is_reinv)).select(
+        "file_name", "line_no", "symbol", "is_div",
+        F.when(F.col("is_div"), F.col("next_line")).alias("next_line"),
+        field("Date").alias("_date"),
+        F.when(~F.col("is_div"), F.coalesce(num("Amount Invested"),
+                                            num("Quote/Price") * num("Shares")))
+        .alias("_reinv_amount"),
+    )
     detail = records.select(
         "file_name", F.col("line_no").alias("next_line"), "names", "cells",
         F.lit(True).alias("_has_next"))
-    paired = divs.join(detail, ["file_name", "next_line"], "left")
+    paired = rows.join(detail, ["file_name", "next_line"], "left")
 
     def blank(k: str) -> Column:
         return F.coalesce(field(k), F.lit("")) == ""
@@ -200,12 +192,12 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
     candidates = [lenient_number(field(c)) for c in DETAIL_AMOUNT_COLUMNS]
     first_positive = F.coalesce(*[F.when(v > 0, v) for v in candidates])
     div_amount = F.when(F.col("_has_next") & blank("Date") & blank("Action"), first_positive)
-    div_rows = paired.select(
+    flows = paired.select(
         "file_name", "line_no", "_date", "symbol", F.lit("dividend").alias("type"),
-        div_amount.alias("amount"),
+        F.when(F.col("is_div"), div_amount).otherwise(
+            F.when(F.col("_reinv_amount") > 0, F.col("_reinv_amount"))).alias("amount"),
+        F.when(F.col("is_div"), F.lit("12:00:00")).otherwise(F.lit("09:31:00")).alias("_time"),
     ).filter(F.col("amount").isNotNull())
-    flows = reinv_rows.withColumn("_time", F.lit("09:31:00")).unionByName(
-        div_rows.withColumn("_time", F.lit("12:00:00")))
     flows = with_zoned_date(flows, F.col("_date"), F.col("_time"), tz)
     return flows.select(*CASHFLOW_COLUMNS)
 
