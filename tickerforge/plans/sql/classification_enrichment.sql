@@ -8,6 +8,6 @@ WITH q AS (
         FROM company_meta WHERE source = 'profile') WHERE rn = 1
 )
 SELECT k.ticker,
-       CASE WHEN q.industry IS NULL OR trim(q.industry, ' \t\n\r') = '' THEN coalesce(q.sector, p.sector) ELSE q.sector END,
-       CASE WHEN q.industry IS NULL OR trim(q.industry, ' \t\n\r') = '' THEN coalesce(q.industry, p.industry) ELSE q.industry END
+       CASE WHEN q.industry IS NULL OR trim(q.industry, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) = '' THEN coalesce(q.sector, p.sector) ELSE q.sector END,
+       CASE WHEN q.industry IS NULL OR trim(q.industry, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) = '' THEN coalesce(q.industry, p.industry) ELSE q.industry END
 FROM stocks k LEFT JOIN q ON q.ticker = k.ticker LEFT JOIN p ON p.ticker = k.ticker

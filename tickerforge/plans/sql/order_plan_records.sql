@@ -15,4 +15,4 @@ SELECT workbook, sheet, col_no, ticker,
        TRY_CAST(replace(trim(price), ',', '') AS DOUBLE), TRY_CAST(replace(trim(shares), ',', '') AS DOUBLE),
        TRY_CAST(replace(trim(limit_price), ',', '') AS DOUBLE), TRY_CAST(replace(trim(stop_price), ',', '') AS DOUBLE),
        TRY_CAST(replace(trim(trail_percent), ',', '') AS DOUBLE)
-FROM p WHERE ticker IS NOT NULL AND trim(ticker, ' \t\n\r') <> ''
+FROM p WHERE ticker IS NOT NULL AND trim(ticker, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) <> ''
