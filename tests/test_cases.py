@@ -193,3 +193,82 @@ def test_table_function_equals_screener(spark, sf_mid):
     assert [tuple(r) for r in relaxed] == [tuple(r) for r in via_sql]
     positional = spark.sql("SELECT * FROM screener_winners(10, 1e6, 252, 1e6, 0, 50)").collect()
     assert [tuple(r) for r in positional] == [tuple(r) for r in relaxed]
+
+
+def test_order_requests_validation(spark):
+    reqs = spark.createDataFrame([
+        (1, "A", "B", 10.0, "LMT", 5.0, None, None, None, None, None),
+        (2, "B", "X", 10.0, "MKT", None, None, None, None, None, None),
+        (3, "C", "S", 10.0, "TRAIL", None, None, 0.0, None, None, None),
+        (4, "D", "S", 10.0, "TRAIL", None, 40.0, 7.0, None, None, "CAD"),
+        (5, "E", "B", 0.0, "MKT", None, None, None, None, None, None),
+        (6, "F", "B", 3.0, "MKT", None, None, None, None, "DAY", None),
+    ], "request_id int, ticker string, side string, quantity double, order_type string, "
+       "limit_price double, stop_price double, trail_percent double, trail_amount double, "
+       "time_in_force string, currency string")
+    tickets, rejects = od.order_tickets(reqs)
+    assert {r.request_id: r.reason for r in rejects.collect()} == {
+        2: "invalid_side", 3: "invalid_trail", 5: "bad_quantity"}
+    got = {r.request_id: r for r in tickets.collect()}
+    assert got[1].side == "BUY" and got[1].time_in_force == "GTC" and got[1].limit_price == 5.0
+    assert got[4].side == "SELL" and got[4].currency == "CAD"
+    assert (got[4].stop_price, got[4].trail_percent) == (40.0, 7.0)
+    assert got[6].time_in_force is None and got[6].routing == "SMART"
+
+
+def test_scan_prices_bounds_inclusive(spark):
+    o = bars(spark, [("A", D(2024, 1, d), float(d)) for d in range(1, 6)]
+             + [("B", D(2024, 1, 3), 9.0)])
+    got = px.scan_prices(o, ["A"], "2024-01-02", "2024-01-04").collect()
+    assert sorted((r.date.day, r.symbol, r.close) for r in got) == [
+        (2, "A", 2.0), (3, "A", 3.0), (4, "A", 4.0)]
+
+
+def test_landed_files_round_trip(spark, sf_small, scratch):
+    import os
+    from tickerforge.sources import landing
+    from tickerforge.sources.tables import TableSet as TS
+    bars_landed = TS(spark, sf_small).bar_batches
+    out = os.path.join(scratch, "bars")
+    bars_landed.drop("seq").write.partitionBy("ticker").json(out)
+    back = landing.read_price_payloads(spark, out)
+    cols = [c for c in bars_landed.columns if c != "seq"]
+    assert sorted(map(tuple, back.select(*cols).fillna(-1).fillna("").collect()),
+                  key=str) == sorted(map(tuple, bars_landed.select(*cols).fillna(-1)
+                                         .fillna("").collect()), key=str)
+    assert back.filter(F.col("seq").isNull()).count() == 0
+
+
+def _ledger(spark, lines, file_name="acct/acct_2024.tsv"):
+    # Invented export lines, made up for the test.
+    rows = [("acct", file_name, i + 1, text.encode("latin-1")) for i, text in enumerate(lines)]
+    from tickerforge.sources.tables import LEDGER_LINES
+    return spark.createDataFrame(rows, LEDGER_LINES)
+
+
+def test_paired_and_reinvested_dividends(spark):
+    from tickerforge.sources.ledger import read_ledgers
+    from tickerforge.operators import ledger as lg
+    head = "Date\tAction\tSecurity\tQuote/Price\tShares\tCommission\tAmount Invested\tCash"
+    lines = [
+        "Preamble line", "", head,
+        "3/8/2024\tDiv\tAlpha Corp\t\t\t\t\t",
+        "\t\t\t\t\t\t\t1,234.50",
+        "3/11/2024\tDiv\tAlpha Corp\t\t\t\t\t",
+        "3/11/2024\tDiv\tAlpha Corp\t\t\t\t\t",
+        "\t\t\t\t\t\t\t50.00",
+        "3/12/2024\tReinvDiv\tAlpha Corp\t10\t2\t\t\t",
+        "3/13/2024\tReinvDiv\tAlpha Corp\t10\t2\t\t0\t",
+        "3/14/2024\tDiv\tUnmapped Co\t\t\t\t\t",
+        "\t\t\t\t\t\t\t9.00",
+        "", "Total\t\t\t\t\t\t\t",
+    ]
+    records, rejected = read_ledgers(_ledger(spark, lines))
+    assert rejected.count() == 0
+    smap = spark.createDataFrame([("Alpha Corp", "ALP")], "security string, ticker string")
+    got = sorted((r.line_no, r.date, r.amount) for r in
+                 lg.ledger_cashflows(records, smap, block_lines=3).collect())
+    assert got == [(4, "2024-03-08T12:00:00-05:00", 1234.5),
+                   (9, "2024-03-12T09:31:00-04:00", 20.0)]
+    trades = lg.ledger_trades(records, smap).collect()
+    assert sorted(r.line_no for r in trades) == [9, 10]

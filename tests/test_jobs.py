@@ -100,3 +100,24 @@ def test_fundamentals_refresh_job_is_idempotent(spark, sf_small, scratch):
     jobs.fundamentals_refresh_job(spark, out1, out2)
     for name in ("fundamentals", "fundamental_ratios", "fundamental_per_share"):
         assert _rows(read_table(spark, out1, name)) == _rows(read_table(spark, out2, name))
+
+
+def test_ledger_job_dialect7_and_csv_round_trip(spark, sf_small, scratch):
+    from tickerforge.plans import ledger as ledger_plans
+    out = jobs.convert_ledgers_job(spark, sf_small, os.path.join(scratch, "ledger"), dialect=7)
+    assert _rows(out["trades"]) == _rows(ledger_plans.ledger_conversion(spark, sf_small))
+    assert _rows(out["cashflows"]) == _rows(ledger_plans.ledger_cashflows(spark, sf_small))
+    trades = out["trades"].drop("file_name", "line_no")
+    back = spark.read.schema(trades.schema).option("header", True).csv(
+        os.path.join(scratch, "ledger", "trades"))
+    # Empty strings are written as "" and read back as NULL by the CSV reader.
+    norm = [F.coalesce(F.col(c), F.lit("")).alias(c) if dict(trades.dtypes)[c] == "string"
+            else F.col(c) for c in trades.columns]
+    assert _rows(back.select(*norm)) == _rows(trades.select(*norm))
+
+
+def test_every_dialect_runs(spark, sf_small):
+    for dialect in range(1, 8):
+        out = jobs.convert_ledgers_job(spark, sf_small, dialect=dialect)
+        for df in out.values():
+            df.write.format("noop").mode("overwrite").save()

@@ -202,25 +202,39 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
     return flows.select(*CASHFLOW_COLUMNS)
 
 
+def _canon_key(name: str) -> str:
+    return "".join(ch for ch in name.lower() if ch.isalnum())
+
+
 def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
-                          tz: str = "America/New_York") -> DataFrame:
-    """Older dialects: the amount is on the dividend row itself, read from
-    the first candidate column that holds any number among the file's
-    candidate rows, else price x shares; positive amounts only; unmapped
-    securities get an empty symbol."""
+                          tz: str = "America/New_York",
+                          actions: tuple[str, ...] | None = None,
+                          candidates: tuple[str, ...] = INLINE_AMOUNT_COLUMNS,
+                          per_file: bool = True) -> DataFrame:
+    """Older dialects: the dividend amount is on the dividend row itself.
+
+    Candidate rows are those with a cash-dividend action or any non-trade
+    action (``actions=None``), or exactly ``actions``; cash-like securities
+    are skipped.  With ``per_file`` the amount column is the first candidate
+    column holding any number among the file's candidate rows, else price x
+    shares; otherwise each row takes its first candidate column that parses.
+    Columns match on lower-case alphanumeric header names; positive amounts
+    only; unmapped securities get an empty symbol.
+    """
     action = field("Action")
     trade_like = action.isin(*BUY_ACTIONS, *SELL_ACTIONS)
+    if actions is None:
+        chosen = action.isin(*CASH_DIV_ACTIONS) | ~F.coalesce(trade_like, F.lit(False))
+    else:
+        chosen = action.isin(*actions)
     cand = records.filter(
-        (action.isin(*CASH_DIV_ACTIONS) | ~F.coalesce(trade_like, F.lit(False)))
-        & ~F.coalesce(field("Security").isin(*SKIP_SECURITIES), F.lit(False)))
-    # Candidate columns are matched on lower-case alphanumeric header names;
-    # the first column of a canonical name wins.
+        chosen & ~F.coalesce(field("Security").isin(*SKIP_SECURITIES), F.lit(False)))
+    # The first column of a canonical name wins.
     canon = F.transform("names", lambda k: F.lower(F.regexp_replace(k, "[^A-Za-z0-9]", "")))
     keys = []
-    for c in INLINE_AMOUNT_COLUMNS:
-        k = "".join(ch for ch in c.lower() if ch.isalnum())
-        if k not in keys:
-            keys.append(k)
+    for c in candidates:
+        if _canon_key(c) not in keys:
+            keys.append(_canon_key(c))
 
     def by_canon(k: str) -> Column:
         pos = F.array_position(F.col("_canon"), F.lit(k))
@@ -228,13 +242,18 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
 
     cand = cand.withColumn("_canon", canon)
     cand = cand.withColumn("_vals", F.array(*[lenient_number(by_canon(k)) for k in keys]))
-    per_file = cand.groupBy("file_name").agg(*[
-        F.count_if(F.col("_vals")[i].isNotNull()).alias(f"_n{i}") for i in range(len(keys))])
-    per_file = per_file.select("file_name", F.coalesce(*[
-        F.when(F.col(f"_n{i}") > 0, F.lit(i)) for i in range(len(keys))]).alias("_pick"))
-    j = cand.join(per_file, "file_name")
-    amount = F.when(F.col("_pick").isNotNull(), F.get(F.col("_vals"), F.col("_pick"))) \
-        .otherwise(num("Quote/Price") * num("Shares"))
+    fallback = num("Quote/Price") * num("Shares")
+    if per_file:
+        per_file_pick = cand.groupBy("file_name").agg(*[
+            F.count_if(F.col("_vals")[i].isNotNull()).alias(f"_n{i}") for i in range(len(keys))])
+        per_file_pick = per_file_pick.select("file_name", F.coalesce(*[
+            F.when(F.col(f"_n{i}") > 0, F.lit(i)) for i in range(len(keys))]).alias("_pick"))
+        j = cand.join(per_file_pick, "file_name")
+        amount = F.when(F.col("_pick").isNotNull(), F.get(F.col("_vals"), F.col("_pick"))) \
+            .otherwise(fallback)
+    else:
+        j = cand
+        amount = F.coalesce(*[F.col("_vals")[i] for i in range(len(keys))], fallback)
     rows = map_exact(j.withColumn("amount", amount), symbol_map).filter(
         (F.col("amount") > 0) & ~action.isin(*REINVEST_ACTIONS))
     rows = with_zoned_date(rows, field("Date"), F.lit("12:00:00"), tz)
@@ -250,3 +269,103 @@ def daily_dividends(cashflows: DataFrame) -> DataFrame:
         F.substring("date", 1, 10).alias("day"), F.upper("symbol").alias("symbol")
     ).agg(F.sum("amount").alias("amount")).select(
         "day", "symbol", F.lit("dividend").alias("type"), "amount")
+
+
+# --------------------------------------------------------------------------
+# Export dialects
+# --------------------------------------------------------------------------
+
+# The export dialects a converter has had to read, oldest first: how many
+# lines are searched for the header (0: a ``.tsv`` file starts with it), how
+# securities map to tickers, whether reinvested amounts must be positive, and
+# how cash dividends are found.
+DIALECTS = {
+    1: {"scan_lines": 300, "tsv_header_first": False, "mapping": "left",
+        "blank_underlying": True, "positive_reinvest": False, "cash": None},
+    2: {"scan_lines": 400, "tsv_header_first": True, "mapping": "left",
+        "blank_underlying": False, "positive_reinvest": False, "cash": None},
+    3: {"scan_lines": 1000, "tsv_header_first": True, "mapping": "left",
+        "blank_underlying": False, "positive_reinvest": True, "cash": "named_first_number"},
+    4: {"scan_lines": 1000, "tsv_header_first": True, "mapping": "left",
+        "blank_underlying": False, "positive_reinvest": True, "cash": "named_per_file"},
+    5: {"scan_lines": 4000, "tsv_header_first": False, "mapping": "left",
+        "blank_underlying": False, "positive_reinvest": True, "cash": "any_per_file"},
+    6: {"scan_lines": 4000, "tsv_header_first": False, "mapping": "normalised",
+        "blank_underlying": False, "positive_reinvest": True, "cash": "any_dividend_first"},
+    7: {"scan_lines": 5000, "tsv_header_first": False, "mapping": "exact",
+        "blank_underlying": False, "positive_reinvest": True, "cash": "paired"},
+}
+# The five cash-dividend actions the middle dialects recognise.
+NAMED_DIVIDEND_ACTIONS = ("Div", "DivX", "Dividend", "CGLong", "CGShort")
+# Candidate order when dividend columns outrank the generic cash column.
+DIVIDEND_FIRST_COLUMNS = (
+    "DivInc", "_DivInc", "Div Inc", "Dividend Income", "Dividend", "Income", "Cash",
+    "Amount", "Net", "Net Amount", "Cash+Invest", "Cash + Invest", "Cash Invest",
+    "Cash & Invest",
+)
+
+
+def _map_symbols(records: DataFrame, symbol_map: DataFrame, map_rows: DataFrame | None,
+                 mode: str) -> DataFrame:
+    """Attach ``symbol``: exact (inner), left (``''`` for misses) or
+    normalised canonical names (inner, cash-like names skipped, one row per
+    distinct ticker)."""
+    if mode == "exact":
+        return map_exact(records, symbol_map).filter(F.col("symbol").isNotNull())
+    if mode == "left":
+        return map_exact(records, symbol_map).withColumn(
+            "symbol", F.coalesce("symbol", F.lit("")))
+    if mode == "normalised":
+        pairs = map_canonical(records, map_rows).select(
+            "file_name", "line_no", F.col("ticker").alias("symbol")).distinct()
+        return records.join(pairs, ["file_name", "line_no"])
+    raise ValueError(f"unknown mapping mode {mode!r}")
+
+
+def convert_ledgers(records: DataFrame, symbol_map: DataFrame, map_rows: DataFrame | None = None,
+                    dialect: int = 7, tz: str = "America/New_York"
+                    ) -> tuple[DataFrame, DataFrame]:
+    """``(trades, cashflows)`` for records read with the dialect's header
+    settings (see ``DIALECTS``)."""
+    cfg = DIALECTS[dialect]
+    action = field("Action")
+    mapped = _map_symbols(records.filter(action.isin(*BUY_ACTIONS, *SELL_ACTIONS)),
+                          symbol_map, map_rows, cfg["mapping"])
+    is_buy = action.isin(*BUY_ACTIONS)
+    rows = with_zoned_date(mapped, field("Date"),
+                           F.when(is_buy, F.lit("09:31:00")).otherwise(F.lit("15:59:00")), tz)
+    trades = rows.select(
+        "file_name", "line_no", "date", "symbol",
+        F.when(is_buy, F.lit("buy")).otherwise(F.lit("sell")).alias("side"),
+        F.lit("USD").alias("currency"),
+        (F.lit("") if cfg["blank_underlying"] else F.col("symbol")).alias("underlying"),
+        F.lit("stock").alias("asset_type"),
+        num("Quote/Price").alias("price"), num("Shares").alias("quantity"),
+        F.coalesce(num("Commission"), F.lit(0.0)).alias("commission"),
+        F.coalesce(num("Fees"), F.lit(0.0)).alias("fees"),
+        F.lit("").alias("tags"), action.alias("notes"), F.lit("").alias("spread_id"),
+    ).filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())
+
+    cash = cfg["cash"]
+    if cash == "paired":
+        return trades, ledger_cashflows(records, symbol_map, tz)
+    reinv = _map_symbols(records.filter(action.isin(*REINVEST_ACTIONS)), symbol_map, map_rows,
+                         cfg["mapping"])
+    amount = F.coalesce(num("Amount Invested"), num("Quote/Price") * num("Shares"))
+    reinv = reinv.withColumn("amount", amount).filter(F.col("amount").isNotNull())
+    if cfg["positive_reinvest"]:
+        reinv = reinv.filter(F.col("amount") > 0)
+    reinv = with_zoned_date(reinv, field("Date"), F.lit("09:31:00"), tz).select(
+        "file_name", "line_no", "date", "symbol", F.lit("dividend").alias("type"), "amount")
+    if cash is None:
+        return trades, reinv
+    if cash == "named_first_number":
+        divs = inline_cash_dividends(records, symbol_map, tz, NAMED_DIVIDEND_ACTIONS,
+                                     ("Cash", "Amount", "Net", "Net Amount"), per_file=False)
+    elif cash == "named_per_file":
+        divs = inline_cash_dividends(records, symbol_map, tz, NAMED_DIVIDEND_ACTIONS)
+    elif cash == "any_per_file":
+        divs = inline_cash_dividends(records, symbol_map, tz)
+    else:
+        divs = inline_cash_dividends(records, symbol_map, tz, candidates=DIVIDEND_FIRST_COLUMNS)
+    return trades, reinv.unionByName(divs)

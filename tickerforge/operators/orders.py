@@ -193,3 +193,48 @@ def audit_lines(tickets: DataFrame, run_ts: dt.datetime = dt.datetime(2025, 1, 2
         F.col("ticker"), F.lit(" Type="), cls, priced,
         F.lit(" | Trail%="), pct, F.lit(" TrailStop="), stp)
     return tickets.select(*TICKET_KEY, line.alias("line"))
+
+
+def order_tickets(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate order requests into ticket rows.
+
+    ``requests``: request_id, ticker, side (``B``/``S``), quantity,
+    order_type (``MKT``, ``LMT``, ``STP``, ``TRAIL``), limit_price,
+    stop_price, trail_percent, trail_amount, time_in_force, currency.
+    Returns ``(tickets, rejects)``; an invalid side, a missing or non-positive
+    quantity, a limit order without a limit, a stop order without a stop, or
+    a trailing stop with neither a positive percent nor a positive stop price
+    (or with a negative one) is rejected with its reason.  Tickets route
+    SMART, default to USD and carry GTC unless they are market orders.
+    """
+    side = F.element_at(F.create_map(*[F.lit(x) for kv in SIDES.items() for x in kv]),
+                        F.col("side"))
+    p = F.coalesce(F.col("trail_percent"), F.lit(0.0))
+    s = F.coalesce(F.col("stop_price"), F.lit(0.0))
+    t = F.col("order_type")
+    reason = (
+        F.when(side.isNull(), F.lit("invalid_side"))
+        .when(~F.coalesce(F.col("quantity") > 0, F.lit(False)), F.lit("bad_quantity"))
+        .when(~t.isin("MKT", "LMT", "STP", "TRAIL") | t.isNull(), F.lit("unknown_order_type"))
+        .when((t == "LMT") & F.col("limit_price").isNull(), F.lit("missing_limit"))
+        .when((t == "STP") & F.col("stop_price").isNull(), F.lit("missing_stop"))
+        .when((t == "TRAIL") & ((p < 0) | (s < 0) | ((p == 0) & (s == 0))),
+              F.lit("invalid_trail"))
+    )
+    checked = requests.withColumn("_reason", reason)
+    rejects = checked.filter(F.col("_reason").isNotNull()).select(
+        "request_id", "ticker", F.col("_reason").alias("reason"))
+    ok = checked.filter(F.col("_reason").isNull())
+    tickets = ok.select(
+        "request_id", "ticker", side.alias("side"), F.col("quantity").cast("long"),
+        "order_type",
+        F.when(t == "LMT", F.col("limit_price")).alias("limit_price"),
+        F.when(t.isin("STP", "TRAIL") & (s > 0), s).alias("stop_price"),
+        F.when(t == "TRAIL", F.when(p > 0, p)).alias("trail_percent"),
+        F.when(t == "TRAIL", F.col("trail_amount")).alias("trail_amount"),
+        F.lit(ROUTING).alias("routing"),
+        F.coalesce(F.col("currency"), F.lit(CURRENCY)).alias("currency"),
+        F.when(t != "MKT", F.coalesce(F.col("time_in_force"), F.lit(TIME_IN_FORCE)))
+        .alias("time_in_force"),
+    )
+    return tickets, rejects

@@ -209,3 +209,35 @@ def bars_for_symbols_report(symbols: DataFrame, ohlcv: DataFrame,
     """Counts of symbols without prices by asset type and active flag."""
     return symbols_without_prices(symbols, ohlcv, since).groupBy(
         "asset_type", "is_active").agg(F.count(F.lit(1)).alias("n"))
+
+
+def scan_prices(ohlcv: DataFrame, tickers: Iterable[str] | DataFrame,
+                start: dt.date | str | None = None, end: dt.date | str | None = None
+                ) -> DataFrame:
+    """``(date, symbol, close)`` for a ticker set, both bounds inclusive.
+    A literal list becomes an ``IN`` filter pushed to the scan; a ticker
+    DataFrame is applied as a semi-join."""
+    rows = ohlcv
+    if isinstance(tickers, DataFrame):
+        rows = rows.join(tickers.select(F.col(tickers.columns[0]).alias("ticker")),
+                         "ticker", "left_semi")
+    else:
+        rows = rows.filter(F.col("ticker").isin(list(tickers)))
+    if start is not None:
+        rows = rows.filter(F.col("trade_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        rows = rows.filter(F.col("trade_date") <= F.lit(end).cast("date"))
+    return rows.select(F.col("trade_date").alias("date"), F.col("ticker").alias("symbol"),
+                       F.col("price_close").alias("close"))
+
+
+def lookup_rows(table: DataFrame, tickers: Iterable[str] | None = None,
+                where: str | None = None, order_by: Iterable[str] = ("ticker",)) -> DataFrame:
+    """Ad hoc inspection of any keyed table by ticker and/or a SQL predicate
+    (type, flag, load date, missing field ...), sorted for reading."""
+    rows = table
+    if tickers is not None:
+        rows = rows.filter(F.col("ticker").isin(list(tickers)))
+    if where:
+        rows = rows.filter(where)
+    return rows.orderBy(*order_by)

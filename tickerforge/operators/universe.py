@@ -655,9 +655,10 @@ def universe_profile(symbols: DataFrame) -> DataFrame:
 
 
 def check_constraints(symbols: DataFrame, stocks: DataFrame, excluded: DataFrame,
-                      ohlcv: DataFrame) -> DataFrame:
+                      ohlcv: DataFrame, fundamentals: DataFrame | None = None) -> DataFrame:
     """Primary-key, not-null and bar-to-symbol foreign-key violations as
-    ``(table_name, check, ticker, trade_date, n)``."""
+    ``(table_name, check, ticker, trade_date, n)``; with ``fundamentals`` its
+    ticker-to-symbol foreign key is checked too."""
     date_null = F.lit(None).cast("date")
     parts = []
     for name, df in (("symbols", symbols), ("stocks", stocks), ("excluded_tickers", excluded)):
@@ -693,6 +694,13 @@ def check_constraints(symbols: DataFrame, stocks: DataFrame, excluded: DataFrame
     parts.append(fk.select(F.lit("ohlcv").alias("table_name"),
                            F.lit("missing_symbol").alias("check"), "ticker",
                            date_null.alias("trade_date"), "n"))
+    if fundamentals is not None:
+        per = fundamentals.filter(F.col("ticker").isNotNull()).groupBy("ticker").agg(
+            F.count(F.lit(1)).alias("n"))
+        fk = per.join(symbols.select("ticker"), "ticker", "left_anti")
+        parts.append(fk.select(F.lit("fundamentals").alias("table_name"),
+                               F.lit("missing_symbol").alias("check"), "ticker",
+                               date_null.alias("trade_date"), "n"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

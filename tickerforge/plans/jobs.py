@@ -214,6 +214,37 @@ def daily_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str
     return out
 
 
+# --------------------------------------------------------------------------
+# Ledger conversion
+# --------------------------------------------------------------------------
+
+
+def convert_ledgers_job(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                        dialect: int = 7, tz: str = "America/New_York",
+                        daily_sum: bool = False) -> dict[str, DataFrame]:
+    """Convert every account export under ``source_dir`` with one export
+    dialect; with ``out_dir`` write trades and cash flows as CSV with a
+    header (cash flows summed per symbol and day when ``daily_sum``)."""
+    from tickerforge.operators import ledger as lg
+    from tickerforge.sources.ledger import read_ledgers, read_symbol_map, symbol_map_rows
+    from tickerforge.sources.writers import export_csv
+
+    cfg = lg.DIALECTS[dialect]
+    t = TableSet(spark, source_dir)
+    records, rejected = read_ledgers(
+        t.ledger_lines, cfg["scan_lines"],
+        header_first_suffix=".tsv" if cfg["tsv_header_first"] else None)
+    trades, flows = lg.convert_ledgers(records, read_symbol_map(t.security_map),
+                                       symbol_map_rows(t.security_map), dialect, tz)
+    if daily_sum:
+        flows = lg.daily_dividends(flows)
+    out = {"trades": trades, "cashflows": flows, "rejected_files": rejected}
+    if out_dir:
+        export_csv(trades.drop("file_name", "line_no"), f"{out_dir}/trades")
+        export_csv(flows.drop("file_name", "line_no"), f"{out_dir}/cashflows")
+    return out
+
+
 # --------------------------------------------------------------------------
 # Query entry points: (spark, data_dir) -> the job's main table
 # --------------------------------------------------------------------------

@@ -122,14 +122,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with the table's declared schema."""
+def read_table(spark: SparkSession, root: str, name: str,
+               jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` with the table's declared schema, or,
+    with ``jdbc_url``, the table or ``(query) AS q`` text ``name`` over JDBC
+    (partitioning options may be passed in ``jdbc_properties``)."""
+    if jdbc_url:
+        return spark.read.jdbc(jdbc_url, name, properties=jdbc_properties or {})
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
 
 
+def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
+    """A parameterised SQL query over registered views, as a DataFrame."""
+    return spark.sql(query, args=args or {})
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty frame with a table's declared schema."""
     return spark.createDataFrame([], SCHEMAS[name])
