@@ -272,3 +272,53 @@ def test_paired_and_reinvested_dividends(spark):
                    (9, "2024-03-12T09:31:00-04:00", 20.0)]
     trades = lg.ledger_trades(records, smap).collect()
     assert sorted(r.line_no for r in trades) == [9, 10]
+
+
+def test_fix_j_keeps_bare_j_suffix(spark):
+    df = spark.createDataFrame([("JNJ", "stock"), ("AB-J", "stock")], "ticker string, t string")
+    plain = {r[0]: r[1] for r in df.select("ticker", common_stock_keep("ticker", "t")).collect()}
+    fixed = {r[0]: r[1] for r in df.select(
+        "ticker", common_stock_keep("ticker", "t", fix_j=True)).collect()}
+    assert plain == {"JNJ": False, "AB-J": False}
+    assert fixed == {"JNJ": True, "AB-J": False}
+
+
+def test_fiscal_year_wins_shared_period_end(spark):
+    end = D(2023, 12, 29)
+    f = fundamentals_rows(spark, [
+        {"ticker": "A", "period_end_date": end, "report_type": "Q4", "shares_outstanding": 10.0,
+         "net_income": 5.0},
+        {"ticker": "A", "period_end_date": end, "report_type": "FY", "shares_outstanding": 10.0,
+         "net_income": 20.0},
+    ])
+    o = bars(spark, [("A", end, 4.0)])
+    row = fund.latest_market_cap(fund.fundamental_ratios(f, o)).collect()[0]
+    assert row.report_type == "FY" and row.pe_ratio == pytest.approx(2.0)
+
+
+def test_statement_rejects_and_empty_high_water_mark(spark):
+    from tickerforge.sources.tables import STATEMENTS, empty_table
+    rows = [(1, "income", "AAA", "2023-12-31", None, "FY", "USD") + (1.0,) * 16,
+            (2, "balance", "AAA", "2023-12-31", None, "FY", "USD") + (1.0,) * 16,
+            (3, "income", "BBB", "2023-12-31", None, "FY", "USD") + (1.0,) * 16]
+    st = spark.createDataFrame(rows, STATEMENTS)
+    merged = fund.merge_statements(st)
+    assert merged.count() == 0
+    assert sorted(r.ticker for r in fund.statement_rejects(st, merged).collect()) == ["AAA", "BBB"]
+    assert px.next_load_date(empty_table(spark, "ohlcv")).collect()[0].next_date == D(2015, 1, 1)
+
+
+def test_unpaired_div_swallowing_can_be_turned_off(spark):
+    from tickerforge.sources.ledger import read_ledgers
+    from tickerforge.operators import ledger as lg
+    head = "Date\tAction\tSecurity\tQuote/Price\tShares\tCommission\tCash"
+    lines = [head,
+             "3/11/2024\tDiv\tAlpha Corp\t\t\t\t",
+             "3/11/2024\tDiv\tAlpha Corp\t\t\t\t",
+             "\t\t\t\t\t\t50.00"]
+    records, _ = read_ledgers(_ledger(spark, lines))
+    smap = spark.createDataFrame([("Alpha Corp", "ALP")], "security string, ticker string")
+    assert lg.ledger_cashflows(records, smap).count() == 0
+    got = [(r.line_no, r.amount) for r in
+           lg.ledger_cashflows(records, smap, skip_unpaired=False).collect()]
+    assert got == [(3, 50.0)]
