@@ -322,3 +322,17 @@ def test_unpaired_div_swallowing_can_be_turned_off(spark):
     got = [(r.line_no, r.amount) for r in
            lg.ledger_cashflows(records, smap, skip_unpaired=False).collect()]
     assert got == [(3, 50.0)]
+
+
+def test_rotation_benchmark_map_and_date_range(spark):
+    closes = [10, 11, 13, 12, 15, 14, 13, 16, 18, 17, 15, 19]
+    fridays = [D(2024, 1, 5) + dt.timedelta(weeks=i) for i in range(len(closes))]
+    rows = [("T", d, float(c)) for d, c in zip(fridays, closes)]
+    rows += [("BM", d, 100.0) for d in fridays]
+    wl = spark.createDataFrame([("mine", "T")], "watchlist string, ticker string")
+    o = bars(spark, rows)
+    full = rot.relative_rotation(o, wl, n=3, benchmarks={"mine": "BM"}).count()
+    assert full == 8
+    assert rot.relative_rotation(o, wl, n=3).count() == 0  # default benchmark has no bars
+    later = rot.relative_rotation(o, wl, n=3, benchmarks={"mine": "BM"}, start=fridays[2])
+    assert later.count() == 6
