@@ -12,7 +12,6 @@ bottom return the job's main table without writing anything.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from tickerforge.operators import universe as uv
 from tickerforge.operators.keyed import upsert
 from tickerforge.session import cut_lineage
 from tickerforge.sources.bars import read_price_bars
-from tickerforge.sources.tables import TableSet, empty_table, table_path
+from tickerforge.sources.tables import TableSet, empty_table, table_exists
 from tickerforge.sources.writers import shared_folder, write_table
 from tickerforge.streaming import price_stream as ps
 
@@ -33,11 +32,8 @@ AS_OF = uv.AS_OF
 
 def _stored(t: TableSet, name: str) -> DataFrame:
     """A stored table, or an empty one with its schema when absent."""
-    if os.path.exists(table_path(t.root, name)) or "://" in t.root:
-        try:
-            return t.get(name)
-        except Exception:
-            pass
+    if table_exists(t.spark, t.root, name):
+        return t.get(name)
     return empty_table(t.spark, name)
 
 

@@ -140,6 +140,15 @@ def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFr
     return spark.sql(query, args=args or {})
 
 
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether ``<root>/<name>.parquet`` exists, on whatever file system the
+    path names (local, HDFS, object stores), through Hadoop's FileSystem."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return bool(path.getFileSystem(conf).exists(path))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty frame with a table's declared schema."""
     return spark.createDataFrame([], SCHEMAS[name])
