@@ -49,8 +49,8 @@ TRADE_COLUMNS = ["file_name", "line_no", "date", "symbol", "side", "currency", "
 CASHFLOW_COLUMNS = ["file_name", "line_no", "date", "symbol", "type", "amount"]
 
 
-def field(name: str) -> Column:
-    return field_value(name)
+def field(name: str, cells: str = "cells") -> Column:
+    return field_value(name, cells)
 
 
 def num(name: str) -> Column:
@@ -115,9 +115,12 @@ def ledger_trades(records: DataFrame, symbol_map: DataFrame, tz: str = "America/
     return out.filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())
 
 
-def _walk_positions(records: DataFrame, is_div: Column, block_lines: int) -> DataFrame:
-    """Add ``visited`` (even run of mapped Div records before the row) and
-    ``next_line`` (line number of the next record in the file)."""
+def _walk_positions(records: DataFrame, is_div: Column, block_lines: int,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``visited`` (even run of mapped Div records before the row),
+    ``next_line`` (line number of the next record in the file) and
+    ``next_<c>`` for every column ``c`` in ``carry`` (its value on the next
+    record)."""
     rec = records.withColumn("_d", is_div).withColumn(
         "_block", F.floor(F.col("line_no") / F.lit(block_lines)))
     wb = Window.partitionBy("file_name", "_block").orderBy("line_no")
@@ -125,10 +128,13 @@ def _walk_positions(records: DataFrame, is_div: Column, block_lines: int) -> Dat
         "_next_in_block", F.lead("line_no").over(wb)).withColumn(
         "_last_nond", F.max(F.when(~F.col("_d"), F.col("_r"))).over(
             wb.rowsBetween(Window.unboundedPreceding, -1)))
+    for c in carry:
+        rec = rec.withColumn(f"_next_{c}_in_block", F.lead(c).over(wb))
     blocks = rec.groupBy("file_name", "_block").agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.min("line_no").alias("_first_line"),
         F.max(F.when(~F.col("_d"), F.col("_r"))).alias("_tail_nond"),
+        *[F.min_by(c, "line_no").alias(f"_first_{c}") for c in carry],
     )
     blocks = blocks.withColumn("_all_d", F.col("_tail_nond").isNull()).withColumn(
         "_trailing", F.col("_cnt") - F.coalesce("_tail_nond", F.lit(0)))
@@ -146,14 +152,18 @@ def _walk_positions(records: DataFrame, is_div: Column, block_lines: int) -> Dat
         .otherwise(prev_cum - anchor.getField("cum") + anchor.getField("trailing"))
         .alias("_carry"),
         F.lead("_first_line").over(wf).alias("_next_block_line"),
+        *[F.lead(f"_first_{c}").over(wf).alias(f"_next_block_{c}") for c in carry],
     )
     rec = rec.join(blocks, ["file_name", "_block"])
     run = F.when(F.col("_last_nond").isNotNull(), F.col("_r") - 1 - F.col("_last_nond")) \
         .otherwise(F.col("_r") - 1 + F.col("_carry"))
+    in_block = F.col("_next_in_block").isNotNull()
     return rec.select(
         *records.columns, F.col("_d").alias("is_div"),
         (run % 2 == 0).alias("visited"),
         F.coalesce("_next_in_block", "_next_block_line").alias("next_line"),
+        *[F.when(in_block, F.col(f"_next_{c}_in_block")).otherwise(F.col(f"_next_block_{c}"))
+          .alias(f"next_{c}") for c in carry],
     )
 
 
@@ -161,41 +171,37 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
                      skip_unpaired: bool = True, block_lines: int = BLOCK_LINES
                      ) -> DataFrame:
     """Reinvested dividends and paired cash dividends, in file order."""
-    mapped = map_exact(records, symbol_map)
     action = field("Action")
-    is_div = (action == "Div") & F.col("symbol").isNotNull()
-    if skip_unpaired:
-        walked = _walk_positions(mapped, is_div, block_lines)
-    else:
-        walked = mapped.withColumn("is_div", is_div).withColumn("visited", F.lit(True))
-        w = Window.partitionBy("file_name").orderBy("line_no")
-        walked = walked.withColumn("next_line", F.lead("line_no").over(w))
-    is_reinv = action.isin(*REINVEST_ACTIONS) & F.col("symbol").isNotNull()
-    # One pass over the walked records: reinvestments read their own row,
-    # visited Div rows read the record after them through a keyed join.
-    rows = walked.filter(F.col("visited") & (F.col("is_div") | is_reinv)).select(
-        "file_name", "line_no", "symbol", "is_div",
-        F.when(F.col("is_div"), F.col("next_line")).alias("next_line"),
-        field("Date").alias("_date"),
-        F.when(~F.col("is_div"), F.coalesce(num("Amount Invested"),
-                                            num("Quote/Price") * num("Shares")))
-        .alias("_reinv_amount"),
-    )
-    detail = records.select(
-        "file_name", F.col("line_no").alias("next_line"), "names", "cells",
-        F.lit(True).alias("_has_next"))
-    paired = rows.join(detail, ["file_name", "next_line"], "left")
 
     def blank(k: str) -> Column:
         return F.coalesce(field(k), F.lit("")) == ""
 
+    # Each record's own values, computed before the walk so that only a few
+    # scalars travel through its shuffle: the reinvestment amount, and - for
+    # use by a Div on the previous record - whether the record is a detail
+    # line (blank Date and Action) and its first positive amount.
     candidates = [lenient_number(field(c)) for c in DETAIL_AMOUNT_COLUMNS]
-    first_positive = F.coalesce(*[F.when(v > 0, v) for v in candidates])
-    div_amount = F.when(F.col("_has_next") & blank("Date") & blank("Action"), first_positive)
-    flows = paired.select(
+    mapped = map_exact(records, symbol_map).select(
+        "file_name", "line_no", "symbol",
+        (action == "Div").alias("_is_div_action"),
+        action.isin(*REINVEST_ACTIONS).alias("_is_reinv_action"),
+        field("Date").alias("_date"),
+        F.coalesce(num("Amount Invested"), num("Quote/Price") * num("Shares"))
+        .alias("_reinv_amount"),
+        F.when(blank("Date") & blank("Action"),
+               F.coalesce(*[F.when(v > 0, v) for v in candidates])).alias("detail_amount"),
+    )
+    is_div = F.col("_is_div_action") & F.col("symbol").isNotNull()
+    walked = _walk_positions(mapped, is_div, block_lines, carry=("detail_amount",))
+    if not skip_unpaired:
+        # Every Div reads the record after it; none swallows it.
+        walked = walked.withColumn("visited", F.lit(True))
+    is_reinv = F.col("_is_reinv_action") & F.col("symbol").isNotNull()
+    reinv_amount = F.col("_reinv_amount")
+    flows = walked.filter(F.col("visited") & (F.col("is_div") | is_reinv)).select(
         "file_name", "line_no", "_date", "symbol", F.lit("dividend").alias("type"),
-        F.when(F.col("is_div"), div_amount).otherwise(
-            F.when(F.col("_reinv_amount") > 0, F.col("_reinv_amount"))).alias("amount"),
+        F.when(F.col("is_div"), F.col("next_detail_amount")).otherwise(
+            F.when(reinv_amount > 0, reinv_amount)).alias("amount"),
         F.when(F.col("is_div"), F.lit("12:00:00")).otherwise(F.lit("09:31:00")).alias("_time"),
     ).filter(F.col("amount").isNotNull())
     flows = with_zoned_date(flows, F.col("_date"), F.col("_time"), tz)
