@@ -336,3 +336,29 @@ def test_rotation_benchmark_map_and_date_range(spark):
     assert rot.relative_rotation(o, wl, n=3).count() == 0  # default benchmark has no bars
     later = rot.relative_rotation(o, wl, n=3, benchmarks={"mine": "BM"}, start=fridays[2])
     assert later.count() == 6
+
+
+def test_listing_and_name_payloads_round_trip(spark, sf_small, scratch):
+    import json
+    import os
+    from tickerforge.sources import landing
+    from tickerforge.sources.tables import TableSet as TS
+    listings = TS(spark, sf_small).listings
+    out = os.path.join(scratch, "listing")
+    listings.drop("seq").write.json(out)
+    back = landing.read_ticker_listing(spark, out)
+    cols = [c for c in listings.columns if c != "seq"]
+    def key(row):
+        return tuple(str(v) for v in row)
+
+    assert sorted(map(tuple, back.select(*cols).collect()), key=key) == sorted(
+        map(tuple, listings.select(*cols).collect()), key=key)
+    # Name payloads: present, JSON null, and absent (invented test payloads).
+    names = os.path.join(scratch, "names")
+    for ticker, payload in (("AAA", {"name": "Alpha"}), ("BBB", {"name": None}),
+                            ("CCC", {"ticker": "ccc"})):
+        os.makedirs(os.path.join(names, f"ticker={ticker}"))
+        with open(os.path.join(names, f"ticker={ticker}", "meta.json"), "w") as fh:
+            json.dump(payload, fh)
+    got = {r.ticker: r.company_name for r in landing.read_company_names(spark, names).collect()}
+    assert got == {"AAA": "Alpha", "BBB": None, "CCC": ""}

@@ -121,3 +121,14 @@ def test_every_dialect_runs(spark, sf_small):
         out = jobs.convert_ledgers_job(spark, sf_small, dialect=dialect)
         for df in out.values():
             df.write.format("noop").mode("overwrite").save()
+
+
+def test_fundamentals_refresh_with_request_limits(spark, sf_small):
+    full = jobs.fundamentals_refresh_job(spark, sf_small)["fundamentals"]
+    daily = jobs.fundamentals_refresh_job(spark, sf_small, limit_annual=1,
+                                          limit_quarterly=2)["fundamentals"]
+    per = daily.groupBy("ticker").agg(
+        F.count_if(F.col("report_type") == "FY").alias("fy"),
+        F.count_if(F.col("report_type") != "FY").alias("q")).collect()
+    assert per and all(r.fy <= 1 and r.q <= 2 for r in per)
+    assert daily.join(full, ["ticker", "period_end_date", "report_type"], "left_anti").count() == 0

@@ -57,19 +57,27 @@ def stock_rows(symbols: DataFrame, company_meta: DataFrame) -> DataFrame:
 
 
 def fundamentals_refresh_job(spark: SparkSession, source_dir: str,
-                             target_dir: str | None = None) -> dict[str, DataFrame]:
+                             target_dir: str | None = None, limit_annual: int | None = None,
+                             limit_quarterly: int | None = None) -> dict[str, DataFrame]:
     """Merge landed statements into stored fundamentals by key, then rebuild
     the ratio and per-share tables; tickers with no joined period are
-    returned as rejects."""
+    returned as rejects.  With limits, only each ticker's newest fiscal years
+    and quarters per statement kind are taken, as a request with those
+    limits would return them (5 and 20 on a first load, 1 and 2 daily)."""
     t = TableSet(spark, source_dir)
-    merged = fund.merge_statements(t.statements)
+    statements = t.statements
+    if limit_annual is not None or limit_quarterly is not None:
+        kept = fund.statement_ingest(statements, limit_annual or 0, limit_quarterly or 0)
+        statements = statements.join(kept.select("statement", "symbol", "seq"),
+                                     ["statement", "symbol", "seq"], "left_semi")
+    merged = fund.merge_statements(statements)
     stored = _stored(t, "fundamentals")
     nxt = cut_lineage(upsert(stored, merged, fund.KEY))
     out = {
         "fundamentals": nxt,
         "fundamental_ratios": fund.fundamental_ratios(nxt, t.ohlcv, "exact"),
         "fundamental_per_share": fund.fundamental_per_share(nxt),
-        "statement_rejects": fund.statement_rejects(t.statements, merged),
+        "statement_rejects": fund.statement_rejects(statements, merged),
     }
     _write_all(out, target_dir)
     return out

@@ -89,3 +89,17 @@ def read_statement_payloads(spark: SparkSession, path: str, kind: str) -> DataFr
     return df.select(_seq().alias("seq"), F.lit(kind).alias("statement"),
                      "symbol", "date", "fillingDate", "period", "reportedCurrency",
                      *STATEMENT_MEASURES)
+
+
+def read_company_names(spark: SparkSession, path: str) -> DataFrame:
+    """``(seq, ticker, company_name)`` from per-ticker metadata objects landed
+    under ``ticker=<value>/``.  An object without a ``name`` key gives
+    ``''``; a ``name`` that is JSON null stays NULL."""
+    raw = spark.read.option("wholetext", True).text(path)
+    has_name = F.array_contains(F.json_object_keys("value"), F.lit("name"))
+    name = F.from_json("value", "name string").getField("name")
+    return raw.select(
+        _seq().alias("seq"),
+        F.regexp_extract(F.col("_metadata.file_path"), r"ticker=([^/]+)/", 1).alias("ticker"),
+        F.when(has_name, name).otherwise(F.lit("")).alias("company_name"),
+    )
