@@ -94,3 +94,57 @@ def test_ledger_matches_line_model(spark, data_root, scale):
          r.fees, r.notes)
         for r in lg.ledger_trades(records, read_symbol_map(t.security_map)).collect())
     assert got_trades == sorted(exp_trades, key=lambda x: (x[0], x[1]))
+
+
+def _canon(x):
+    return re.sub(r"[^A-Za-z0-9]+", " ", x).strip().lower()
+
+
+def test_canonical_mapping_and_daily_sums_match_model(spark, data_root):
+    from tickerforge.plans import ledger as plans
+    data_dir = f"{data_root}/sf0.001"
+    t = TableSet(spark, data_dir)
+    records = fields_map(read_ledgers(t.ledger_lines)[0]).collect()
+    rows = [r for r in t.security_map.collect() if r.ticker is not None and r.ticker.strip()]
+    expected = set()
+    for rec in records:
+        sec = rec.fields.get("Security")
+        if not sec or sec in lg.SKIP_SECURITIES:
+            continue
+        for m in rows:
+            if _canon(m.security) == _canon(sec):
+                expected.add((rec.file_name, rec.line_no, m.line_no, m.security, m.ticker.strip()))
+    got = {tuple(r) for r in plans.security_mapping(spark, data_dir).collect()}
+    assert got == expected
+
+    flows = plans.ledger_cashflows(spark, data_dir).collect()
+    sums = {}
+    for f in flows:
+        key = (f.date[:10], f.symbol.upper())
+        sums[key] = sums.get(key, 0.0) + f.amount
+    got_sums = {(r.day, r.symbol): r.amount
+                for r in plans.daily_dividends(spark, data_dir).collect()}
+    assert set(got_sums) == set(sums)
+    assert all(got_sums[k] == pytest.approx(v) for k, v in sums.items())
+
+
+def test_audit_lines_match_python_formatting(spark, data_root):
+    from tickerforge.plans import orders as plans
+    data_dir = f"{data_root}/sf0.01"
+    tickets = plans.order_preparation(spark, data_dir).collect()
+    classes = {"MKT": "marketEqOrder", "LMT": "limitEqOrder", "STP": "stopEqOrder",
+               "TRAIL": "trailStopEqOrder"}
+    expected = {}
+    for r in tickets:
+        price = {"LMT": r.limit_price, "STP": r.stop_price, "TRAIL": r.stop_price}.get(r.order_type)
+        stopish = r.order_type in ("STP", "TRAIL")
+        line = (f"[2025-01-02 09:30:00] ClientID=? | {r.side} {r.quantity} {r.ticker} "
+                f"Type={classes[r.order_type]}")
+        if price is not None:
+            line += f" @ {price!r}"
+        line += (f" | Trail%={r.trail_percent if stopish else None} "
+                 f"TrailStop={r.stop_price if stopish else None}")
+        expected[(r.workbook, r.sheet, r.col_no, r.kind)] = line
+    got = {(r.workbook, r.sheet, r.col_no, r.kind): r.line
+           for r in plans.order_audit_log(spark, data_dir).collect()}
+    assert got == expected

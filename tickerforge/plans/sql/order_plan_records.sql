@@ -12,7 +12,9 @@ WITH c AS (
     FROM c GROUP BY ALL
 )
 SELECT workbook, sheet, col_no, ticker,
-       TRY_CAST(replace(trim(price), ',', '') AS DOUBLE), TRY_CAST(replace(trim(shares), ',', '') AS DOUBLE),
-       TRY_CAST(replace(trim(limit_price), ',', '') AS DOUBLE), TRY_CAST(replace(trim(stop_price), ',', '') AS DOUBLE),
-       TRY_CAST(replace(trim(trail_percent), ',', '') AS DOUBLE)
+       TRY_CAST(replace(trim(price), ',', '') AS DOUBLE) AS price,
+       TRY_CAST(replace(trim(shares), ',', '') AS DOUBLE) AS shares,
+       TRY_CAST(replace(trim(limit_price), ',', '') AS DOUBLE) AS limit_price,
+       TRY_CAST(replace(trim(stop_price), ',', '') AS DOUBLE) AS stop_price,
+       TRY_CAST(replace(trim(trail_percent), ',', '') AS DOUBLE) AS trail_percent
 FROM p WHERE ticker IS NOT NULL AND trim(ticker, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) <> ''
