@@ -46,13 +46,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     It is read from the session (``spark.checkpoint.dir``) or from the
     SparkContext; the library never invents a folder of its own.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # No SparkContext in this session: the server side owns the setting.
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = configured or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
@@ -77,7 +80,12 @@ def spread_if_undersplit(df: DataFrame) -> DataFrame:
     fewer partitions than that (a few large unsplittable files), so the
     per-row work after it is not serialised in a handful of tasks.  A
     well-split input passes through without a shuffle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Partition counts are not observable from this session; keep the plan.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df

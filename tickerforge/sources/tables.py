@@ -143,10 +143,18 @@ def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFr
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """Whether ``<root>/<name>.parquet`` exists, on whatever file system the
     path names (local, HDFS, object stores), through Hadoop's FileSystem."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return bool(path.getFileSystem(conf).exists(path))
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        return bool(path.getFileSystem(conf).exists(path))
+    except Exception:
+        # Sessions without a local JVM gateway: probe the path's schema.
+        try:
+            spark.read.parquet(table_path(root, name)).schema
+            return True
+        except Exception:
+            return False
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
