@@ -362,3 +362,13 @@ def test_listing_and_name_payloads_round_trip(spark, sf_small, scratch):
             json.dump(payload, fh)
     got = {r.ticker: r.company_name for r in landing.read_company_names(spark, names).collect()}
     assert got == {"AAA": "Alpha", "BBB": None, "CCC": ""}
+
+
+def test_daily_tail_defaults_to_fifty(spark, sf_mid):
+    from tickerforge.sources.sheets import read_watchlists
+    from tickerforge.sources.tables import TableSet as TS
+    t = TS(spark, sf_mid)
+    tail = rot.rrg_tail(t.ohlcv, read_watchlists(t.sheet_cells), weekly=False)
+    counts = [r["count"] for r in tail.groupBy("watchlist", "ticker").count().collect()]
+    assert counts and max(counts) == 50
+    assert tail.filter(F.col("trade_date") > F.lit("2024-12-27").cast("date")).count() == 0
