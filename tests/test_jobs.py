@@ -132,3 +132,22 @@ def test_fundamentals_refresh_with_request_limits(spark, sf_small):
         F.count_if(F.col("report_type") != "FY").alias("q")).collect()
     assert per and all(r.fy <= 1 and r.q <= 2 for r in per)
     assert daily.join(full, ["ticker", "period_end_date", "report_type"], "left_anti").count() == 0
+
+
+def test_order_job_appends_audit_lines(spark, sf_small, scratch):
+    log = os.path.join(scratch, "orders.log")
+    out = jobs.order_job(spark, sf_small, os.path.join(scratch, "orders"), log, client_id=3)
+    n = out["order_tickets"].count()
+    tickets = read_table(spark, os.path.join(scratch, "orders"), "order_tickets")
+    assert tickets.filter("order_type = 'MKT' AND time_in_force IS NOT NULL").count() == 0
+    assert tickets.filter("routing <> 'SMART' OR currency <> 'USD'").count() == 0
+    jobs.order_job(spark, sf_small, None, log, client_id=3)
+    lines = spark.read.text(log).collect()
+    assert len(lines) == 2 * n
+    assert all(r.value.startswith("[2025-01-02 09:30:00] ClientID=3 | ") for r in lines)
+
+
+def test_log_returns_job_writes_table(spark, sf_small, scratch):
+    jobs.log_returns_job(spark, sf_small, scratch)
+    stored = read_table(spark, scratch, "daily_log_returns")
+    assert stored.count() == jobs.ret.log_returns(TableSet(spark, sf_small).ohlcv).count()

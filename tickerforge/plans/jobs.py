@@ -218,6 +218,37 @@ def daily_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str
     return out
 
 
+def log_returns_job(spark: SparkSession, source_dir: str, target_dir: str | None = None
+                    ) -> dict[str, DataFrame]:
+    """Rebuild the daily log returns table from every stored bar."""
+    t = TableSet(spark, source_dir)
+    out = {"daily_log_returns": ret.log_returns(t.ohlcv)}
+    _write_all(out, target_dir)
+    return out
+
+
+# --------------------------------------------------------------------------
+# Orders
+# --------------------------------------------------------------------------
+
+
+def order_job(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+              log_dir: str | None = None, client_id: int | None = None) -> dict[str, DataFrame]:
+    """Order plans -> tickets (with routing, currency and time in force) and
+    rejects; with ``log_dir`` one audit line per ticket is appended there."""
+    from tickerforge.operators import orders as od
+    from tickerforge.sources.sheets import read_order_plans
+    from tickerforge.sources.writers import append_text
+
+    t = TableSet(spark, source_dir)
+    tickets, rejects = od.prepare_orders(read_order_plans(t.sheet_cells))
+    out = {"order_tickets": od.with_ticket_defaults(tickets), "order_rejects": rejects}
+    _write_all(out, target_dir)
+    if log_dir:
+        append_text(od.audit_lines(tickets, client_id=client_id), log_dir)
+    return out
+
+
 # --------------------------------------------------------------------------
 # Ledger conversion
 # --------------------------------------------------------------------------
