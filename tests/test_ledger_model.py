@@ -148,3 +148,50 @@ def test_audit_lines_match_python_formatting(spark, data_root):
     got = {(r.workbook, r.sheet, r.col_no, r.kind): r.line
            for r in plans.order_audit_log(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_inline_dividends_match_model(spark, data_root):
+    from tickerforge.plans import ledger as plans
+    data_dir = f"{data_root}/sf0.001"
+    t = TableSet(spark, data_dir)
+    records, _ = read_ledgers(t.ledger_lines, 4000)
+    rows = fields_map(records).collect()
+    mapping = {r.security: r.ticker for r in read_symbol_map(t.security_map).collect()}
+
+    def canon(k):
+        return re.sub(r"[^a-z0-9]", "", k.lower())
+
+    by_file = {}
+    for r in rows:
+        f = dict(r.fields)
+        act = f.get("Action")
+        trade_like = act in lg.BUY_ACTIONS + lg.SELL_ACTIONS
+        if (act in lg.CASH_DIV_ACTIONS or not trade_like) and f.get("Security") not in lg.SKIP_SECURITIES:
+            by_file.setdefault(r.file_name, []).append((r.line_no, f))
+    keys = []
+    for c in lg.INLINE_AMOUNT_COLUMNS:
+        if canon(c) not in keys:
+            keys.append(canon(c))
+    expected = {}
+    for fname, cands in by_file.items():
+        def value(f, key):
+            for name, v in f.items():
+                if canon(name) == key:
+                    return _num(v)
+            return None
+        pick = next((k for k in keys if any(value(f, k) is not None for _, f in cands)), None)
+        for line_no, f in cands:
+            if pick is not None:
+                amt = value(f, pick)
+            else:
+                p, s = _num(f.get("Quote/Price")), _num(f.get("Shares"))
+                amt = p * s if p is not None and s is not None else None
+            if amt is not None and amt > 0 and f.get("Action") not in lg.REINVEST_ACTIONS:
+                expected[(fname, line_no)] = (mapping.get(f.get("Security"), ""),
+                                              _iso(f.get("Date"), "12:00:00"), amt)
+    got = {(r.file_name, r.line_no): (r.symbol, r.date, r.amount)
+           for r in plans.inline_cash_dividends(spark, data_dir).collect()}
+    assert set(got) == set(expected)
+    for k, (sym, date, amt) in expected.items():
+        assert got[k][0] == sym and got[k][1] == date
+        assert got[k][2] == pytest.approx(amt)
