@@ -1,0 +1 @@
+"""Structured Streaming ingest of landed bar files."""
