@@ -372,3 +372,58 @@ def test_daily_tail_defaults_to_fifty(spark, sf_mid):
     counts = [r["count"] for r in tail.groupBy("watchlist", "ticker").count().collect()]
     assert counts and max(counts) == 50
     assert tail.filter(F.col("trade_date") > F.lit("2024-12-27").cast("date")).count() == 0
+
+
+def _symbols(spark, rows):
+    return spark.createDataFrame(rows, SYMBOLS)
+
+
+def test_adr_registration_rename_and_reinstatement(spark):
+    from tickerforge.sources.tables import ADR_WHITELIST, EXCLUDED_TICKERS, STOCKS
+    sym = _symbols(spark, [("OLD", "Old Co", "NYSE", "stock", 0, None, None, 1, D(2024, 1, 1))])
+    stocks = spark.createDataFrame([("OLD", "Old Co", "Tools", "Industrials", "NYSE")], STOCKS)
+    whitelist = spark.createDataFrame([], ADR_WHITELIST)
+    adrs = spark.createDataFrame(
+        [("ADRX", "Foreign Works", "Sweden", "Aerospace", "notes"),
+         ("OLD", "Old Co again", "Norway", "Energy", "dup")],
+        "ticker string, company_name string, country string, sector string, notes string")
+    out = uv.register_adrs(whitelist, sym, stocks, adrs)
+    new_stock = {r.ticker: r for r in out["stocks"].collect()}
+    assert new_stock["ADRX"].industry == "Aerospace" and new_stock["ADRX"].exchange == "OTC"
+    assert new_stock["OLD"].company_name == "Old Co"   # existing rows stay
+    assert {r.ticker for r in out["adr_whitelist"].collect()} == {"ADRX", "OLD"}
+    new_sym = {r.ticker: r for r in out["symbols"].collect()}
+    assert new_sym["ADRX"].is_active == 1 and new_sym["ADRX"].asset_type == "stock"
+
+    renames = spark.createDataFrame([("OLD", "NEW")], "old_ticker string, new_ticker string")
+    renamed = uv.rename_tickers({"symbols": sym, "stocks": stocks}, renames)
+    assert [r.ticker for r in renamed["symbols"].collect()] == ["NEW"]
+    assert [r.ticker for r in renamed["stocks"].collect()] == ["NEW"]
+
+    excluded = spark.createDataFrame([("GONE", "manual", D(2024, 1, 1)),
+                                      ("KEEP", "manual", D(2024, 1, 1))], EXCLUDED_TICKERS)
+    back = spark.createDataFrame([("GONE", "Gone Co", "Tools", "Industrials", "NYSE")], STOCKS)
+    out = uv.reinstate_tickers(excluded, stocks, back)
+    assert [r.ticker for r in out["excluded_tickers"].collect()] == ["KEEP"]
+    assert {r.ticker for r in out["stocks"].collect()} == {"OLD", "GONE"}
+
+
+def test_quarantine_removes_rows_and_deactivates(spark):
+    from tickerforge.sources.tables import EXCLUDED_TICKERS, STOCKS
+    sym = _symbols(spark, [("BAD", "Bad Co", "NYSE", "stock", 0, None, None, 1, D(2024, 1, 1)),
+                           ("OK", "Ok Co", "NYSE", "stock", 0, None, None, 1, D(2024, 1, 1))])
+    stocks = spark.createDataFrame([("BAD", "Bad Co", "a", "b", "NYSE"),
+                                    ("OK", "Ok Co", "a", "b", "NYSE")], STOCKS)
+    o = bars(spark, [("BAD", D(2024, 1, 5), 1.0), ("BAD", D(2024, 1, 6), 1.0),
+                     ("OK", D(2024, 1, 5), 1.0)])
+    bad = uv.weekend_bar_tickers(o)
+    assert [(r.ticker, r.end_date) for r in bad.collect()] == [("BAD", D(2024, 1, 5))]
+    tables = {"symbols": sym, "stocks": stocks, "ohlcv": o,
+              "excluded_tickers": spark.createDataFrame([], EXCLUDED_TICKERS)}
+    out = uv.quarantine_tickers(tables, bad, "corrupt_weekend_data")
+    assert {r.ticker for r in out["ohlcv"].collect()} == {"OK"}
+    assert {r.ticker for r in out["stocks"].collect()} == {"OK"}
+    assert [(r.ticker, r.reason) for r in out["excluded_tickers"].collect()] == [
+        ("BAD", "corrupt_weekend_data")]
+    got = {r.ticker: (r.is_active, r.end_date) for r in out["symbols"].collect()}
+    assert got == {"BAD": (0, D(2024, 1, 5)), "OK": (1, None)}

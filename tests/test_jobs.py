@@ -151,3 +151,13 @@ def test_log_returns_job_writes_table(spark, sf_small, scratch):
     jobs.log_returns_job(spark, sf_small, scratch)
     stored = read_table(spark, scratch, "daily_log_returns")
     assert stored.count() == jobs.ret.log_returns(TableSet(spark, sf_small).ohlcv).count()
+
+
+def test_backfill_recomputes_cohort_returns(spark, sf_small, scratch):
+    # A chosen cohort: the three alphabetically first landed tickers.
+    cohort = TableSet(spark, sf_small).bar_batches.select("ticker").distinct().orderBy("ticker").limit(3)
+    tickers = [r.ticker for r in cohort.collect()]
+    out = jobs.price_backfill_job(spark, sf_small, tickers, "2015-01-01", "2025-01-01", scratch)
+    stored = read_table(spark, scratch, "daily_log_returns").filter(F.col("ticker").isin(tickers))
+    fresh = jobs.ret.log_returns(out["ohlcv"].filter(F.col("ticker").isin(tickers)))
+    assert _rows(stored) == _rows(fresh)
