@@ -26,7 +26,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -48,7 +48,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document stands in training sequences of 2048 tokens."""
     pieces = packing.pack_documents(_table(spark, data_dir, "documents"),
-                                    tokenizer_file or _tokenizer("word_bpe_49k.json"))
+                                    tokenizer_file or vocabulary_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
 
@@ -81,7 +81,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | No
     keep = [F.col("doc_id").cast("long").alias("doc_id"),
             F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")]
     counted = token_counts.count_tokens(_table(spark, data_dir, "documents"),
-                                        tokenizer_file or _tokenizer("byte_bpe_50k.json"), keep)
+                                        tokenizer_file or vocabulary_file("byte_bpe_50k.json"), keep)
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
