@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of the documents and their places in training sequences."""
-    return packing.pack_documents(docs, queries._tokenizer("word_bpe_49k.json"))
+    return packing.pack_documents(docs, queries.vocabulary_file("word_bpe_49k.json"))
 
 
 STAGES = [
