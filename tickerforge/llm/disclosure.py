@@ -47,7 +47,7 @@ def _valid(kind: Column, value: Column) -> Column:
 
 
 def _places(hits: DataFrame) -> DataFrame:
-    """One row for each match: doc, tag, kind, value, start, end and the text around it.
+    """One row for each match: doc, tag, kind, value, start, end, rows and the text around it.
 
     ``hits`` has doc, tag, kind, text and pattern for texts with a match. The
     text is cut at its matches; lengths up to a match add up to its start.
@@ -61,7 +61,8 @@ def _places(hits: DataFrame) -> DataFrame:
            .filter("at.value is not null")
            .select("doc", "tag", "kind", "n", "at.value", F.col("at.piece.gap").alias("gap"),
                    F.col("at.piece.tail").alias("before"), F.col("at.next.head").alias("after"))
-           .dropDuplicates(["doc", "tag", "kind", "n"]))  # rows that repeat a document
+           # Rows that repeat a document say the same; `rows` counts them.
+           .groupBy("doc", "tag", "kind", "n", "value", "gap", "before", "after").agg(F.count("*").alias("rows")))
     upto = Window.partitionBy("doc", "tag", "kind").orderBy("n")
     return (cut.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(upto))
             .withColumn("start", F.col("end") - F.length("value")).drop("n", "gap"))
@@ -114,18 +115,18 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int = 3, m
     right = F.when(F.length("after") == AROUND, F.regexp_replace("after", r"\p{L}+$", "")).otherwise(F.col("after"))
     words = [F.filter(_terms(side), lambda w: F.length(w) > 1) for side in (left, right)]
     near = F.concat(F.slice(F.reverse(words[0]), 1, BESIDE), F.slice(words[1], 1, BESIDE))
-    beside = found.select("doc", "tag", F.concat_ws(":", "kind", value).alias("entity"),
-                          F.xxhash64("before", "after").alias("context"), F.explode(near).alias("term"))
+    entity = F.concat_ws(":", "kind", value).alias("entity")
+    beside = (found.select("doc", "tag", "rows", entity, F.xxhash64("before", "after").alias("context"),
+                           F.explode(near).alias("term"))
+              .groupBy("term", "entity", "doc", "tag").agg(F.max("rows").alias("rows"), F.min("context").alias("context")))
     pairs = beside.groupBy("term", "entity").agg(F.count_distinct("context").alias("contexts"),
-                                                 F.count_distinct("doc", "tag").alias("together"))
+                                                 F.sum("rows").alias("together"))
     candidates = _stored(pairs.filter(F.col("contexts") >= min_contexts))
-    holders = settle(
-        docs.select(doc_key().alias("doc"), text_tag().alias("tag"),
-                    F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-        .join(candidates.select("term").distinct(), "term").distinct())
-    with_term = holders.groupBy("term").agg(F.count("*").alias("documents"))
-    with_entity = found.select("doc", "tag", F.concat_ws(":", "kind", value).alias("entity")).groupBy("entity").agg(
-        F.count_distinct("doc", "tag").alias("seen"))
+    # Counted before they are joined: a common word is one row here, not one for each document.
+    words = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    with_term = words.groupBy("term").agg(F.count("*").alias("documents"))
+    with_entity = (found.select("doc", "tag", "rows", entity).groupBy("entity", "doc", "tag").agg(F.max("rows").alias("rows"))
+                   .groupBy("entity").agg(F.sum("rows").alias("seen")))
     share = F.col("together") / F.col("documents")
     terms = (candidates.join(with_term, "term").join(with_entity, "entity")
              .select("term", "entity", "contexts", "documents", share.alias("share"),
@@ -133,7 +134,9 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int = 3, m
              .filter((F.col("share") >= min_share) & (F.col("bits") >= min_bits)))
     terms = _stored(terms)
     action = F.when(F.max("share") >= 0.9, "remove").otherwise("generalise")
-    return terms, holders.join(terms.groupBy("term").agg(action.alias("action")), "term")
+    holders = docs.select(doc_key().alias("doc"), text_tag().alias("tag"),
+                          F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    return terms, holders.join(terms.groupBy("term").agg(action.alias("action")), "term").distinct()
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
