@@ -186,9 +186,9 @@ def test_inline_dividends_match_model(spark, data_root):
             else:
                 p, s = _num(f.get("Quote/Price")), _num(f.get("Shares"))
                 amt = p * s if p is not None and s is not None else None
-            if amt is not None and amt > 0 and f.get("Action") not in lg.REINVEST_ACTIONS:
-                expected[(fname, line_no)] = (mapping.get(f.get("Security"), ""),
-                                              _iso(f.get("Date"), "12:00:00"), amt)
+            dated = _iso(f.get("Date"), "12:00:00")  # details and totals have no date
+            if dated and amt is not None and amt > 0 and f.get("Action") not in lg.REINVEST_ACTIONS:
+                expected[(fname, line_no)] = (mapping.get(f.get("Security"), ""), dated, amt)
     got = {(r.file_name, r.line_no): (r.symbol, r.date, r.amount)
            for r in plans.inline_cash_dividends(spark, data_dir).collect()}
     assert set(got) == set(expected)

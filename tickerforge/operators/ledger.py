@@ -225,7 +225,8 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
     column holding any number among the file's candidate rows, else price x
     shares; otherwise each row takes its first candidate column that parses.
     Columns match on lower-case alphanumeric header names; positive amounts
-    only; unmapped securities get an empty symbol.
+    only; unmapped securities get an empty symbol.  Rows without a date
+    (details and totals) are no dividends.
     """
     action = field("Action")
     trade_like = action.isin(*BUY_ACTIONS, *SELL_ACTIONS)
@@ -263,7 +264,7 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
     rows = map_exact(j.withColumn("amount", amount), symbol_map).filter(
         (F.col("amount") > 0) & ~action.isin(*REINVEST_ACTIONS))
     rows = with_zoned_date(rows, field("Date"), F.lit("12:00:00"), tz)
-    return rows.select(
+    return rows.filter(F.coalesce("date", F.lit("")) != "").select(
         "file_name", "line_no", "date",
         F.coalesce("symbol", F.lit("")).alias("symbol"), F.lit("dividend").alias("type"),
         "amount")

@@ -165,10 +165,12 @@ def amend_orders(tickets: DataFrame, amendments: DataFrame) -> DataFrame:
 
 def number_text(c: str | Column) -> Column:
     """A double as its shortest round-trip decimal text, whole values with
-    ``.0`` (the way Python prints floats) for ordinary magnitudes."""
+    ``.0``, never with an exponent."""
     c = F.col(c) if isinstance(c, str) else c
     whole = (c == F.floor(c)) & (F.abs(c) < 1e15)
     return F.when(whole, F.concat(c.cast("decimal(38,0)").cast("string"), F.lit(".0"))) \
+        .when(c.cast("string").contains("E"), F.regexp_replace(
+            c.cast("string").cast("decimal(38,18)").cast("string"), "0+$", "")) \
         .otherwise(c.cast("string"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -513,6 +514,24 @@ def rename_tickers(tables: dict[str, DataFrame], renames: DataFrame) -> dict[str
     return out
 
 
+def accepted_renames(tables: Iterable[DataFrame], requests: DataFrame) -> DataFrame:
+    """``(old_ticker, new_ticker)`` of the ``requests`` that can be applied.
+
+    New tickers are trimmed and upper-cased.  A rename is refused where the
+    new ticker is blank, stored already or wanted for two tickers, and where
+    one ticker is to get two names: each would leave repeated or lost keys.
+    """
+    stored = reduce(DataFrame.union, [t.select("ticker") for t in tables]).distinct()
+    wanted = requests.select("old_ticker", F.upper(F.trim("new_ticker")).alias("new_ticker")).filter(
+        F.col("old_ticker").isNotNull() & (F.col("new_ticker") != "")).distinct()
+    for key in ("new_ticker", "old_ticker"):
+        single = wanted.groupBy(key).agg(F.count("*").alias("_n")).filter("_n = 1").select(key)
+        wanted = wanted.join(single, key)
+    return wanted.join(stored.withColumnRenamed("ticker", "new_ticker"), "new_ticker", "left_anti").join(
+        stored.withColumnRenamed("ticker", "old_ticker"), "old_ticker", "left_semi").select(
+        "old_ticker", "new_ticker")
+
+
 def register_adrs(whitelist: DataFrame, symbols: DataFrame, stocks: DataFrame,
                   adrs: DataFrame, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     """Add foreign listings ``adrs(ticker, company_name, country, sector,
@@ -572,9 +591,9 @@ def purge_symbols(symbols: DataFrame, stocks: DataFrame, excluded: DataFrame,
     if "known_junk" in rules:
         tests.append(("known_junk", F.col("ticker").isin(*KNOWN_JUNK)))
     if "share_class" in rules:
-        # A hyphen and one capital letter at the end; the bare ticker ``J``
-        # is caught too unless ``fix_j`` is set.
-        share = F.col("ticker").rlike("-[A-Z]$")
+        # A hyphen and one capital letter at the end. Unless ``fix_j`` is
+        # set, the bare ticker ``J`` is caught in place of the ending ``-J``.
+        share = F.col("ticker").rlike("-[A-Z]$" if fix_j else "-[A-IK-Z]$")
         if not fix_j:
             share = share | (F.col("ticker") == "J")
         tests.append(("share_class", share))

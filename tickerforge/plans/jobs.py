@@ -28,6 +28,7 @@ from tickerforge.sources.writers import shared_folder, write_table
 from tickerforge.streaming import price_stream as ps
 
 AS_OF = uv.AS_OF
+NO_LIMIT = 2**31 - 1
 
 
 def _stored(t: TableSet, name: str) -> DataFrame:
@@ -63,11 +64,13 @@ def fundamentals_refresh_job(spark: SparkSession, source_dir: str,
     the ratio and per-share tables; tickers with no joined period are
     returned as rejects.  With limits, only each ticker's newest fiscal years
     and quarters per statement kind are taken, as a request with those
-    limits would return them (5 and 20 on a first load, 1 and 2 daily)."""
+    limits would return them (5 and 20 on a first load, 1 and 2 daily); a
+    frequency without a limit stays whole."""
     t = TableSet(spark, source_dir)
     statements = t.statements
     if limit_annual is not None or limit_quarterly is not None:
-        kept = fund.statement_ingest(statements, limit_annual or 0, limit_quarterly or 0)
+        kept = fund.statement_ingest(
+            statements, *[NO_LIMIT if n is None else n for n in (limit_annual, limit_quarterly)])
         statements = statements.join(kept.select("statement", "symbol", "seq"),
                                      ["statement", "symbol", "seq"], "left_semi")
     merged = fund.merge_statements(statements)
@@ -146,7 +149,8 @@ def initial_load_job(spark: SparkSession, source_dir: str, target_dir: str | Non
                      as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     """First load: universe with delisted names, names filled from quote
     metadata, nameless symbols dropped, stocks named and classified,
-    unclassified ones purged, prices loaded for the survivors, returns."""
+    unclassified ones purged, prices up to the day before ``as_of`` loaded for
+    the survivors, delisted ones included, returns."""
     t = TableSet(spark, source_dir)
     universe = uv.build_universe(t.listings, include_delisted=True)
     named = uv.fill_names(universe, uv.quote_names(t.company_meta)).select(
@@ -161,9 +165,9 @@ def initial_load_job(spark: SparkSession, source_dir: str, target_dir: str | Non
     purge = uv.purge_unclassified(stocks, symbols, _stored(t, "excluded_tickers"),
                                   "first_load", as_of)
     symbols, stocks = cut_lineage(purge["symbols"]), cut_lineage(purge["stocks"])
-    targets = px.price_targets(symbols).select("ticker")
+    targets = symbols.filter(F.col("asset_type") != "index").select("ticker")
     history = t.ohlcv.join(targets, "ticker", "left_semi")
-    bars, _ = read_price_bars(t.bar_batches, targets)
+    bars, _ = read_price_bars(t.bar_batches, targets, end=as_of - dt.timedelta(1))
     ohlcv = cut_lineage(px.promote_prices(history, bars))
     out = {"symbols": symbols, "stocks": stocks, "excluded_tickers": purge["excluded_tickers"],
            "ohlcv": ohlcv, "daily_log_returns": ret.log_returns(ohlcv)}
@@ -194,12 +198,15 @@ def daily_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str
     excluded = uv.exclude_tickers(excluded, fresh.filter(~usable), "no_company_name", as_of)
     symbols, _ = uv.upsert_symbols(symbols, fresh.filter(usable), as_of)
     symbols = cut_lineage(symbols)
-    # 3. New stocks, classified, unclassified ones purged.
+    # 3. New stocks, classified; only these are purged if unclassified.
     new_stock_syms = symbols.filter(F.col("asset_type") == "stock").join(
         t.stocks.select("ticker"), "ticker", "left_anti")
-    stocks, _ = uv.upsert_stocks(t.stocks, stock_rows(new_stock_syms, t.company_meta))
-    purge = uv.purge_unclassified(stocks, symbols, excluded, "daily", as_of)
-    symbols, stocks = cut_lineage(purge["symbols"]), cut_lineage(purge["stocks"])
+    new_stocks, _ = uv.upsert_stocks(empty_table(spark, "stocks"),
+                                     stock_rows(new_stock_syms, t.company_meta))
+    purge = uv.purge_unclassified(new_stocks, symbols, excluded, "daily", as_of)
+    symbols = cut_lineage(purge["symbols"])
+    stocks = cut_lineage(t.stocks.select(*uv.STOCK_COLUMNS).unionByName(
+        purge["stocks"].select(*uv.STOCK_COLUMNS)))
     excluded = purge["excluded_tickers"]
     # 4. Bars from the high-water mark for the price targets.
     start = px.next_load_date(t.ohlcv)

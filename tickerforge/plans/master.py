@@ -240,3 +240,36 @@ def vendor_metadata_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("quoteType") == "ETF", 1).otherwise(0).cast("short").alias("is_etf"),
         "sector", "industry", "exchange")
     return uv.merge_vendor_metadata(base, other)["merged"]
+
+
+# ---- the curator's requests on single tickers -------------------------------
+
+def _requests(t: TableSet, action: str) -> DataFrame:
+    """One request of the kind for each ticker: the first in the order of its columns."""
+    rows = t.ticker_requests.filter((F.col("action") == action) & F.col("ticker").isNotNull())
+    return rows.groupBy("ticker").agg(F.min(F.struct(*rows.columns)).alias("r")).select("r.*")
+
+
+def adr_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocks after registering the requested foreign listings; nameless ones are left out."""
+    t = TableSet(spark, data_dir)
+    adrs = _requests(t, "adr").filter(F.col("company_name").isNotNull())
+    return uv.register_adrs(t.adr_whitelist, t.symbols, t.stocks, adrs)["stocks"]
+
+
+def ticker_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the requested renames change: table_name, old_ticker, new_ticker."""
+    t = TableSet(spark, data_dir)
+    tables = {"adr_whitelist": t.adr_whitelist, "symbols": t.symbols, "stocks": t.stocks}
+    asked = t.ticker_requests.filter("action = 'rename'").withColumnRenamed("ticker", "old_ticker")
+    renames = uv.accepted_renames(tables.values(), asked)
+    changed = [df.select(F.lit(name).alias("table_name"), F.col("ticker").alias("old_ticker")).join(
+        renames, "old_ticker").select("table_name", "old_ticker", "new_ticker") for name, df in tables.items()]
+    return changed[0].union(changed[1]).union(changed[2])
+
+
+def ticker_reinstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusions left after lifting the requested ones, whose stock rows come back."""
+    t = TableSet(spark, data_dir)
+    picks = _requests(t, "reinstate").join(t.excluded_tickers.select("ticker"), "ticker", "left_semi")
+    return uv.reinstate_tickers(t.excluded_tickers, t.stocks, picks)["excluded_tickers"]

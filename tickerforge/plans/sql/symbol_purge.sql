@@ -6,7 +6,7 @@ WITH rules AS (
                 WHEN ticker IN ('WPAU', 'VITU', 'TTOU', 'TSYU', 'TBAU', 'RMGU', 'PICU', 'OACU', 'MBDU',
                                 'LTNU', 'LCPU', 'JWSU', 'FTWU', 'FMGU', 'ETAU', 'DGCU', 'BNNR', 'BMYR')
                      THEN 'known_junk'
-                WHEN regexp_matches(ticker, '-[A-Z]$') OR ticker = 'J' THEN 'share_class' END AS rule
+                WHEN regexp_matches(ticker, '-[A-IK-Z]$') OR ticker = 'J' THEN 'share_class' END AS rule
     FROM symbols
 ), hits AS (
     SELECT ticker, rule FROM rules WHERE rule IS NOT NULL

@@ -50,8 +50,8 @@ def read_price_bars(
     """``(bars, rejects)`` for the landed rows of ``tickers`` between ``start``
     and ``end`` inclusive.
 
-    ``bars`` has one row per distinct landed row (exact repeats share a
-    ``seq`` and collapse), keyed by ``seq``.  ``tickers`` may be a list (a
+    ``bars`` has one row per distinct landed row: only exact repeats, which
+    share their ``seq`` as well, collapse.  ``tickers`` may be a list (a
     small literal set) or a one-column DataFrame, which is applied as a
     semi-join so the set can be as large as the universe.
     """
@@ -61,7 +61,7 @@ def read_price_bars(
                          "ticker", "left_semi")
     elif tickers is not None:
         rows = rows.filter(F.col("ticker").isin(list(tickers)))
-    norm = normalise_landed_bars(rows).dropDuplicates(["seq"])
+    norm = normalise_landed_bars(rows).distinct()
     rejects = norm.filter(F.col("trade_date").isNull()).select(
         "seq", "ticker",
         F.when(F.col("date").isNull(), F.lit("null_date"))

@@ -3,8 +3,9 @@
 Vendor responses are landed as JSON (or CSV) files; payloads fetched per
 ticker are landed under ``ticker=<value>/`` folders so the ticker comes from
 the path through partition discovery.  Every reader passes an explicit
-schema and stamps ``seq`` with the file's modification time in microseconds,
-so a later delivery of the same key wins in the keyed writes downstream.
+schema and stamps every row with its own ``seq``: the file's modification
+time, then the row's place in the file. A later delivery of the same key
+therefore wins in the keyed writes downstream, and so does a later row.
 The output of each reader has the shape of the matching stored landing
 table (``listings``, ``bar_batches``, ``company_meta``, ``statements``).
 """
@@ -30,7 +31,11 @@ def _without(schema: T.StructType, *names: str) -> T.StructType:
 
 
 def _seq() -> F.Column:
-    return F.unix_micros(F.col("_metadata.file_modification_time"))
+    """Seconds since 2020 in the upper bits; below them the start of the file
+    split in bytes plus the row's number in it, which grows along the file."""
+    seconds = F.unix_seconds(F.col("_metadata.file_modification_time")) - 1_577_836_800
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return F.shiftleft(seconds, 33) + F.col("_metadata.file_block_start") + row
 
 
 def read_ticker_listing(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:

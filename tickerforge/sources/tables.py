@@ -7,6 +7,7 @@ filter pushdown apply to every query built on top.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,6 +97,11 @@ ADR_WHITELIST = _schema(
     ("ticker", S), ("company_name", S), ("country", S), ("sector", S), ("notes", S),
     ("date_added", DT),
 )
+TICKER_REQUESTS = _schema(
+    ("ticker", S), ("action", S), ("new_ticker", S), ("reason", S), ("end_date", DT),
+    ("company_name", S), ("industry", S), ("sector", S), ("exchange", S), ("country", S),
+    ("notes", S),
+)
 INDEX_MAPPING = _schema(("index_ticker", S), ("etf_ticker", S))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -115,6 +121,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "daily_log_returns": DAILY_LOG_RETURNS,
     "adr_whitelist": ADR_WHITELIST,
     "index_mapping": INDEX_MAPPING,
+    "ticker_requests": TICKER_REQUESTS,
 }
 
 
@@ -142,19 +149,15 @@ def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFr
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """Whether ``<root>/<name>.parquet`` exists, on whatever file system the
-    path names (local, HDFS, object stores), through Hadoop's FileSystem."""
+    path names.  Only a missing path counts as absent: any other failure to
+    read the table is raised, so that it never passes for an empty one."""
     try:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        return bool(path.getFileSystem(conf).exists(path))
-    except Exception:
-        # Sessions without a local JVM gateway: probe the path's schema.
-        try:
-            spark.read.parquet(table_path(root, name)).schema
-            return True
-        except Exception:
+        read_table(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
             return False
+        raise
+    return True
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
