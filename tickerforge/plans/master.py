@@ -269,7 +269,10 @@ def ticker_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_reinstatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exclusions left after lifting the requested ones, whose stock rows come back."""
+    """Stocks after lifting the requested exclusions, whose rows come back.
+
+    Requests for tickers that are not excluded, or without a company name, change nothing."""
     t = TableSet(spark, data_dir)
-    picks = _requests(t, "reinstate").join(t.excluded_tickers.select("ticker"), "ticker", "left_semi")
-    return uv.reinstate_tickers(t.excluded_tickers, t.stocks, picks)["excluded_tickers"]
+    picks = _requests(t, "reinstate").filter(F.col("company_name").isNotNull()).join(
+        t.excluded_tickers.select("ticker"), "ticker", "left_semi")
+    return uv.reinstate_tickers(t.excluded_tickers, t.stocks, picks)["stocks"]
