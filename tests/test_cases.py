@@ -14,8 +14,9 @@ from tickerforge.operators import returns as ret
 from tickerforge.operators import rotation as rot
 from tickerforge.operators import universe as uv
 from tickerforge.operators.keyed import upsert
+from tickerforge.operators.portfolio import value_holdings
 from tickerforge.plans import screening
-from tickerforge.sources.tables import OHLCV, SYMBOLS
+from tickerforge.sources.tables import OHLCV, SCHEMAS, SYMBOLS
 
 D = dt.date
 
@@ -195,25 +196,84 @@ def test_table_function_equals_screener(spark, sf_mid):
     assert [tuple(r) for r in positional] == [tuple(r) for r in relaxed]
 
 
-def test_order_requests_validation(spark):
-    reqs = spark.createDataFrame([
-        (1, "A", "B", 10.0, "LMT", 5.0, None, None, None, None, None),
-        (2, "B", "X", 10.0, "MKT", None, None, None, None, None, None),
-        (3, "C", "S", 10.0, "TRAIL", None, None, 0.0, None, None, None),
-        (4, "D", "S", 10.0, "TRAIL", None, 40.0, 7.0, None, None, "CAD"),
-        (5, "E", "B", 0.0, "MKT", None, None, None, None, None, None),
-        (6, "F", "B", 3.0, "MKT", None, None, None, None, "DAY", None),
-    ], "request_id int, ticker string, side string, quantity double, order_type string, "
-       "limit_price double, stop_price double, trail_percent double, trail_amount double, "
-       "time_in_force string, currency string")
-    tickets, rejects = od.order_tickets(reqs)
-    assert {r.request_id: r.reason for r in rejects.collect()} == {
-        2: "invalid_side", 3: "invalid_trail", 5: "bad_quantity"}
-    got = {r.request_id: r for r in tickets.collect()}
-    assert got[1].side == "BUY" and got[1].time_in_force == "GTC" and got[1].limit_price == 5.0
-    assert got[4].side == "SELL" and got[4].currency == "CAD"
-    assert (got[4].stop_price, got[4].trail_percent) == (40.0, 7.0)
-    assert got[6].time_in_force is None and got[6].routing == "SMART"
+REQUEST = ("seq", "order_id", "action", "ticker", "side", "order_type", "quantity", "limit_price", "stop_price",
+           "trail_percent", "trail_amount", "time_force", "currency")
+
+
+def order_requests(spark, *rows):
+    """Order requests made up for the tests, numbered in the order given."""
+    full = [tuple({"seq": n, **row}.get(c) for c in REQUEST) for n, row in enumerate(rows, 1)]
+    return spark.createDataFrame(full, SCHEMAS["order_requests"])
+
+
+def test_order_tickets(spark):
+    nan = float("nan")
+    reqs = order_requests(
+        spark,
+        dict(order_id=1, action="new", ticker="A", side="B", order_type="LMT", quantity=10, limit_price=5.0,
+             stop_price=4.0),
+        dict(order_id=2, action="new", ticker="B", side="X", order_type="MKT", quantity=10),
+        dict(order_id=3, action="new", ticker="C", side="S", order_type="TRAIL", quantity=10, trail_percent=0.0),
+        dict(order_id=4, action="new", ticker="D", side="S", order_type="TRAIL", quantity=10, stop_price=40.0,
+             trail_percent=7.0, currency="CAD"),
+        dict(order_id=5, action="new", ticker="E", side="B", order_type="MKT", quantity=0),
+        dict(order_id=6, action="new", ticker="F", side="B", order_type="MKT", quantity=3, time_force="DAY"),
+        dict(order_id=1, action="new", ticker="Z", side="B", order_type="MKT", quantity=1),
+        dict(order_id=7, action="new", ticker="G", side="B", order_type="LMT", quantity=3, limit_price=nan),
+        dict(order_id=8, action="new", ticker="H", side="B", quantity=3),
+        dict(order_id=9, action="new", ticker=" ", side="B", order_type="MKT", quantity=3),
+        dict(order_id=10, action="cancel"),
+        dict(order_id=11, action="new", ticker="K", side="S", order_type="STP", quantity=1, stop_price=-1.0),
+        dict(order_id=12, action="new", ticker="L", side="S", order_type="TRAIL", quantity=1, stop_price=-1.0,
+             trail_percent=5.0))
+    got = {r.order_id: r for r in od.order_tickets(reqs).collect()}
+    assert {n: r.reason for n, r in got.items()} == {
+        1: None, 2: "invalid_side", 3: "invalid_trail", 4: None, 5: "bad_quantity", 6: None, 7: "missing_limit",
+        8: "unknown_order_type", 9: "no_ticker", 11: "missing_stop", 12: "invalid_trail"}
+    assert (got[1].ticker, got[1].side, got[1].time_in_force, got[1].limit_price) == ("A", "BUY", "GTC", 5.0)
+    assert got[1].stop_price is None and got[2].side is None and got[7].limit_price is None
+    assert (got[4].side, got[4].currency, got[4].stop_price, got[4].trail_percent) == ("SELL", "CAD", 40.0, 7.0)
+    assert got[6].time_in_force is None and got[8].time_in_force == "GTC"
+
+
+def test_amended_orders(spark):
+    def sent(n, kind, **more):
+        return dict(order_id=n, action="new", ticker="A", side="B", order_type=kind, quantity=10, **more)
+
+    def change(n, **more):
+        return dict(order_id=n, action="replace", **more)
+
+    reqs = order_requests(
+        spark, change(1, quantity=99), sent(1, "MKT"),
+        sent(2, "LMT", limit_price=5.0), change(2, limit_price=6.0), change(2, quantity=7, stop_price=1.0),
+        sent(3, "MKT"), dict(order_id=3, action="cancel"), change(3, quantity=5),
+        sent(4, "TRAIL", trail_percent=5.0), change(4, trail_percent=-1.0),
+        sent(5, "TRAIL", trail_percent=5.0, stop_price=9.0), change(5, trail_amount=2.0),
+        sent(6, "MKT", ), change(6, quantity=0), sent(7, "STP"), change(7, stop_price=3.0))
+    got = {r.order_id: r for r in od.amend_orders(reqs).collect()}
+    assert {n: (r.state, r.reason) for n, r in got.items()} == {
+        1: ("kept", None), 2: ("replaced", None), 3: ("cancelled", None), 4: ("refused", "invalid_trail"),
+        5: ("replaced", None), 6: ("refused", "bad_quantity")}
+    assert (got[2].limit_price, got[2].quantity, got[2].stop_price) == (6.0, 7, None)
+    assert got[3].quantity == 10 and got[4].trail_percent == 5.0 and got[6].quantity == 10
+    assert (got[5].trail_percent, got[5].trail_amount, got[5].stop_price) == (None, 2.0, 9.0)
+
+
+def test_holdings_are_valued_at_the_newest_close_above_zero(spark):
+    rows = [("u", ("A", None, 1), 10.0, 2.0), ("u", ("A", None, 1), 10.0, 2.0), ("u", ("A", "X", 1), -4.0, 1.0),
+            ("u", ("B", None, 2), -3.0, 5.0), ("u", ("C", None, 3), 1.0, 1.0), ("u", ("D", None, 4), 0.0, 1.0),
+            ("u", (None, None, 5), 1.0, 1.0), ("v", ("C", None, 3), 2.0, 1.0)]
+    o = bars(spark, [("A", D(2024, 1, 2), 3.0), ("A", D(2024, 1, 3), 0.0), ("B", D(2024, 1, 3), 4.0),
+                     ("A", D(2024, 1, 4), float("nan"))])
+    stocks = spark.createDataFrame([("A", "A Co", None, "Tech", None)], SCHEMAS["stocks"])
+    got = {(r.account, r.symbol): r for r in value_holdings(
+        spark.createDataFrame(rows, SCHEMAS["positions"]), o, stocks).collect()}
+    assert set(got) == {("u", "A"), ("u", "B"), ("u", "C"), ("v", "C")}
+    a, b, c = got["u", "A"], got["u", "B"], got["u", "C"]
+    assert (a.sector, a.position, a.cost, a.price, a.price_date) == ("Tech", 6.0, 16.0, 3.0, D(2024, 1, 2))
+    assert (a.market_value, a.gain, a.weight) == (18.0, 2.0, 0.6)
+    assert (b.market_value, b.gain, b.weight) == (-12.0, 3.0, -0.4)
+    assert (c.price, c.market_value, c.weight, got["v", "C"].weight) == (None, None, None, None)
 
 
 def test_scan_prices_bounds_inclusive(spark):

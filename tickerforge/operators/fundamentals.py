@@ -11,6 +11,8 @@ in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,6 +118,20 @@ def statement_rejects(statements: DataFrame, fundamentals: DataFrame) -> DataFra
     )
 
 
+def load_report(targets: DataFrame, landed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """How each target's load went: ``loaded``, ``failed`` (statements landed,
+    but no period is in all three kinds) or ``no_data``, with the number of
+    loaded periods and the newest one's end."""
+    periods = loaded.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("periods"), F.max("period_end_date").alias("latest_period_end"))
+    seen = landed.select(F.col("symbol").alias("ticker"), F.lit(True).alias("landed")).distinct()
+    status = (F.when(F.col("periods") > 0, F.lit("loaded")).when(F.col("landed"), F.lit("failed"))
+              .otherwise(F.lit("no_data")))
+    return targets.select("ticker").distinct().join(seen, "ticker", "left").join(periods, "ticker", "left").select(
+        "ticker", status.alias("status"), F.coalesce("periods", F.lit(0)).cast("long").alias("periods"),
+        "latest_period_end")
+
+
 def statement_ingest(
     statements: DataFrame, limit_annual: int = 5, limit_quarterly: int = 20
 ) -> DataFrame:
@@ -317,27 +333,27 @@ def altman_z(fundamentals: DataFrame, ratios: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def latest_ebit(fundamentals: DataFrame) -> DataFrame:
-    """Newest non-NULL EBIT among quarterly rows, per ticker."""
+def latest_ebit(fundamentals: DataFrame, by: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Newest non-NULL EBIT among quarterly rows, per ticker (or other key ``by``)."""
     q = fundamentals.filter(
         F.col("report_type").isin("Q1", "Q2", "Q3", "Q4")
         & F.col("ebit").isNotNull()
         & F.col("period_end_date").isNotNull()
     )
-    return q.groupBy("ticker").agg(
+    return q.groupBy(*by).agg(
         F.max_by("ebit", F.struct("period_end_date", "report_type")).alias("ebit")
     )
 
 
-def revenue_cagr(fundamentals: DataFrame) -> DataFrame:
+def revenue_cagr(fundamentals: DataFrame, by: Sequence[str] = ("ticker",)) -> DataFrame:
     """Three-year revenue CAGR from the four newest fiscal years with revenue
     above 0; NULL with fewer than four.  Gaps between years are ignored."""
     fy = fundamentals.filter(
         (F.col("report_type") == "FY") & (F.col("revenue") > 0)
-    ).select("ticker", "period_end_date", "revenue")
-    w = Window.partitionBy("ticker").orderBy(F.col("period_end_date").desc_nulls_last())
+    ).select(*by, "period_end_date", "revenue")
+    w = Window.partitionBy(*by).orderBy(F.col("period_end_date").desc_nulls_last())
     ranked = fy.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= 4)
-    agg = ranked.groupBy("ticker").agg(
+    agg = ranked.groupBy(*by).agg(
         F.max(F.when(F.col("rn") == 1, F.col("revenue"))).alias("r1"),
         F.max(F.when(F.col("rn") == 4, F.col("revenue"))).alias("r4"),
     )
@@ -345,10 +361,10 @@ def revenue_cagr(fundamentals: DataFrame) -> DataFrame:
         F.col("r4").isNotNull(),
         F.pow(F.col("r1") / F.col("r4"), F.lit(1.0) / F.lit(3.0)) - F.lit(1.0),
     )
-    return agg.select("ticker", cagr.alias("cagr_3y"))
+    return agg.select(*by, cagr.alias("cagr_3y"))
 
 
-def latest_market_cap(ratios: DataFrame) -> DataFrame:
+def latest_market_cap(ratios: DataFrame, by: Sequence[str] = ("ticker",)) -> DataFrame:
     """Per ticker the newest non-NULL market cap with the P/E of that period;
     on a shared period end FY wins over quarters, then the larger label."""
     rows = ratios.filter(F.col("market_cap").isNotNull())
@@ -358,8 +374,8 @@ def latest_market_cap(ratios: DataFrame) -> DataFrame:
         "report_type",
     )
     return latest_by(
-        rows.select("ticker", "period_end_date", "report_type", "market_cap", "pe_ratio"),
-        "ticker",
+        rows.select(*by, "period_end_date", "report_type", "market_cap", "pe_ratio"),
+        by,
         order,
     )
 

@@ -24,9 +24,14 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 
 def upsert(old: DataFrame, new: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``new`` replace rows of ``old`` with the same key; others stay."""
+    """Rows of ``new`` replace rows of ``old`` with the same key; others stay.
+
+    NULL key parts match each other, so a replay repeats no row.
+    """
     k = _keys(key)
-    kept = old.join(new.select(*k), on=k, how="left_anti")
+    coming = new.select(*[F.col(c).alias(f"_new_{c}") for c in k])
+    same = [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in k]
+    kept = old.join(coming, on=same, how="left_anti")
     return kept.unionByName(new.select(*old.columns))
 
 

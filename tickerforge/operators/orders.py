@@ -10,6 +10,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerforge.functions.core import is_blank, nan_to_null
+from tickerforge.operators.keyed import latest_by
+
 ROUTING = "SMART"
 CURRENCY = "USD"
 TIME_IN_FORCE = "GTC"
@@ -20,6 +23,10 @@ TICKET_COLUMNS = ["workbook", "sheet", "col_no", "kind", "ticker", "side", "quan
 ORDER_CLASSES = {"MKT": "marketEqOrder", "LMT": "limitEqOrder", "STP": "stopEqOrder",
                  "TRAIL": "trailStopEqOrder"}
 SIDES = {"B": "BUY", "S": "SELL"}
+# What a request says of an order, and what a later request may change.
+REQUEST_FIELDS = ["ticker", "side", "order_type", "quantity", "limit_price", "stop_price", "trail_percent",
+                  "trail_amount"]
+CHANGEABLE = [c for c in REQUEST_FIELDS if c not in ("ticker", "order_type")]
 
 
 def whole_shares(c: str | Column) -> Column:
@@ -114,55 +121,6 @@ def exit_orders(positions: DataFrame, overrides: DataFrame | None = None
     return orders, rejects
 
 
-def amend_orders(tickets: DataFrame, amendments: DataFrame) -> DataFrame:
-    """Apply amendment requests ``(workbook, sheet, col_no, kind, seq,
-    action, quantity, limit_price, stop_price, trail_percent, trail_amount)``.
-
-    Per ticket the latest ``cancel`` removes it; otherwise every field takes
-    the non-NULL value of the latest request that sets it (a grouped
-    ``max_by`` per field, so requests for one ticket are combined map-side).
-    A trail percent and a trail amount clear each other; the amount wins
-    when a request gives both.  Side strings are mapped B/S to BUY/SELL.
-    """
-    fields = ["quantity", "limit_price", "stop_price", "trail_percent", "trail_amount"]
-    aggs = [F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f"new_{f}")
-            for f in fields]
-    aggs.append(F.max_by(F.col("side"), F.when(F.col("side").isNotNull(), F.col("seq")))
-                .alias("new_side"))
-    aggs.append(F.max(F.when(F.col("action") == "cancel", F.col("seq"))).alias("cancel_seq"))
-    aggs.append(F.max(F.when(F.col("action") != "cancel", F.col("seq"))).alias("replace_seq"))
-    aggs.append(F.max(F.when(F.col("trail_percent").isNotNull()
-                             & F.col("trail_amount").isNull(), F.col("seq"))).alias("pct_seq"))
-    aggs.append(F.max(F.when(F.col("trail_amount").isNotNull(), F.col("seq"))).alias("amt_seq"))
-    amend = amendments.withColumn(
-        "side", F.coalesce(F.element_at(F.create_map(
-            *[F.lit(x) for kv in SIDES.items() for x in kv]), F.col("side")), F.col("side"))
-    ).groupBy(*TICKET_KEY).agg(*aggs)
-    base = tickets if "trail_amount" in tickets.columns else tickets.withColumn(
-        "trail_amount", F.lit(None).cast("double"))
-    j = base.join(amend, TICKET_KEY, "left")
-    cancelled = F.coalesce(F.col("cancel_seq") > F.coalesce(F.col("replace_seq"), F.lit(-1)),
-                           F.lit(False))
-    amount_wins = F.coalesce(F.col("amt_seq") >= F.coalesce(F.col("pct_seq"), F.lit(-1)),
-                             F.lit(False))
-    pct_wins = F.coalesce(F.col("pct_seq") > F.coalesce(F.col("amt_seq"), F.lit(-1)),
-                          F.lit(False))
-    out = j.filter(~cancelled).select(
-        *[c for c in TICKET_KEY], "ticker",
-        F.coalesce("new_side", "side").alias("side"),
-        F.coalesce("new_quantity", "quantity").cast("long").alias("quantity"),
-        "order_type",
-        F.coalesce("new_limit_price", "limit_price").alias("limit_price"),
-        F.coalesce("new_stop_price", "stop_price").alias("stop_price"),
-        F.when(amount_wins, F.lit(None).cast("double"))
-        .otherwise(F.coalesce("new_trail_percent", "trail_percent")).alias("trail_percent"),
-        F.when(pct_wins, F.lit(None).cast("double"))
-        .otherwise(F.coalesce("new_trail_amount", "trail_amount")).alias("trail_amount"),
-        (F.col("replace_seq").isNotNull()).alias("amended"),
-    )
-    return out
-
-
 def number_text(c: str | Column) -> Column:
     """A double as its shortest round-trip decimal text, whole values with
     ``.0``, never with an exponent."""
@@ -197,46 +155,102 @@ def audit_lines(tickets: DataFrame, run_ts: dt.datetime = dt.datetime(2025, 1, 2
     return tickets.select(*TICKET_KEY, line.alias("line"))
 
 
-def order_tickets(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate order requests into ticket rows.
+def _ticket_reason() -> Column:
+    """Why a ticket cannot be sent, NULL for a valid one."""
+    kind = F.col("order_type")
 
-    ``requests``: request_id, ticker, side (``B``/``S``), quantity,
-    order_type (``MKT``, ``LMT``, ``STP``, ``TRAIL``), limit_price,
-    stop_price, trail_percent, trail_amount, time_in_force, currency.
-    Returns ``(tickets, rejects)``; an invalid side, a missing or non-positive
-    quantity, a limit order without a limit, a stop order without a stop, or
-    a trailing stop with neither a positive percent nor a positive stop price
-    (or with a negative one) is rejected with its reason.  Tickets route
-    SMART, default to USD and carry GTC unless they are market orders.
-    """
-    side = F.element_at(F.create_map(*[F.lit(x) for kv in SIDES.items() for x in kv]),
-                        F.col("side"))
-    p = F.coalesce(F.col("trail_percent"), F.lit(0.0))
-    s = F.coalesce(F.col("stop_price"), F.lit(0.0))
-    t = F.col("order_type")
-    reason = (
-        F.when(side.isNull(), F.lit("invalid_side"))
-        .when(~F.coalesce(F.col("quantity") > 0, F.lit(False)), F.lit("bad_quantity"))
-        .when(~t.isin("MKT", "LMT", "STP", "TRAIL") | t.isNull(), F.lit("unknown_order_type"))
-        .when((t == "LMT") & F.col("limit_price").isNull(), F.lit("missing_limit"))
-        .when((t == "STP") & F.col("stop_price").isNull(), F.lit("missing_stop"))
-        .when((t == "TRAIL") & ((p < 0) | (s < 0) | ((p == 0) & (s == 0))),
+    def above_zero(c: str) -> Column:
+        return F.coalesce(F.col(c) > 0, F.lit(False))
+
+    def below_zero(c: str) -> Column:
+        return F.coalesce(F.col(c) < 0, F.lit(False))
+
+    return (
+        F.when(is_blank("ticker"), F.lit("no_ticker"))
+        .when(F.col("side").isNull(), F.lit("invalid_side"))
+        .when(~above_zero("quantity"), F.lit("bad_quantity"))
+        .when(~F.coalesce(kind.isin(*ORDER_CLASSES), F.lit(False)), F.lit("unknown_order_type"))
+        .when((kind == "LMT") & ~above_zero("limit_price"), F.lit("missing_limit"))
+        .when((kind == "STP") & ~above_zero("stop_price"), F.lit("missing_stop"))
+        .when((kind == "TRAIL") & (below_zero("stop_price") | below_zero("trail_percent")
+                                   | ~(above_zero("stop_price") | above_zero("trail_percent"))),
               F.lit("invalid_trail"))
     )
-    checked = requests.withColumn("_reason", reason)
-    rejects = checked.filter(F.col("_reason").isNotNull()).select(
-        "request_id", "ticker", F.col("_reason").alias("reason"))
-    ok = checked.filter(F.col("_reason").isNull())
-    tickets = ok.select(
-        "request_id", "ticker", side.alias("side"), F.col("quantity").cast("long"),
-        "order_type",
-        F.when(t == "LMT", F.col("limit_price")).alias("limit_price"),
-        F.when(t.isin("STP", "TRAIL") & (s > 0), s).alias("stop_price"),
-        F.when(t == "TRAIL", F.when(p > 0, p)).alias("trail_percent"),
-        F.when(t == "TRAIL", F.col("trail_amount")).alias("trail_amount"),
-        F.lit(ROUTING).alias("routing"),
-        F.coalesce(F.col("currency"), F.lit(CURRENCY)).alias("currency"),
-        F.when(t != "MKT", F.coalesce(F.col("time_in_force"), F.lit(TIME_IN_FORCE)))
-        .alias("time_in_force"),
-    )
-    return tickets, rejects
+
+
+def _own_fields(requests: DataFrame) -> DataFrame:
+    """Requests with NaN read as NULL, sides spelled out, and only the numbers their order type has."""
+    kind = F.col("order_type")
+    types = {"limit_price": ["LMT"], "stop_price": ["STP", "TRAIL"], "trail_percent": ["TRAIL"],
+             "trail_amount": ["TRAIL"]}
+    sides = F.create_map(*[F.lit(x) for pair in SIDES.items() for x in pair])
+    return requests.withColumns({
+        "side": F.element_at(sides, F.col("side")),
+        **{c: F.when(kind.isin(*kinds), nan_to_null(c)) for c, kinds in types.items()}})
+
+
+def order_tickets(requests: DataFrame) -> DataFrame:
+    """One ticket per order from the request that first sent it, with ``reason`` where it is invalid.
+
+    ``requests``: seq, order_id, action (``new``; changes are ignored here),
+    ticker, side (``B``/``S``), order_type, quantity, the prices, time_force
+    and currency.  Tickets default to USD and GTC; market orders carry no
+    time in force.
+    """
+    new = latest_by(requests.filter(F.col("action") == "new"), "order_id", F.col("seq"), keep="first",
+                    columns=requests.columns)
+    return _own_fields(new).select(
+        "order_id", "seq", *REQUEST_FIELDS,
+        F.when(F.col("order_type").eqNullSafe("MKT"), F.lit(None))
+        .otherwise(F.coalesce("time_force", F.lit(TIME_IN_FORCE))).alias("time_in_force"),
+        F.coalesce("currency", F.lit(CURRENCY)).alias("currency"),
+        _ticket_reason().alias("reason"))
+
+
+def amend_orders(requests: DataFrame) -> DataFrame:
+    """Valid tickets after the later ``replace`` and ``cancel`` requests for them.
+
+    A cancel is final whatever follows it.  Otherwise each field takes the
+    newest non-NULL value sent for it; fields that the order's type lacks are
+    ignored, and a trail percent and a trail amount clear each other (a
+    request with both sets the amount).  A change that would leave an invalid
+    ticket is refused as a whole: the ticket stays as it was and ``reason``
+    says why.  Changes to unknown or invalid orders have no effect.
+
+    ``state`` is ``kept``, ``replaced``, ``refused`` or ``cancelled``.
+    """
+    tickets = order_tickets(requests).filter(F.col("reason").isNull()).drop("reason")
+    changes = requests.filter(F.col("action").isin("replace", "cancel")).select(
+        "order_id", F.col("seq").alias("change_seq"), "action",
+        *[F.col(c).alias(f"new_{c}") for c in CHANGEABLE])
+    later = tickets.select("order_id", "seq", "order_type").join(changes, "order_id").filter(
+        F.col("change_seq") > F.col("seq"))
+    asked = _own_fields(later.select("order_id", "change_seq", "action", "order_type", *[
+        F.col(f"new_{c}").alias(c) for c in CHANGEABLE]))
+
+    def newest(field: str) -> Column:
+        return F.max_by(field, F.when(F.col(field).isNotNull(), F.col("change_seq"))).alias(f"new_{field}")
+
+    amount_set = F.max(F.when(F.col("trail_amount").isNotNull(), F.col("change_seq")))
+    percent_set = F.max(F.when(F.col("trail_percent").isNotNull() & F.col("trail_amount").isNull(),
+                               F.col("change_seq")))
+    summary = asked.groupBy("order_id").agg(
+        F.bool_or(F.col("action") == "cancel").alias("cancelled"), *[newest(c) for c in CHANGEABLE],
+        (F.coalesce(amount_set, F.lit(-1)) > F.coalesce(percent_set, F.lit(-1))).alias("amount_wins"),
+        (F.coalesce(percent_set, F.lit(-1)) > F.coalesce(amount_set, F.lit(-1))).alias("percent_wins"))
+    both = tickets.join(summary, "order_id", "left")
+    merged = {c: F.coalesce(f"new_{c}", c) for c in CHANGEABLE}
+    merged["trail_percent"] = F.when(~F.coalesce("amount_wins", F.lit(False)), merged["trail_percent"])
+    merged["trail_amount"] = F.when(~F.coalesce("percent_wins", F.lit(False)), merged["trail_amount"])
+    before = F.struct(*[F.col(c) for c in REQUEST_FIELDS]).alias("before")
+    after = both.select("order_id", "time_in_force", "currency", "cancelled", before, "ticker", "order_type",
+                        *[merged[c].alias(c) for c in CHANGEABLE])
+    judged = after.withColumn("reason", F.when(~F.coalesce("cancelled", F.lit(False)), _ticket_reason()))
+    stays = F.col("reason").isNotNull() | F.coalesce("cancelled", F.lit(False))
+    state = (F.when(F.col("cancelled"), F.lit("cancelled")).when(F.col("reason").isNotNull(), F.lit("refused"))
+             .when(F.struct(*REQUEST_FIELDS).eqNullSafe(F.col("before")), F.lit("kept"))
+             .otherwise(F.lit("replaced")))
+    return judged.select(
+        "order_id", state.alias("state"),
+        *[F.when(stays, F.col(f"before.{c}")).otherwise(F.col(c)).alias(c) for c in REQUEST_FIELDS],
+        "time_in_force", "currency", "reason")

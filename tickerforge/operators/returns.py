@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,15 +65,16 @@ def trailing_return(returns: DataFrame, lookback_days: int = 252) -> DataFrame:
     return agg.filter(F.lit(5) * F.col("data_points") >= F.lit(4 * lookback_days))
 
 
-def rs_percentile(trailing: DataFrame) -> DataFrame:
+def rs_percentile(trailing: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``100 (rank - 1) / (n - 1)`` over all tickers, ties sharing the lowest
     rank; sums equal to 10 decimals count as tied.
 
     This is the one global ordering in the screener.  Its input holds one row
     per ticker (bounded by the listed universe, tens of thousands of rows),
-    which is why a single ordered partition is acceptable here.
+    which is why a single ordered partition is acceptable here.  With
+    ``within`` each group of those columns is ranked on its own.
     """
-    w = Window.orderBy(F.round("cumulative_return", 10).asc_nulls_last())
+    w = Window.partitionBy(*within).orderBy(F.round("cumulative_return", 10).asc_nulls_last())
     return trailing.withColumn("rs_percentile", F.lit(100.0) * F.percent_rank().over(w))
 
 

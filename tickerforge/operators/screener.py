@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerforge.functions.core import round_half_away
@@ -57,33 +57,42 @@ def build_factors(ohlcv: DataFrame, fundamentals: DataFrame, lookback_days: int
     )
 
 
-def screen(stocks: DataFrame, factors: Factors, t: Thresholds = Thresholds()) -> DataFrame:
-    """Winners: every factor present and at or above its threshold (unrounded),
-    rounded for output and ordered by percentile then market cap, descending."""
-    joined = (
-        stocks.select("ticker", "company_name", "sector", "industry", "exchange")
-        .join(factors.price, "ticker")
-        .join(factors.rs.select("ticker", "rs_percentile"), "ticker")
-        .join(factors.ebit, "ticker")
-        .join(factors.cagr, "ticker")
-        .join(factors.market_cap.select("ticker", "market_cap", "pe_ratio"), "ticker")
-    )
-    passed = joined.filter(
+def passes(t: Thresholds) -> Column:
+    """Every factor at or above its threshold, unrounded."""
+    return (
         (F.col("current_price") >= t.min_price)
         & (F.col("market_cap") >= t.min_market_cap)
         & (F.col("ebit") >= t.min_ebit)
         & (F.col("cagr_3y") >= t.min_revenue_cagr)
         & (F.col("rs_percentile") >= t.min_rs_percentile)
     )
-    return passed.orderBy(F.col("rs_percentile").desc(), F.col("market_cap").desc()).select(
-        "ticker", "company_name", "sector", "industry", "exchange",
+
+
+def figures() -> list[Column]:
+    """The six figures of a winner, rounded for output."""
+    return [
         round_half_away("current_price", 2).alias("current_price"),
         round_half_away("market_cap", 0).alias("market_cap"),
         round_half_away("rs_percentile", 2).alias("rs_percentile"),
         round_half_away("ebit", 0).alias("ebit"),
         round_half_away("cagr_3y", 4).alias("revenue_cagr_3y"),
         round_half_away("pe_ratio", 2).alias("pe_ratio"),
+    ]
+
+
+def screen(stocks: DataFrame, factors: Factors, t: Thresholds = Thresholds()) -> DataFrame:
+    """Winners: every factor present and at or above its threshold, rounded for
+    output and ordered by percentile then market cap, descending."""
+    joined = (
+        stocks.select("ticker", "company_name", "sector", "industry", "exchange")
+        .join(factors.price, "ticker")
+        .join(factors.rs.select("ticker", "rs_percentile"), "ticker")
+        .join(factors.ebit, "ticker")
+        .join(factors.cagr, "ticker")
+        .join(factors.market_cap.select("ticker", "market_cap", "pe_ratio"), "ticker")
     )
+    return joined.filter(passes(t)).orderBy(F.col("rs_percentile").desc(), F.col("market_cap").desc()).select(
+        "ticker", "company_name", "sector", "industry", "exchange", *figures())
 
 
 def screener_summary(winners: DataFrame) -> DataFrame:

@@ -571,7 +571,10 @@ def purge_symbols(symbols: DataFrame, stocks: DataFrame, excluded: DataFrame,
                   rules: Iterable[str] = PURGE_RULES, ticker: str | None = None,
                   loaded_on: dt.date | str | None = None, fix_j: bool = False
                   ) -> dict[str, DataFrame]:
-    """Delete tickers matching any chosen rule from symbols and stocks.
+    """Delete tickers matching any chosen rule from symbols, and excluded ones from stocks too.
+
+    The other rules judge the symbol alone; a stock left without its symbol is
+    for the orphan rules to settle.
 
     Rules: ``excluded`` (on the deny list), ``mutual_fund`` (asset type),
     ``nameless`` (NULL, empty or ``null`` name), ``warrant_like`` (over four
@@ -581,6 +584,7 @@ def purge_symbols(symbols: DataFrame, stocks: DataFrame, excluded: DataFrame,
     never delete.  Returns the purged ``(ticker, rule)`` rows and both tables.
     """
     rules = set(rules)
+    known_stocks = stocks.select("ticker")
     tests: list[tuple[str, Column]] = []
     if "mutual_fund" in rules:
         tests.append(("mutual_fund", F.lower("asset_type") == "mutual fund"))
@@ -606,16 +610,17 @@ def purge_symbols(symbols: DataFrame, stocks: DataFrame, excluded: DataFrame,
         rule = F.when(F.coalesce(test, F.lit(False)), F.lit(name)).otherwise(rule)
     hits = symbols.select("ticker", rule.alias("rule")).filter(F.col("rule").isNotNull())
     if "excluded" in rules:
+        stocks = stocks.join(excluded.select("ticker"), "ticker", "left_anti")
         ex = excluded.select("ticker").join(symbols.select("ticker"), "ticker", "left_semi")
         hits = hits.unionByName(ex.select("ticker", F.lit("excluded").alias("rule")))
-        ex_stocks = excluded.select("ticker").join(stocks.select("ticker"), "ticker", "left_semi")
+        ex_stocks = excluded.select("ticker").join(known_stocks, "ticker", "left_semi")
         hits = hits.unionByName(ex_stocks.select("ticker", F.lit("excluded").alias("rule")))
     purged = latest_by(hits, "ticker", F.col("rule"), keep="first")
     keys = purged.select("ticker")
     return {
         "purged": purged,
         "symbols": symbols.join(keys, "ticker", "left_anti"),
-        "stocks": stocks.join(keys, "ticker", "left_anti"),
+        "stocks": stocks,
     }
 
 
@@ -624,6 +629,19 @@ def purge_symbols(symbols: DataFrame, stocks: DataFrame, excluded: DataFrame,
 # --------------------------------------------------------------------------
 
 
+def whereabouts(symbols: DataFrame, stocks: DataFrame, excluded: DataFrame, next_symbols: DataFrame,
+                next_stocks: DataFrame, next_excluded: DataFrame) -> DataFrame:
+    """One row per ticker that a master table holds before or after a change,
+    telling which tables held it and why it is excluded afterwards."""
+    flags = ["was_symbol", "was_stock", "was_excluded", "is_symbol", "is_stock", "excluded"]
+    tables = [symbols, stocks, excluded, next_symbols, next_stocks, next_excluded]
+    rows = [df.select("ticker", (F.col("reason") if flag == "excluded" else F.lit(None)).cast("string").alias("reason"),
+                      F.lit(flag).alias("held")) for flag, df in zip(flags, tables)]
+    return reduce(DataFrame.union, rows).groupBy("ticker").agg(
+        *[F.bool_or(F.col("held") == flag).alias(flag) for flag in flags if flag != "was_excluded"],
+        F.min("reason").alias("reason"))
+
+
 def reconcile_tables(symbols: DataFrame, stocks: DataFrame, excluded: DataFrame,
                      listings: DataFrame, company_meta: DataFrame) -> DataFrame:
     """``(check, ticker)`` findings across the master tables and listing."""

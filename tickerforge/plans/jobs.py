@@ -20,7 +20,7 @@ from tickerforge.operators import fundamentals as fund
 from tickerforge.operators import prices as px
 from tickerforge.operators import returns as ret
 from tickerforge.operators import universe as uv
-from tickerforge.operators.keyed import upsert
+from tickerforge.operators.keyed import insert_if_absent, upsert
 from tickerforge.session import cut_lineage
 from tickerforge.sources.bars import read_price_bars
 from tickerforge.sources.tables import TableSet, empty_table, table_exists
@@ -59,15 +59,19 @@ def stock_rows(symbols: DataFrame, company_meta: DataFrame) -> DataFrame:
 
 def fundamentals_refresh_job(spark: SparkSession, source_dir: str,
                              target_dir: str | None = None, limit_annual: int | None = None,
-                             limit_quarterly: int | None = None) -> dict[str, DataFrame]:
+                             limit_quarterly: int | None = None,
+                             targets: DataFrame | None = None) -> dict[str, DataFrame]:
     """Merge landed statements into stored fundamentals by key, then rebuild
     the ratio and per-share tables; tickers with no joined period are
     returned as rejects.  With limits, only each ticker's newest fiscal years
     and quarters per statement kind are taken, as a request with those
     limits would return them (5 and 20 on a first load, 1 and 2 daily); a
-    frequency without a limit stays whole."""
+    frequency without a limit stays whole.  ``targets(ticker)`` limits the load
+    to those tickers and adds a ``load_report`` on each."""
     t = TableSet(spark, source_dir)
     statements = t.statements
+    if targets is not None:
+        statements = statements.join(targets.select(F.col("ticker").alias("symbol")), "symbol", "left_semi")
     if limit_annual is not None or limit_quarterly is not None:
         kept = fund.statement_ingest(
             statements, *[NO_LIMIT if n is None else n for n in (limit_annual, limit_quarterly)])
@@ -82,10 +86,21 @@ def fundamentals_refresh_job(spark: SparkSession, source_dir: str,
         "fundamental_per_share": fund.fundamental_per_share(nxt),
         "statement_rejects": fund.statement_rejects(statements, merged),
     }
+    if targets is not None:
+        out["load_report"] = fund.load_report(targets, statements, merged)
     _write_all(out, target_dir)
     return out
 
 
+def fundamentals_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str | None = None
+                                 ) -> dict[str, DataFrame]:
+    """The recurring load: the newest year and two quarters of every stock
+    that is no whitelisted foreign listing."""
+    t = TableSet(spark, source_dir)
+    targets = uv.fundamentals_targets(t.stocks, t.adr_whitelist)
+    return fundamentals_refresh_job(spark, source_dir, target_dir, 1, 2, targets)
+
+
 # --------------------------------------------------------------------------
 # Prices
 # --------------------------------------------------------------------------
@@ -225,6 +240,33 @@ def daily_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str
     return out
 
 
+def master_cleanup_job(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                       as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
+    """Clean the master tables: purge junk and unclassified tickers, settle
+    stocks without a symbol (to the deny list, or back into symbols) and seed
+    missing indices, each with an open ETF mapping.  ``cleanup_report`` tells
+    where every ticker was before and is afterwards."""
+    t = TableSet(spark, source_dir)
+    purged = uv.purge_symbols(t.symbols, t.stocks, t.excluded_tickers)
+    symbols, stocks = cut_lineage(purged["symbols"]), cut_lineage(purged["stocks"])
+    classified = uv.purge_unclassified(stocks, symbols, t.excluded_tickers, "daily", as_of)
+    symbols, stocks, excluded = (cut_lineage(classified[name])
+                                 for name in ("symbols", "stocks", "excluded_tickers"))
+    settled = uv.quarantine_orphans(stocks, symbols, excluded, as_of)
+    stocks, excluded = cut_lineage(settled["stocks"]), cut_lineage(settled["excluded_tickers"])
+    symbols = uv.append_symbols(symbols, uv.restore_orphans(stocks, symbols, excluded, as_of))
+    indices = cut_lineage(uv.seed_indices(symbols, t.listings, as_of))
+    symbols = cut_lineage(uv.append_symbols(symbols, indices))
+    out = {
+        "symbols": symbols, "stocks": stocks, "excluded_tickers": excluded,
+        "index_mapping": insert_if_absent(_stored(t, "index_mapping"), uv.index_placeholder_mapping(indices),
+                                          "index_ticker"),
+        "cleanup_report": uv.whereabouts(t.symbols, t.stocks, t.excluded_tickers, symbols, stocks, excluded),
+    }
+    _write_all(out, target_dir)
+    return out
+
+
 def log_returns_job(spark: SparkSession, source_dir: str, target_dir: str | None = None
                     ) -> dict[str, DataFrame]:
     """Rebuild the daily log returns table from every stored bar."""
@@ -302,6 +344,16 @@ def daily_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_maintenance_job(spark, data_dir)["symbols"]
 
 
+def master_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every ticker of the master tables was before a cleanup and is after it."""
+    return master_cleanup_job(spark, data_dir)["cleanup_report"]
+
+
+def fundamentals_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the recurring fundamentals load went for each target."""
+    return fundamentals_maintenance_job(spark, data_dir)["load_report"]
+
+
 def price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars after reloading every landed ticker's bars for the whole
     landed span (2015-01-01 to 2025-01-01)."""

@@ -1,11 +1,13 @@
-"""Order jobs over order-plan spreadsheets and broker positions.
+"""Order jobs over order-plan spreadsheets, order requests and broker positions.
 Each function takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerforge.operators import orders as od
+from tickerforge.operators.portfolio import value_holdings
 from tickerforge.sources.sheets import read_order_plans
 from tickerforge.sources.tables import TableSet
 
@@ -35,3 +37,28 @@ def position_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def exit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, _ = od.exit_orders(TableSet(spark, data_dir).positions)
     return orders
+
+
+def order_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ticket for every order sent, marked valid or not."""
+    tickets = od.order_tickets(TableSet(spark, data_dir).order_requests)
+    return tickets.select(
+        "order_id", *od.REQUEST_FIELDS, "time_in_force", "currency", F.col("reason").isNull().alias("valid")
+    )
+
+
+def order_ticket_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that cannot be sent, with the reason."""
+    tickets = od.order_tickets(TableSet(spark, data_dir).order_requests)
+    return tickets.filter(F.col("reason").isNotNull()).select("order_id", "ticker", "reason")
+
+
+def order_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid tickets after later changes and cancellations."""
+    return od.amend_orders(TableSet(spark, data_dir).order_requests)
+
+
+def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's holdings at the newest usable close."""
+    t = TableSet(spark, data_dir)
+    return value_holdings(t.positions, t.ohlcv, t.stocks)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerforge.operators import backtest
 from tickerforge.operators import fundamentals as fund
 from tickerforge.operators import returns as ret
 from tickerforge.operators import screener as scr
@@ -39,6 +40,14 @@ def screener_winners_relaxed(spark: SparkSession, data_dir: str) -> DataFrame:
     return screener_winners(spark, data_dir, RELAXED)
 
 
+def screener_history(
+    spark: SparkSession, data_dir: str, thresholds: scr.Thresholds = scr.Thresholds()
+) -> DataFrame:
+    """The screener's picks at every month end, as known then, and their return until the next."""
+    t = TableSet(spark, data_dir)
+    return backtest.screener_history(t.ohlcv, t.statements, t.stocks, thresholds)
+
+
 def screener_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return scr.screener_summary(screener_winners(spark, data_dir))
 

@@ -102,6 +102,11 @@ TICKER_REQUESTS = _schema(
     ("company_name", S), ("industry", S), ("sector", S), ("exchange", S), ("country", S),
     ("notes", S),
 )
+ORDER_REQUESTS = _schema(
+    ("seq", L), ("order_id", L), ("action", S), ("ticker", S), ("side", S), ("order_type", S),
+    ("quantity", L), ("limit_price", D), ("stop_price", D), ("trail_percent", D),
+    ("trail_amount", D), ("time_force", S), ("currency", S),
+)
 INDEX_MAPPING = _schema(("index_ticker", S), ("etf_ticker", S))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -122,6 +127,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "adr_whitelist": ADR_WHITELIST,
     "index_mapping": INDEX_MAPPING,
     "ticker_requests": TICKER_REQUESTS,
+    "order_requests": ORDER_REQUESTS,
 }
 
 
