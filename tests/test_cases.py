@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerforge.functions.timefmt import zoned_iso
 from tickerforge.functions.tickers import common_stock_keep
 from tickerforge.operators import fundamentals as fund
+from tickerforge.operators import ledger
 from tickerforge.operators import orders as od
 from tickerforge.operators import prices as px
 from tickerforge.operators import returns as ret
@@ -16,6 +17,7 @@ from tickerforge.operators import universe as uv
 from tickerforge.operators.keyed import upsert
 from tickerforge.operators.portfolio import value_holdings
 from tickerforge.plans import screening
+from tickerforge.sources.ledger import read_symbol_map, symbol_map_rows
 from tickerforge.sources.tables import OHLCV, SCHEMAS, SYMBOLS
 
 D = dt.date
@@ -276,6 +278,21 @@ def test_holdings_are_valued_at_the_newest_close_above_zero(spark):
     assert (c.price, c.market_value, c.weight, got["v", "C"].weight) == (None, None, None, None)
 
 
+def test_canonical_dialect_maps_dividends_and_drops_misses(spark):
+    # Account lines made up for the test.
+    names = ["Date", "Action", "Security", "Quote/Price", "Shares", "Commission", "Fees", "Amount Invested"]
+    lines = [["1/2/2024", "Div", "ACME, Inc.", "", "", "", "", "12.50"], ["1/3/2024", "Div", "Unknown", "", "", "", "", "9"],
+             ["1/4/2024", "Bought", "acme inc", "10", "3", "", "", "30"], ["", "", "ACME INC", "", "", "", "", "7"],
+             ["1/5/2024", "Sold", "Unknown", "10", "3", "", "", "30"]]
+    records = spark.createDataFrame([("u", "f", n, names, cells) for n, cells in enumerate(lines, 2)],
+                                    "account string, file_name string, line_no long, names array<string>, "
+                                    "cells array<string>")
+    rows = spark.createDataFrame([(1, "Acme Inc", "ACM")], SCHEMAS["security_map"])
+    trades, flows = ledger.convert_ledgers(records, read_symbol_map(rows), symbol_map_rows(rows), dialect=6)
+    assert [(r.symbol, r.side, r.quantity) for r in trades.collect()] == [("ACM", "buy", 3.0)]
+    assert [(r.date[:10], r.symbol, r.amount) for r in flows.collect()] == [("2024-01-02", "ACM", 12.5)]
+
+
 def test_scan_prices_bounds_inclusive(spark):
     o = bars(spark, [("A", D(2024, 1, d), float(d)) for d in range(1, 6)]
              + [("B", D(2024, 1, 3), 9.0)])

@@ -100,6 +100,12 @@ PLAN_JOBS = [
 ]
 
 
+def test_lists_that_share_a_benchmark_are_not_shuffled_on_it(spark, sf_small):
+    for query in (rotation.relative_strength, rotation.relative_rotation, rotation.relative_rotation_daily):
+        plan = query(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(benchmark" not in plan
+
+
 @pytest.mark.parametrize("job", PLAN_JOBS, ids=lambda j: j.__name__)
 def test_plans_have_no_python_udf_or_cartesian_product(spark, sf_small, job):
     plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()

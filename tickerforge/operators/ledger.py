@@ -216,7 +216,8 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
                           tz: str = "America/New_York",
                           actions: tuple[str, ...] | None = None,
                           candidates: tuple[str, ...] = INLINE_AMOUNT_COLUMNS,
-                          per_file: bool = True) -> DataFrame:
+                          per_file: bool = True,
+                          map_rows: DataFrame | None = None) -> DataFrame:
     """Older dialects: the dividend amount is on the dividend row itself.
 
     Candidate rows are those with a cash-dividend action or any non-trade
@@ -225,8 +226,10 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
     column holding any number among the file's candidate rows, else price x
     shares; otherwise each row takes its first candidate column that parses.
     Columns match on lower-case alphanumeric header names; positive amounts
-    only; unmapped securities get an empty symbol.  Rows without a date
-    (details and totals) are no dividends.
+    only; unmapped securities get an empty symbol.  With ``map_rows``
+    securities are mapped on canonical names instead, and rows without a
+    match are no candidates.  Rows without a date (details and totals) are no
+    dividends.
     """
     action = field("Action")
     trade_like = action.isin(*BUY_ACTIONS, *SELL_ACTIONS)
@@ -236,6 +239,11 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
         chosen = action.isin(*actions)
     cand = records.filter(
         chosen & ~F.coalesce(field("Security").isin(*SKIP_SECURITIES), F.lit(False)))
+    if map_rows is None:
+        cand = map_exact(cand, symbol_map)
+    else:
+        cand = _map_symbols(cand.filter(~F.coalesce(action.isin(*REINVEST_ACTIONS), F.lit(False))),
+                            symbol_map, map_rows, "normalised")
     # The first column of a canonical name wins.
     canon = F.transform("names", lambda k: F.lower(F.regexp_replace(k, "[^A-Za-z0-9]", "")))
     keys = []
@@ -261,7 +269,7 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
     else:
         j = cand
         amount = F.coalesce(*[F.col("_vals")[i] for i in range(len(keys))], fallback)
-    rows = map_exact(j.withColumn("amount", amount), symbol_map).filter(
+    rows = j.withColumn("amount", amount).filter(
         (F.col("amount") > 0) & ~action.isin(*REINVEST_ACTIONS))
     rows = with_zoned_date(rows, field("Date"), F.lit("12:00:00"), tz)
     return rows.filter(F.coalesce("date", F.lit("")) != "").select(
@@ -308,7 +316,7 @@ NAMED_DIVIDEND_ACTIONS = ("Div", "DivX", "Dividend", "CGLong", "CGShort")
 DIVIDEND_FIRST_COLUMNS = (
     "DivInc", "_DivInc", "Div Inc", "Dividend Income", "Dividend", "Income", "Cash",
     "Amount", "Net", "Net Amount", "Cash+Invest", "Cash + Invest", "Cash Invest",
-    "Cash & Invest",
+    "Cash & Invest", "Amount Invested",
 )
 
 
@@ -374,5 +382,6 @@ def convert_ledgers(records: DataFrame, symbol_map: DataFrame, map_rows: DataFra
     elif cash == "any_per_file":
         divs = inline_cash_dividends(records, symbol_map, tz)
     else:
-        divs = inline_cash_dividends(records, symbol_map, tz, candidates=DIVIDEND_FIRST_COLUMNS)
+        divs = inline_cash_dividends(records, symbol_map, tz, candidates=DIVIDEND_FIRST_COLUMNS,
+                                     map_rows=map_rows)
     return trades, reinv.unionByName(divs)

@@ -75,19 +75,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         log.warning("spark.checkpoint.dir is not set; keeping lineage")
         return df
     return df.checkpoint(eager=True)
-
-
-def spread_if_undersplit(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan yields
-    fewer partitions than that (a few large unsplittable files), so the
-    per-row work after it is not serialised in a handful of tasks.  A
-    well-split input passes through without a shuffle."""
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Partition counts are not observable from this session; keep the plan.
-        return df
-    if partitions < parallelism:
-        return df.repartition(parallelism)
-    return df
