@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tickerforge.functions.timefmt import zoned_iso
+from tickerforge.functions.timefmt import with_zoned_iso
 from tickerforge.functions.tickers import common_stock_keep
 from tickerforge.operators import fundamentals as fund
 from tickerforge.operators import ledger
@@ -166,7 +166,7 @@ def test_upsert_is_idempotent(spark):
 
 def test_zoned_iso_daylight_saving(spark):
     df = spark.createDataFrame([("3/8/2024",), ("3/11/2024",), ("bad",)], "d string")
-    got = [r[0] for r in df.select(zoned_iso("d", F.lit("09:31:00"), "America/New_York")).collect()]
+    got = [r.date for r in with_zoned_iso(df, F.col("d"), F.lit("09:31:00"), "America/New_York").collect()]
     assert got == ["2024-03-08T09:31:00-05:00", "2024-03-11T09:31:00-04:00", None]
 
 
@@ -293,6 +293,24 @@ def test_canonical_dialect_maps_dividends_and_drops_misses(spark):
     assert [(r.date[:10], r.symbol, r.amount) for r in flows.collect()] == [("2024-01-02", "ACM", 12.5)]
 
 
+def test_large_loads_are_judged_by_their_share_of_anomalies(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 2000, 0D, 1D) price_close", "1D price_high", "1D price_low",
+                                          "1L volume")
+    assert tuple(px.anomaly_share_gate(rows).first()) == (30_000, 2000, True)
+    assert tuple(px.anomaly_share_gate(rows, 0.05).first()) == (30_000, 2000, False)
+    assert px.anomaly_share_gate(rows.limit(0)).first().passes
+
+
+def test_altman_score(spark):
+    fields = dict(ticker="A", period_end_date=D(2024, 1, 2), report_type="FY", current_assets=5.0,
+                  current_liabilities=3.0, retained_earnings=4.0, ebit=2.0, revenue=10.0, total_assets=20.0,
+                  total_liabilities=8.0, shares_outstanding=2.0)
+    row = [tuple(fields.get(c) for c in SCHEMAS["fundamentals"].fieldNames())]
+    scores = fund.altman_z(spark.createDataFrame(row, SCHEMAS["fundamentals"]), bars(spark, [("A", D(2024, 1, 2), 6.0)]))
+    # (1.2 x 2 + 1.4 x 4 + 3.3 x 2 + 10) / 20 + 0.6 x 12 / 8
+    assert [round(r.z_score, 10) for r in scores.collect()] == [2.13]
+
+
 def test_scan_prices_bounds_inclusive(spark):
     o = bars(spark, [("A", D(2024, 1, d), float(d)) for d in range(1, 6)]
              + [("B", D(2024, 1, 3), 9.0)])

@@ -12,32 +12,14 @@ def parse_mdy(c: str | Column) -> Column:
     return F.when(c.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(c, "M/d/yyyy"))
 
 
-def zoned_iso(mdy: str | Column, hhmmss: str | Column, tz: str) -> Column:
-    """Local date and wall-clock time in zone ``tz`` as ISO-8601 text with
-    the zone's offset on that day, e.g. ``2024-03-08T09:31:00-05:00``.
-
-    The offset is the difference between the wall-clock timestamp and the
-    same instant converted to UTC, so no session time zone is involved.
-    """
-    d = parse_mdy(mdy)
-    t = F.col(hhmmss) if isinstance(hhmmss, str) else hhmmss
-    part = F.split(t, ":")
-    local = F.try_make_timestamp_ntz(
-        F.year(d), F.month(d), F.dayofmonth(d),
-        part[0].cast("int"), part[1].cast("int"), part[2].cast("int"))
-    utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), local)
-    minutes = F.timestamp_diff("MINUTE", utc, local)
-    sign = F.when(minutes < 0, F.lit("-")).otherwise(F.lit("+"))
-    hours = F.lpad((F.abs(minutes) / 60).cast("int").cast("string"), 2, "0")
-    mins = F.lpad((F.abs(minutes) % 60).cast("string"), 2, "0")
-    text = F.concat(d.cast("string"), F.lit("T"), t, sign, hours, F.lit(":"), mins)
-    return F.when(local.isNotNull(), text)
-
-
 def with_zoned_iso(df: DataFrame, mdy: Column, hhmmss: Column, tz: str,
                    name: str = "date") -> DataFrame:
-    """``df`` plus column ``name`` holding ``zoned_iso(mdy, hhmmss, tz)``.
+    """``df`` plus column ``name``: a local date and wall-clock time in zone ``tz``
+    as ISO-8601 text with the zone's offset on that day, e.g.
+    ``2024-03-08T09:31:00-05:00``; NULL for an unparseable date.
 
+    The offset is the difference between the wall-clock timestamp and the
+    same instant converted to UTC, so no session time zone is involved.
     The intermediate values are staged as columns so that the optimizer keeps
     them computed once per row instead of repeating the time-zone arithmetic
     for each part of the text.

@@ -305,27 +305,20 @@ def fundamental_per_share(fundamentals: DataFrame) -> DataFrame:
     )
 
 
-def altman_z(fundamentals: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Five-term Altman Z per priced fiscal period.
+def altman_z(fundamentals: DataFrame, ohlcv: DataFrame) -> DataFrame:
+    """Five-term Altman Z per fiscal period priced on its last day.
 
     ``(1.2 wc + 1.4 re + 3.3 ebit + revenue) / total_assets
     + 0.6 market_cap / total_liabilities``; NULL on a zero or NULL divisor.
     """
     c = F.col
-    joined = ratios.select(*KEY, "working_capital", "market_cap").join(
-        fundamentals.select(*KEY, "retained_earnings", "ebit", "revenue", "total_assets",
-                            "total_liabilities"),
-        KEY,
-        "inner",
-    )
     numerator = (
-        F.lit(1.2) * c("working_capital") + F.lit(1.4) * c("retained_earnings")
+        F.lit(1.2) * (c("current_assets") - c("current_liabilities")) + F.lit(1.4) * c("retained_earnings")
         + F.lit(3.3) * c("ebit") + c("revenue")
     )
-    z = safe_div(numerator, c("total_assets")) + F.lit(0.6) * safe_div(
-        c("market_cap"), c("total_liabilities")
-    )
-    return joined.select(*KEY, z.alias("z_score"))
+    market_cap = c("price_close") * c("shares_outstanding")
+    z = safe_div(numerator, c("total_assets")) + F.lit(0.6) * safe_div(market_cap, c("total_liabilities"))
+    return price_on_period_end(fundamentals, ohlcv).select(*KEY, z.alias("z_score"))
 
 
 # --------------------------------------------------------------------------

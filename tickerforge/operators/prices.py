@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickerforge.operators.keyed import duplicate_keys, latest_by
 from tickerforge.sources.bars import BAR_COLUMNS, read_price_bars, validation_batch
 
+MAX_ANOMALY_SHARE = 0.1
 MAX_ANOMALIES = 1000
 
 
@@ -86,11 +87,20 @@ def promote_prices(
     return kept.select(*BAR_COLUMNS).unionByName(admitted.select(*BAR_COLUMNS))
 
 
+def anomaly_share_gate(bars: DataFrame, max_share: float = MAX_ANOMALY_SHARE) -> DataFrame:
+    """One row on normalised ``bars``: their number, the anomalous ones, and
+    whether these stay within ``max_share``, so that a load is judged alike at
+    every size."""
+    flag = anomaly_flag("price_close", "price_high", "price_low", "volume")
+    return bars.agg(F.count(F.lit(1)).alias("bars"), F.count_if(flag).alias("anomalies")).withColumn(
+        "passes", F.col("anomalies") <= F.col("bars") * F.lit(max_share))
+
+
 def price_promotion(ohlcv: DataFrame, landed: DataFrame,
                     max_anomalies: int = MAX_ANOMALIES) -> DataFrame:
-    """Promote the whole landed batch, gated on its validation counts."""
+    """Promote the whole landed batch, gated on its number of anomalies."""
     bars, _ = read_price_bars(landed)
-    gate = price_batch_validation(landed, max_anomalies)
+    gate = validation_batch(landed).agg((F.count_if(anomaly_flag()) <= max_anomalies).alias("passes"))
     return promote_prices(ohlcv, bars, max_anomalies, gate)
 
 
@@ -201,7 +211,7 @@ def symbols_without_prices(symbols: DataFrame, ohlcv: DataFrame,
     bars = ohlcv.select("ticker", "trade_date")
     if since is not None:
         bars = bars.filter(F.col("trade_date") > F.lit(since).cast("date"))
-    return symbols.join(bars, "ticker", "left_anti").select("ticker", "asset_type", "is_active")
+    return symbols.join(bars.select("ticker").distinct(), "ticker", "left_anti").select("ticker", "asset_type", "is_active")
 
 
 def bars_for_symbols_report(symbols: DataFrame, ohlcv: DataFrame,

@@ -114,7 +114,8 @@ def price_promotion_job(spark: SparkSession, source_dir: str,
     nxt = cut_lineage(px.price_promotion(t.ohlcv, t.bar_batches))
     returns = upsert(_stored(t, "daily_log_returns"), ret.log_returns_incremental(nxt),
                      ["ticker", "trade_date"])
-    out = {"price_validation": validation, "ohlcv": nxt, "daily_log_returns": returns}
+    out = {"price_validation": validation, "duplicate_bars": px.duplicated_batch_keys(t.bar_batches),
+           "ohlcv": nxt, "daily_log_returns": returns}
     _write_all(out, target_dir)
     return out
 
@@ -138,9 +139,11 @@ def price_backfill_job(spark: SparkSession, source_dir: str, tickers, start, end
 
 def price_stream_job(spark: SparkSession, source_dir: str, landing: str,
                      state_dir: str | None = None, files_per_trigger: int | None = None,
-                     file_glob: str | None = None) -> dict[str, DataFrame]:
+                     file_glob: str | None = None, target_dir: str | None = None
+                     ) -> dict[str, DataFrame]:
     """Consume every landed bar file as a stream and return the next bars
-    and the refreshed returns of the tickers the stream touched."""
+    and the refreshed returns of the tickers the stream touched; with
+    ``target_dir`` both tables are written there."""
     t = TableSet(spark, source_dir)
     state = state_dir or shared_folder(spark, "price-stream")
     staging, checkpoint = f"{state}/staged", f"{state}/checkpoint"
@@ -152,7 +155,9 @@ def price_stream_job(spark: SparkSession, source_dir: str, landing: str,
     touched = staged.select("ticker").distinct()
     fresh = ret.log_returns(nxt.join(touched, "ticker", "left_semi"))
     returns = _stored(t, "daily_log_returns").join(touched, "ticker", "left_anti")
-    return {"ohlcv": nxt, "daily_log_returns": returns.unionByName(fresh)}
+    out = {"ohlcv": nxt, "daily_log_returns": returns.unionByName(fresh)}
+    _write_all(out, target_dir)
+    return out
 
 
 # --------------------------------------------------------------------------
@@ -165,7 +170,8 @@ def initial_load_job(spark: SparkSession, source_dir: str, target_dir: str | Non
     """First load: universe with delisted names, names filled from quote
     metadata, nameless symbols dropped, stocks named and classified,
     unclassified ones purged, prices up to the day before ``as_of`` loaded for
-    the survivors, delisted ones included, returns."""
+    the survivors, delisted ones included, returns.  ``price_validation`` tells
+    whether the landed bars passed their anomaly check; if not, none is loaded."""
     t = TableSet(spark, source_dir)
     universe = uv.build_universe(t.listings, include_delisted=True)
     named = uv.fill_names(universe, uv.quote_names(t.company_meta)).select(
@@ -183,9 +189,10 @@ def initial_load_job(spark: SparkSession, source_dir: str, target_dir: str | Non
     targets = symbols.filter(F.col("asset_type") != "index").select("ticker")
     history = t.ohlcv.join(targets, "ticker", "left_semi")
     bars, _ = read_price_bars(t.bar_batches, targets, end=as_of - dt.timedelta(1))
-    ohlcv = cut_lineage(px.promote_prices(history, bars))
+    gate = cut_lineage(px.anomaly_share_gate(bars))
+    ohlcv = cut_lineage(px.promote_prices(history, bars, gate=gate))
     out = {"symbols": symbols, "stocks": stocks, "excluded_tickers": purge["excluded_tickers"],
-           "ohlcv": ohlcv, "daily_log_returns": ret.log_returns(ohlcv)}
+           "ohlcv": ohlcv, "daily_log_returns": ret.log_returns(ohlcv), "price_validation": gate}
     _write_all(out, target_dir)
     return out
 
@@ -194,7 +201,8 @@ def daily_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str
                           as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     """Daily run: delistings, new symbols (named, relabelled, nameless ones
     excluded), new stocks classified and purged, new bars from the high-water
-    mark, stale sweep and the 10-day returns refresh."""
+    mark, stale sweep and the 10-day returns refresh.  ``price_validation``
+    tells whether the new bars passed their anomaly check; if not, none is loaded."""
     t = TableSet(spark, source_dir)
     excluded = t.excluded_tickers
     # 1. Delistings from the unfiltered listing.
@@ -229,13 +237,14 @@ def daily_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str
     bars, _ = read_price_bars(t.bar_batches, targets, start=None, end=as_of - dt.timedelta(1))
     bars = bars.crossJoin(F.broadcast(start)).filter(
         F.col("trade_date") >= F.col("next_date")).drop("next_date")
-    ohlcv = cut_lineage(px.promote_prices(t.ohlcv, bars))
+    gate = cut_lineage(px.anomaly_share_gate(bars))
+    ohlcv = cut_lineage(px.promote_prices(t.ohlcv, bars, gate=gate))
     # 5. Stale sweep and returns refresh.
     symbols = uv.deactivate_stale(symbols, ohlcv, as_of)
     returns = upsert(_stored(t, "daily_log_returns"), ret.log_returns_incremental(ohlcv),
                      ["ticker", "trade_date"])
     out = {"symbols": symbols, "stocks": stocks, "excluded_tickers": excluded, "ohlcv": ohlcv,
-           "daily_log_returns": returns}
+           "daily_log_returns": returns, "price_validation": gate}
     _write_all(out, target_dir)
     return out
 

@@ -6,8 +6,6 @@ DataFrame the job produces: a report, or the next state of a table.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,22 +38,6 @@ def price_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.price_promotion(t.ohlcv, t.bar_batches)
 
 
-def backfill_window(t: TableSet) -> DataFrame:
-    """The default backfill cohort: every ticker with landed bars, over the
-    whole landed date span, as ``(ticker)`` rows plus bounds."""
-    return t.bar_batches.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
-
-
-def price_backfill(spark: SparkSession, data_dir: str, tickers=None,
-                   start: dt.date | str = "2015-01-01", end: dt.date | str = "2025-01-01"
-                   ) -> DataFrame:
-    """Reload landed bars of a ticker set (default: every landed ticker)
-    between two dates into stored bars."""
-    t = TableSet(spark, data_dir)
-    cohort = backfill_window(t) if tickers is None else tickers
-    return px.backfill_prices(t.ohlcv, t.bar_batches, cohort, start, end)
-
-
 def next_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.next_load_date(TableSet(spark, data_dir).ohlcv)
 

@@ -93,8 +93,7 @@ def fundamental_per_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def altman_z(spark: SparkSession, data_dir: str) -> DataFrame:
     t = TableSet(spark, data_dir)
-    f = fundamentals_of(t)
-    return fund.altman_z(f, fund.fundamental_ratios(f, t.ohlcv, "exact"))
+    return fund.altman_z(fundamentals_of(t), t.ohlcv)
 
 
 def period_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
