@@ -1,0 +1,81 @@
+"""Bars stored by month: a load rewrites the months it touches and no other.
+
+All rows are made up for these tests.
+"""
+
+import datetime as dt
+import os
+
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from tickerforge.plans import jobs
+from tickerforge.sources import months
+from tickerforge.sources.tables import SCHEMAS, TableSet
+from tickerforge.sources.writers import write_table
+
+
+def _returns(spark, rows):
+    return spark.createDataFrame(rows, SCHEMAS["daily_log_returns"])
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(folder) for f in fs}
+
+
+def test_untouched_months_keep_their_files(spark, tmp_path):
+    store, name = str(tmp_path / "store"), "daily_log_returns"
+    jan, feb, mar = dt.date(2024, 1, 5), dt.date(2024, 2, 5), dt.date(2024, 3, 5)
+    assert months.read_months(spark, store, name).count() == 0
+    assert months.recent_months(spark, store, 10) == []
+    first = _returns(spark, [("A", jan, 0.1), ("B", jan, 0.2), ("A", feb, 0.3), ("C", None, 0.4)])
+    assert months.upsert_months(spark, store, name, first) == ["0000-00", "2024-01", "2024-02"]
+    before, folders = _files(f"{store}/rows"), months.month_folders(spark, store)
+
+    second = _returns(spark, [("A", feb, 0.5), ("B", feb, None), ("A", mar, float("nan")), ("C", None, 0.6)])
+    for _ in range(2):  # a replay changes nothing
+        assert months.upsert_months(spark, store, name, second) == ["0000-00", "2024-02", "2024-03"]
+        assert {tuple(r) for r in months.read_months(spark, store, name).collect()} == {
+            ("A", jan, 0.1), ("B", jan, 0.2), ("A", feb, 0.5), ("B", feb, None), ("A", mar, None), ("C", None, 0.6)}
+    after = _files(f"{store}/rows")
+    assert all(after.get(path) == changed for path, changed in before.items())
+    assert months.month_folders(spark, store)["2024-01"] == folders["2024-01"]
+    assert months.upsert_months(spark, store, name, second.limit(0)) == []
+
+
+def test_recent_rows_open_only_recent_months(spark, tmp_path):
+    store, name = str(tmp_path / "store"), "daily_log_returns"
+    months.upsert_months(spark, store, name, _returns(
+        spark, [("A", dt.date(2023, m, 28), 0.1) for m in range(1, 13)] + [("A", None, 0.1)]))
+    assert months.recent_months(spark, store, 10) == ["2023-11", "2023-12"]
+    opened = months.read_months(spark, store, name, months.recent_months(spark, store, 10)).inputFiles()
+    assert opened and all("month=2023-11" in f or "month=2023-12" in f for f in opened)
+
+
+def test_unfinished_loads_are_not_read(spark, tmp_path):
+    store, name = str(tmp_path / "store"), "daily_log_returns"
+    day = dt.date(2024, 1, 5)
+    months.upsert_months(spark, store, name, _returns(spark, [("A", day, 0.1)]))
+    # Rows of a load that stopped before it was recorded.
+    _returns(spark, [("A", day, 9.9)]).write.parquet(f"{store}/rows/load=stopped/month=2024-01")
+    assert [r.log_return for r in months.read_months(spark, store, name).collect()] == [0.1]
+
+
+def test_monthly_promotion_equals_promotion_of_the_whole_table(spark, sf_small, tmp_path):
+    bars, returns, whole = (str(tmp_path / x) for x in ("bars", "returns", "whole"))
+    written = jobs.monthly_promotion_job(spark, sf_small, bars, returns)["months_written"]
+    expected = jobs.price_promotion_job(spark, sf_small, whole)
+    for store, name in ((bars, "ohlcv"), (returns, "daily_log_returns")):
+        got, want = months.read_months(spark, store, name), expected[name].select(*SCHEMAS[name].names)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
+    landed = TableSet(spark, sf_small).bar_batches.select(F.substring("date", 1, 7)).distinct()
+    assert 0 < written.filter("table_name = 'ohlcv'").count() <= landed.count()
+
+
+def test_stored_tables_are_never_replaced(spark, tmp_path):
+    rows = _returns(spark, [("A", dt.date(2024, 1, 5), 0.1)])
+    write_table(rows, str(tmp_path), "daily_log_returns")
+    with pytest.raises(AnalysisException):
+        write_table(rows, str(tmp_path), "daily_log_returns")

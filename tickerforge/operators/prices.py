@@ -57,34 +57,39 @@ def duplicated_batch_keys(landed: DataFrame) -> DataFrame:
     return duplicate_keys(validation_batch(landed), ["ticker", "trade_date"])
 
 
-def promote_prices(
-    ohlcv: DataFrame,
-    bars: DataFrame,
-    max_anomalies: int = MAX_ANOMALIES,
-    gate: DataFrame | None = None,
-) -> DataFrame:
-    """Next ``ohlcv`` after promoting normalised ``bars`` (keyed by ``seq``).
-
-    If more than ``max_anomalies`` bars are anomalous nothing changes;
-    ``gate`` may supply that decision instead, as a one-row frame with a
-    boolean ``passes`` column.  Otherwise per key the largest ``seq`` wins and
-    replaces the stored row in every value column, NULLs included.
-    Promoting again changes nothing.
-    """
+def admitted_bars(bars: DataFrame, max_anomalies: int = MAX_ANOMALIES,
+                  gate: DataFrame | None = None) -> DataFrame:
+    """Normalised ``bars`` reduced to the largest ``seq`` per key, or no row
+    if more than ``max_anomalies`` of them are anomalous.  ``gate`` may supply
+    that decision instead, as a one-row frame with a boolean ``passes``."""
     if gate is None:
         gate = bars.agg(
             (F.count_if(anomaly_flag("price_close", "price_high", "price_low", "volume"))
              <= max_anomalies).alias("passes")
         )
     latest = latest_by(bars, ["ticker", "trade_date"], F.col("seq"), columns=BAR_COLUMNS)
-    admitted = (
+    return (
         latest.crossJoin(F.broadcast(gate.select(F.col("passes").alias("_pass"))))
         .filter(F.col("_pass"))
-        .drop("_pass")
+        .select(*BAR_COLUMNS)
     )
+
+
+def promote_prices(
+    ohlcv: DataFrame,
+    bars: DataFrame,
+    max_anomalies: int = MAX_ANOMALIES,
+    gate: DataFrame | None = None,
+) -> DataFrame:
+    """Next ``ohlcv`` after promoting normalised ``bars`` (keyed by ``seq``).
+
+    An admitted bar replaces the stored row in every value column, NULLs
+    included; see ``admitted_bars``.  Promoting again changes nothing.
+    """
+    admitted = admitted_bars(bars, max_anomalies, gate)
     kept = ohlcv.join(admitted.select("ticker", "trade_date"), ["ticker", "trade_date"],
                       "left_anti")
-    return kept.select(*BAR_COLUMNS).unionByName(admitted.select(*BAR_COLUMNS))
+    return kept.select(*BAR_COLUMNS).unionByName(admitted)
 
 
 def anomaly_share_gate(bars: DataFrame, max_share: float = MAX_ANOMALY_SHARE) -> DataFrame:
@@ -96,12 +101,16 @@ def anomaly_share_gate(bars: DataFrame, max_share: float = MAX_ANOMALY_SHARE) ->
         "passes", F.col("anomalies") <= F.col("bars") * F.lit(max_share))
 
 
+def batch_gate(landed: DataFrame, max_anomalies: int = MAX_ANOMALIES) -> DataFrame:
+    """One row: whether a landed batch stays within ``max_anomalies``, repeats counted."""
+    return validation_batch(landed).agg((F.count_if(anomaly_flag()) <= max_anomalies).alias("passes"))
+
+
 def price_promotion(ohlcv: DataFrame, landed: DataFrame,
                     max_anomalies: int = MAX_ANOMALIES) -> DataFrame:
     """Promote the whole landed batch, gated on its number of anomalies."""
     bars, _ = read_price_bars(landed)
-    gate = validation_batch(landed).agg((F.count_if(anomaly_flag()) <= max_anomalies).alias("passes"))
-    return promote_prices(ohlcv, bars, max_anomalies, gate)
+    return promote_prices(ohlcv, bars, gate=batch_gate(landed, max_anomalies))
 
 
 def backfill_prices(

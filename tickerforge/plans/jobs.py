@@ -3,7 +3,8 @@ price backfill and the streaming price ingest.
 
 Each ``*_job`` reads the current tables from ``source_dir`` and, when
 ``target_dir`` is given, writes the next state of every table it changes
-there (never into the folder it reads).  Between stages the jobs cut lineage
+there (never into the folder it reads, nor over existing tables).  Stored bars
+are written once, and what derives from them reads the new files.  Between other stages the jobs cut lineage
 in the cluster's shared checkpoint folder, so a lost executor recomputes one
 stage instead of the whole run.  The ``(spark, data_dir)`` functions at the
 bottom return the job's main table without writing anything.
@@ -22,8 +23,9 @@ from tickerforge.operators import returns as ret
 from tickerforge.operators import universe as uv
 from tickerforge.operators.keyed import insert_if_absent, upsert
 from tickerforge.session import cut_lineage
+from tickerforge.sources import months
 from tickerforge.sources.bars import read_price_bars
-from tickerforge.sources.tables import TableSet, empty_table, table_exists
+from tickerforge.sources.tables import TableSet, empty_table, read_table, table_exists
 from tickerforge.sources.writers import shared_folder, write_table
 from tickerforge.streaming import price_stream as ps
 
@@ -38,10 +40,20 @@ def _stored(t: TableSet, name: str) -> DataFrame:
     return empty_table(t.spark, name)
 
 
-def _write_all(tables: dict[str, DataFrame], target_dir: str | None) -> None:
+def _write_all(tables: dict[str, DataFrame], target_dir: str | None, written: str | None = None) -> None:
     if target_dir:
         for name, df in tables.items():
-            write_table(df, target_dir, name)
+            if name != written:
+                write_table(df, target_dir, name)
+
+
+def _next_bars(ohlcv: DataFrame, target_dir: str | None) -> DataFrame:
+    """The next bars, read from where they were written; without a target
+    they stay a plan, so that only the columns in use are computed."""
+    if not target_dir:
+        return ohlcv
+    write_table(ohlcv, target_dir, "ohlcv")
+    return read_table(ohlcv.sparkSession, target_dir, "ohlcv")
 
 
 def stock_rows(symbols: DataFrame, company_meta: DataFrame) -> DataFrame:
@@ -111,21 +123,42 @@ def price_promotion_job(spark: SparkSession, source_dir: str,
     """Validate the landed batch, promote it, and refresh recent returns."""
     t = TableSet(spark, source_dir)
     validation = px.price_batch_validation(t.bar_batches)
-    nxt = cut_lineage(px.price_promotion(t.ohlcv, t.bar_batches))
+    nxt = _next_bars(px.price_promotion(t.ohlcv, t.bar_batches), target_dir)
     returns = upsert(_stored(t, "daily_log_returns"), ret.log_returns_incremental(nxt),
                      ["ticker", "trade_date"])
     out = {"price_validation": validation, "duplicate_bars": px.duplicated_batch_keys(t.bar_batches),
            "ohlcv": nxt, "daily_log_returns": returns}
-    _write_all(out, target_dir)
+    _write_all(out, target_dir, written="ohlcv")
     return out
 
 
+def monthly_promotion_job(spark: SparkSession, source_dir: str, bar_store: str, return_store: str,
+                          days: int = 10) -> dict[str, DataFrame]:
+    """Promote the landed batch into bars stored by month, and refresh the
+    returns of the last ``days`` days in a store of their own.  Only the months
+    of the batch are rewritten and only recent ones read for the returns.  An
+    empty store is filled from the stored tables first.  ``months_written``
+    lists the months of either store."""
+    t = TableSet(spark, source_dir)
+    for store, name in ((bar_store, "ohlcv"), (return_store, "daily_log_returns")):
+        if not months.month_folders(spark, store):
+            months.upsert_months(spark, store, name, _stored(t, name))
+    bars, _ = read_price_bars(t.bar_batches)
+    admitted = px.admitted_bars(bars, gate=px.batch_gate(t.bar_batches))
+    written = [("ohlcv", m) for m in months.upsert_months(spark, bar_store, "ohlcv", admitted)]
+    recent = months.read_months(spark, bar_store, "ohlcv", months.recent_months(spark, bar_store, days))
+    written += [("daily_log_returns", m) for m in months.upsert_months(
+        spark, return_store, "daily_log_returns", ret.log_returns_incremental(recent, days))]
+    return {"price_validation": px.price_batch_validation(t.bar_batches),
+            "months_written": spark.createDataFrame(written, "table_name string, month string")}
+
+
 def price_backfill_job(spark: SparkSession, source_dir: str, tickers, start, end,
                        target_dir: str | None = None) -> dict[str, DataFrame]:
     """Reload landed bars for a ticker set and date range, then recompute
     those tickers' returns over their whole history."""
     t = TableSet(spark, source_dir)
-    nxt = cut_lineage(px.backfill_prices(t.ohlcv, t.bar_batches, tickers, start, end))
+    nxt = _next_bars(px.backfill_prices(t.ohlcv, t.bar_batches, tickers, start, end), target_dir)
     if isinstance(tickers, DataFrame):
         cohort = tickers.select(F.col(tickers.columns[0]).alias("ticker")).distinct()
     else:
@@ -133,7 +166,7 @@ def price_backfill_job(spark: SparkSession, source_dir: str, tickers, start, end
     fresh = ret.log_returns(nxt.join(cohort, "ticker", "left_semi"))
     stored = _stored(t, "daily_log_returns").join(cohort, "ticker", "left_anti")
     out = {"ohlcv": nxt, "daily_log_returns": stored.unionByName(fresh)}
-    _write_all(out, target_dir)
+    _write_all(out, target_dir, written="ohlcv")
     return out
 
 
@@ -151,12 +184,12 @@ def price_stream_job(spark: SparkSession, source_dir: str, landing: str,
                                   file_glob=file_glob)
     query.awaitTermination()
     staged = ps.staged_bars(spark, staging)
-    nxt = ps.promoted_from_stage(t.ohlcv, staged)
+    nxt = _next_bars(ps.promoted_from_stage(t.ohlcv, staged), target_dir)
     touched = staged.select("ticker").distinct()
     fresh = ret.log_returns(nxt.join(touched, "ticker", "left_semi"))
     returns = _stored(t, "daily_log_returns").join(touched, "ticker", "left_anti")
     out = {"ohlcv": nxt, "daily_log_returns": returns.unionByName(fresh)}
-    _write_all(out, target_dir)
+    _write_all(out, target_dir, written="ohlcv")
     return out
 
 
@@ -190,10 +223,10 @@ def initial_load_job(spark: SparkSession, source_dir: str, target_dir: str | Non
     history = t.ohlcv.join(targets, "ticker", "left_semi")
     bars, _ = read_price_bars(t.bar_batches, targets, end=as_of - dt.timedelta(1))
     gate = cut_lineage(px.anomaly_share_gate(bars))
-    ohlcv = cut_lineage(px.promote_prices(history, bars, gate=gate))
+    ohlcv = _next_bars(px.promote_prices(history, bars, gate=gate), target_dir)
     out = {"symbols": symbols, "stocks": stocks, "excluded_tickers": purge["excluded_tickers"],
            "ohlcv": ohlcv, "daily_log_returns": ret.log_returns(ohlcv), "price_validation": gate}
-    _write_all(out, target_dir)
+    _write_all(out, target_dir, written="ohlcv")
     return out
 
 
@@ -238,14 +271,14 @@ def daily_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str
     bars = bars.crossJoin(F.broadcast(start)).filter(
         F.col("trade_date") >= F.col("next_date")).drop("next_date")
     gate = cut_lineage(px.anomaly_share_gate(bars))
-    ohlcv = cut_lineage(px.promote_prices(t.ohlcv, bars, gate=gate))
+    ohlcv = _next_bars(px.promote_prices(t.ohlcv, bars, gate=gate), target_dir)
     # 5. Stale sweep and returns refresh.
     symbols = uv.deactivate_stale(symbols, ohlcv, as_of)
     returns = upsert(_stored(t, "daily_log_returns"), ret.log_returns_incremental(ohlcv),
                      ["ticker", "trade_date"])
     out = {"symbols": symbols, "stocks": stocks, "excluded_tickers": excluded, "ohlcv": ohlcv,
            "daily_log_returns": returns, "price_validation": gate}
-    _write_all(out, target_dir)
+    _write_all(out, target_dir, written="ohlcv")
     return out
 
 

@@ -1,0 +1,83 @@
+"""Daily tables stored by month, so that a load writes only the months it touches.
+
+A store is a folder with one table keyed by ``(ticker, trade_date)``::
+
+    <store>/rows/load=<id>/month=2024-03/   every row of a month as of one load
+    <store>/loads/                          which months each finished load wrote
+
+Each load writes the months it changed under an id of its own and is recorded
+once all its files are there.  Readers take every month from the last recorded
+load that wrote it.  Files are never changed or removed: a load that fails
+leaves the store as it was, and can simply run again.  One load runs at a time.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerforge.operators.keyed import upsert
+from tickerforge.session import cut_lineage
+from tickerforge.sources.tables import SCHEMAS, path_exists
+from tickerforge.sources.writers import nan_free
+
+KEY = ["ticker", "trade_date"]
+UNDATED = "0000-00"
+LOADS = "number long, load string, month string"
+
+
+def month_of(date_col: str = "trade_date"):
+    return F.coalesce(F.date_format(date_col, "yyyy-MM"), F.lit(UNDATED))
+
+
+def month_folders(spark: SparkSession, store: str) -> dict[str, str]:
+    """The folder that holds each stored month, oldest month first.  The
+    calendar bounds their number: twelve a year."""
+    if not path_exists(spark, f"{store}/loads"):
+        return {}
+    newest = spark.read.schema(LOADS).parquet(f"{store}/loads").groupBy("month").agg(
+        F.max_by("load", "number").alias("load"))
+    return {r.month: f"{store}/rows/load={r.load}/month={r.month}" for r in newest.sort("month").collect()}
+
+
+def read_months(spark: SparkSession, store: str, name: str, months: Iterable[str] | None = None) -> DataFrame:
+    """Rows of table ``name``, of all months or only of ``months``; no other
+    month's files are opened.  Months that are not stored have no rows."""
+    folders = month_folders(spark, store)
+    wanted = folders if months is None else [m for m in months if m in folders]
+    if not wanted:
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(*[folders[m] for m in wanted])
+
+
+def recent_months(spark: SparkSession, store: str, days: int) -> list[str]:
+    """The months that may hold any of the last ``days`` days before the newest row."""
+    dated = [m for m in month_folders(spark, store) if m != UNDATED]
+    if not dated:
+        return []
+    first = (dt.date.fromisoformat(f"{dated[-1]}-01") - dt.timedelta(days)).strftime("%Y-%m")
+    return [m for m in dated if m >= first]
+
+
+def upsert_months(spark: SparkSession, store: str, name: str, rows: DataFrame) -> list[str]:
+    """Let ``rows``, one a key, replace stored rows with the same key, and
+    return the months written.  Only these are read and written, each whole."""
+    rows = cut_lineage(rows.select(*SCHEMAS[name].names))
+    touched = [r.month for r in rows.select(month_of().alias("month")).distinct().sort("month").collect()]
+    if not touched:
+        return []
+    merged = upsert(read_months(spark, store, name, touched), rows, KEY)
+    load = uuid.uuid4().hex
+    # Ranges of (month, ticker) divide large months over many tasks and keep files few.
+    nan_free(merged).withColumn("month", month_of()).repartitionByRange("month", "ticker").sortWithinPartitions(
+        "month", "ticker", "trade_date").write.partitionBy("month").parquet(f"{store}/rows/load={load}")
+    number = 0
+    if path_exists(spark, f"{store}/loads"):
+        number = spark.read.schema(LOADS).parquet(f"{store}/loads").agg(F.max("number")).first()[0] + 1
+    spark.createDataFrame([(number, load, m) for m in touched], LOADS).coalesce(1).write.mode("append").parquet(
+        f"{store}/loads")
+    return touched

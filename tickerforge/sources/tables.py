@@ -153,12 +153,12 @@ def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFr
     return spark.sql(query, args=args or {})
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether ``<root>/<name>.parquet`` exists, on whatever file system the
-    path names.  Only a missing path counts as absent: any other failure to
-    read the table is raised, so that it never passes for an empty one."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the Parquet data ``path`` exists, on whatever file system it
+    names.  Only a missing path counts as absent: any other failure to read is
+    raised, so that it never passes for an empty table."""
     try:
-        read_table(spark, root, name)
+        spark.read.schema("_any int").parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return False
@@ -166,6 +166,11 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return True
 
 
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether ``<root>/<name>.parquet`` exists; see ``path_exists``."""
+    return path_exists(spark, table_path(root, name))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty frame with a table's declared schema."""
     return spark.createDataFrame([], SCHEMAS[name])
