@@ -747,13 +747,15 @@ def check_constraints(symbols: DataFrame, stocks: DataFrame, excluded: DataFrame
 def merge_vendor_metadata(base: DataFrame, other: DataFrame) -> dict[str, DataFrame]:
     """Merge two vendors' symbol metadata on the upper-cased ticker.
 
-    ``other`` wins name, flags and dates; ``base`` wins the asset type.  Only
-    stocks, ETFs and indices are kept.  Returns the merged rows and the
+    ``other`` wins name, flags and dates; ``base`` wins the asset type.  Where
+    tickers of ``other`` differ in case alone, the first in sort order counts,
+    so each ``base`` row stays one.  Only stocks, ETFs and indices are kept.  Returns the merged rows and the
     tickers still lacking a name, sector or industry.
     """
     b = base.withColumn("_key", F.upper("ticker"))
     o = other.select(F.upper("ticker").alias("_key"),
-                     *[F.col(c).alias(f"o_{c}") for c in other.columns if c != "ticker"])
+                     *[F.col(c).alias(f"o_{c}") for c in other.columns])
+    o = latest_by(o, "_key", o.columns[1:], keep="first").drop("o_ticker")
     j = b.join(o, "_key", "left")
 
     def pick(c):
