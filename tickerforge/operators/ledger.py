@@ -224,7 +224,7 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
     action (``actions=None``), or exactly ``actions``; cash-like securities
     are skipped.  With ``per_file`` the amount column is the first candidate
     column holding any number among the file's candidate rows, else price x
-    shares; otherwise each row takes its first candidate column that parses.
+    shares; otherwise it is the first candidate column that the file has at all.
     Columns match on lower-case alphanumeric header names; positive amounts
     only; unmapped securities get an empty symbol.  With ``map_rows``
     securities are mapped on canonical names instead, and rows without a
@@ -268,7 +268,9 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
             .otherwise(fallback)
     else:
         j = cand
-        amount = F.coalesce(*[F.col("_vals")[i] for i in range(len(keys))], fallback)
+        held = [F.when(F.array_contains("_canon", k), F.lit(i)) for i, k in enumerate(keys)]
+        pick = F.coalesce(*held)
+        amount = F.when(pick.isNotNull(), F.get(F.col("_vals"), pick)).otherwise(fallback)
     rows = j.withColumn("amount", amount).filter(
         (F.col("amount") > 0) & ~action.isin(*REINVEST_ACTIONS))
     rows = with_zoned_date(rows, field("Date"), F.lit("12:00:00"), tz)
@@ -292,21 +294,28 @@ def daily_dividends(cashflows: DataFrame) -> DataFrame:
 
 # The export dialects a converter has had to read, oldest first: how many
 # lines are searched for the header (0: a ``.tsv`` file starts with it), how
-# securities map to tickers, whether reinvested amounts must be positive, and
-# how cash dividends are found.
+# securities map to tickers, whether reinvested amounts must be positive, how
+# cash dividends are found, and whether the invested amount counts only in files
+# that fill it in.
 DIALECTS = {
     1: {"scan_lines": 300, "tsv_header_first": False, "mapping": "left",
-        "blank_underlying": True, "positive_reinvest": False, "cash": None},
+        "blank_underlying": True, "positive_reinvest": False, "cash": None,
+        "filled_amounts": False},
     2: {"scan_lines": 400, "tsv_header_first": True, "mapping": "left",
-        "blank_underlying": False, "positive_reinvest": False, "cash": None},
+        "blank_underlying": False, "positive_reinvest": False, "cash": None,
+        "filled_amounts": False},
     3: {"scan_lines": 1000, "tsv_header_first": True, "mapping": "left",
-        "blank_underlying": False, "positive_reinvest": True, "cash": "named_first_number"},
+        "blank_underlying": False, "positive_reinvest": True, "cash": "named_first_column",
+        "filled_amounts": False},
     4: {"scan_lines": 1000, "tsv_header_first": True, "mapping": "left",
-        "blank_underlying": False, "positive_reinvest": True, "cash": "named_per_file"},
+        "blank_underlying": False, "positive_reinvest": True, "cash": "named_per_file",
+        "filled_amounts": False},
     5: {"scan_lines": 4000, "tsv_header_first": False, "mapping": "left",
-        "blank_underlying": False, "positive_reinvest": True, "cash": "any_per_file"},
+        "blank_underlying": False, "positive_reinvest": True, "cash": "any_per_file",
+        "filled_amounts": True},
     6: {"scan_lines": 4000, "tsv_header_first": False, "mapping": "normalised",
-        "blank_underlying": False, "positive_reinvest": True, "cash": "any_dividend_first"},
+        "blank_underlying": False, "positive_reinvest": True, "cash": "any_dividend_first",
+        "filled_amounts": True},
     7: {"scan_lines": 5000, "tsv_header_first": False, "mapping": "exact",
         "blank_underlying": False, "positive_reinvest": True, "cash": "paired"},
 }
@@ -322,13 +331,14 @@ DIVIDEND_FIRST_COLUMNS = (
 
 def _map_symbols(records: DataFrame, symbol_map: DataFrame, map_rows: DataFrame | None,
                  mode: str) -> DataFrame:
-    """Attach ``symbol``: exact (inner), left (``''`` for misses) or
-    normalised canonical names (inner, cash-like names skipped, one row per
+    """Attach ``symbol``: exact (inner), left (``''`` for misses, cash-like
+    names skipped) or normalised canonical names (inner, cash-like names skipped, one row per
     distinct ticker)."""
     if mode == "exact":
         return map_exact(records, symbol_map).filter(F.col("symbol").isNotNull())
     if mode == "left":
-        return map_exact(records, symbol_map).withColumn(
+        cash_like = F.coalesce(field("Security").isin(*SKIP_SECURITIES), F.lit(False))
+        return map_exact(records.filter(~cash_like), symbol_map).withColumn(
             "symbol", F.coalesce("symbol", F.lit("")))
     if mode == "normalised":
         pairs = map_canonical(records, map_rows).select(
@@ -337,6 +347,16 @@ def _map_symbols(records: DataFrame, symbol_map: DataFrame, map_rows: DataFrame
     raise ValueError(f"unknown mapping mode {mode!r}")
 
 
+def _with_reinvested_amount(reinvested: DataFrame, filled: bool) -> DataFrame:
+    """Add ``amount``: the invested amount where the file has that column or,
+    if ``filled``, a number in it on any of these rows; else price x shares."""
+    column = field("Amount Invested")
+    used = num("Amount Invested").isNotNull() if filled else column.isNotNull()
+    files = reinvested.groupBy("file_name").agg(F.bool_or(used).alias("_used"))
+    return reinvested.join(files, "file_name").withColumn(
+        "amount", F.when(F.col("_used"), num("Amount Invested")).otherwise(num("Quote/Price") * num("Shares")))
+
+
 def convert_ledgers(records: DataFrame, symbol_map: DataFrame, map_rows: DataFrame | None = None,
                     dialect: int = 7, tz: str = "America/New_York"
                     ) -> tuple[DataFrame, DataFrame]:
@@ -366,15 +386,14 @@ def convert_ledgers(records: DataFrame, symbol_map: DataFrame, map_rows: DataFra
         return trades, ledger_cashflows(records, symbol_map, tz)
     reinv = _map_symbols(records.filter(action.isin(*REINVEST_ACTIONS)), symbol_map, map_rows,
                          cfg["mapping"])
-    amount = F.coalesce(num("Amount Invested"), num("Quote/Price") * num("Shares"))
-    reinv = reinv.withColumn("amount", amount).filter(F.col("amount").isNotNull())
+    reinv = _with_reinvested_amount(reinv, cfg["filled_amounts"]).filter(F.col("amount").isNotNull())
     if cfg["positive_reinvest"]:
         reinv = reinv.filter(F.col("amount") > 0)
     reinv = with_zoned_date(reinv, field("Date"), F.lit("09:31:00"), tz).select(
         "file_name", "line_no", "date", "symbol", F.lit("dividend").alias("type"), "amount")
     if cash is None:
         return trades, reinv
-    if cash == "named_first_number":
+    if cash == "named_first_column":
         divs = inline_cash_dividends(records, symbol_map, tz, NAMED_DIVIDEND_ACTIONS,
                                      ("Cash", "Amount", "Net", "Net Amount"), per_file=False)
     elif cash == "named_per_file":
