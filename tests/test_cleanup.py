@@ -69,3 +69,32 @@ def test_upsert_matches_missing_keys(spark):
     rows = spark.createDataFrame([("A", None, 1), ("A", 1, 2)], "ticker string, day int, v int")
     again = upsert(rows, rows, ["ticker", "day"])
     assert sorted(map(str, again.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_single_master_steps_write_their_table_and_replay(spark, scratch):
+    source, first, again = (f"{scratch}/{n}" for n in ("source", "first", "again"))
+    listings = [dict(seq=1, ticker="OFF", name="Off Co", exchange="NYSE", assetType="Stock", isActive=False, endDate="2024-05-01"),
+                dict(seq=2, ticker="NEW", name="New Co", exchange="NYSE", assetType="Stock", isActive=True)]
+    quotes = [dict(seq=1, ticker="NEW", source="quote", quoteType="EQUITY", longName="New Co"),
+              dict(seq=2, ticker="ANON", source="quote", quoteType="EQUITY")]
+    put(spark, source, "symbols", dict(ticker="OFF", company_name="Off Co", asset_type="stock", is_active=1))
+    for folder in (source, f"{first}/upsert", f"{first}/delist"):
+        put(spark, folder, "listings", *listings)
+        put(spark, folder, "company_meta", *quotes)
+
+    day, may = dt.date(2025, 1, 2), dt.date(2024, 5, 1)
+    steps = {"upsert": (jobs.symbol_upsert_job, {("OFF", 0, may), ("NEW", 1, None)}, {("OFF", 0, may), ("NEW", 1, None)}),
+             # The day of the run counts until a later run finds the listing's own date.
+             "delist": (jobs.delisting_job, {("OFF", 0, day)}, {("OFF", 0, may)})}
+    for name, (job, expected, replayed) in steps.items():
+        job(spark, source, f"{first}/{name}", as_of=day)
+        job(spark, f"{first}/{name}", f"{again}/{name}", as_of=day)
+        for folder, rows in ((first, expected), (again, replayed)):
+            stored = read_table(spark, f"{folder}/{name}", "symbols").select("ticker", "is_active", "end_date")
+            assert {tuple(r) for r in stored.collect()} == rows
+
+    jobs.stock_upsert_job(spark, source, f"{first}/upsert")
+    jobs.stock_upsert_job(spark, f"{first}/upsert", f"{again}/upsert")
+    for folder in (first, again):
+        assert [r.ticker for r in read_table(spark, f"{folder}/upsert", "stocks").collect()] == ["NEW"]
+        assert [r.ticker for r in read_table(spark, f"{folder}/upsert", "stock_rejects").collect()] == ["ANON"]

@@ -282,6 +282,35 @@ def daily_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str
     return out
 
 
+def symbol_upsert_job(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                      as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
+    """Upsert the listed universe into ``symbols``; rows without a ticker are rejected."""
+    t = TableSet(spark, source_dir)
+    symbols, rejects = uv.upsert_symbols(_stored(t, "symbols"), uv.build_universe(t.listings), as_of)
+    out = {"symbols": symbols, "symbol_rejects": rejects}
+    _write_all(out, target_dir)
+    return out
+
+
+def stock_upsert_job(spark: SparkSession, source_dir: str, target_dir: str | None = None
+                     ) -> dict[str, DataFrame]:
+    """Upsert the latest equity quotes into ``stocks``; nameless ones are rejected."""
+    t = TableSet(spark, source_dir)
+    stocks, rejects = uv.upsert_stocks(_stored(t, "stocks"), uv.stock_batch(t.company_meta))
+    out = {"stocks": stocks, "stock_rejects": rejects}
+    _write_all(out, target_dir)
+    return out
+
+
+def delisting_job(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                  as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
+    """Record in ``symbols`` what the listing shows as delisted."""
+    t = TableSet(spark, source_dir)
+    out = {"symbols": uv.apply_delistings(t.symbols, t.listings, as_of)}
+    _write_all(out, target_dir)
+    return out
+
+
 def master_cleanup_job(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                        as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     """Clean the master tables: purge junk and unclassified tickers, settle
