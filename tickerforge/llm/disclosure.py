@@ -2,9 +2,8 @@
 
 Values with a known form (mail and IP addresses, payment cards, phone
 numbers) are the protected entities. The corpus then tells which terms reveal
-one: a term that stands beside an entity in several different contexts, and in
-few documents without it, discloses the entity wherever it is written. Such
-terms are masked too. Everything here is SQL expressions and joins.
+one: a term that stands beside an entity, and in few documents without it,
+discloses the entity wherever it is written. Such terms are masked too. Everything here is SQL expressions and joins.
 """
 
 from __future__ import annotations
@@ -96,17 +95,17 @@ def _stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int = 3, min_share: float = 0.5,
+def disclosing_terms(docs: DataFrame, found: DataFrame, min_share: float = 0.5,
                      min_bits: float = 4.0) -> tuple[DataFrame, DataFrame]:
     """Terms that reveal an entity, and the documents that hold them (doc, tag, term, action).
 
-    A term counts where it is one of the ``BESIDE`` words next to the entity
-    in ``min_contexts`` different surroundings, so copies of one text are one
-    witness. Over all documents that hold the term, ``share`` have the entity
-    beside it, and ``bits`` says how much likelier the entity is there than in
-    the corpus. From ``min_share`` and ``min_bits`` on the term discloses: it
-    is removed where nine in ten of its documents show the entity, else
-    generalised.
+    A term counts where it is one of the ``BESIDE`` words next to the entity.
+    ``share`` is the part of the texts with the term that have the entity
+    beside it, smoothed by one more text that has it as often as the corpus
+    does, so that few witnesses weigh less than many. ``bits`` says how much
+    likelier the entity is there than in the corpus. From ``min_share`` and
+    ``min_bits`` on the term discloses: it is removed where ``share`` is nine
+    in ten, else generalised. Copies of a text count once.
     """
     value = F.when(F.col("kind").isin("card", "phone"), F.regexp_replace("value", "[^0-9]", "")).otherwise(
         F.lower("value"))
@@ -116,21 +115,17 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int = 3, m
     words = [F.filter(_terms(side), lambda w: F.length(w) > 1) for side in (left, right)]
     near = F.concat(F.slice(F.reverse(words[0]), 1, BESIDE), F.slice(words[1], 1, BESIDE))
     entity = F.concat_ws(":", "kind", value).alias("entity")
-    beside = (found.select("doc", "tag", "rows", entity, F.xxhash64("before", "after").alias("context"),
-                           F.explode(near).alias("term"))
-              .groupBy("term", "entity", "doc", "tag").agg(F.max("rows").alias("rows"), F.min("context").alias("context")))
-    pairs = beside.groupBy("term", "entity").agg(F.count_distinct("context").alias("contexts"),
-                                                 F.sum("rows").alias("together"))
-    candidates = _stored(pairs.filter(F.col("contexts") >= min_contexts))
+    pairs = _stored(found.select("tag", entity, F.explode(near).alias("term")).distinct()
+                    .groupBy("term", "entity").agg(F.count("*").alias("together")))
     # Counted before they are joined: a common word is one row here, not one for each document.
-    words = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    with_term = words.groupBy("term").agg(F.count("*").alias("documents"))
-    with_entity = (found.select("doc", "tag", "rows", entity).groupBy("entity", "doc", "tag").agg(F.max("rows").alias("rows"))
-                   .groupBy("entity").agg(F.sum("rows").alias("seen")))
-    share = F.col("together") / F.col("documents")
-    terms = (candidates.join(with_term, "term").join(with_entity, "entity")
-             .select("term", "entity", "contexts", "documents", share.alias("share"),
-                     F.log2(share * F.lit(docs.count()) / F.col("seen")).alias("bits"))
+    texts = docs.select(text_tag().alias("tag"), "text").dropDuplicates(["tag"])
+    with_term = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("documents"))
+    with_entity = found.select("tag", entity).distinct().groupBy("entity").agg(F.count("*").alias("seen"))
+    usual = F.col("seen") / F.lit(docs.select(text_tag()).distinct().count())
+    share = (F.col("together") + usual) / (F.col("documents") + 1)
+    terms = (pairs.join(with_term, "term").join(with_entity, "entity")
+             .select("term", "entity", "documents", share.alias("share"), F.log2(share / usual).alias("bits"))
              .filter((F.col("share") >= min_share) & (F.col("bits") >= min_bits)))
     terms = _stored(terms)
     action = F.when(F.max("share") >= 0.9, "remove").otherwise("generalise")
