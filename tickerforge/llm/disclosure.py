@@ -2,8 +2,8 @@
 
 Values with a known form (mail and IP addresses, payment cards, phone
 numbers) are the protected entities. The corpus then tells which terms reveal
-one: a term that stands beside an entity, and in few documents without it,
-discloses the entity wherever it is written. Such terms are masked too. Everything here is SQL expressions and joins.
+one: a term that is written in texts with an entity, and in few without it,
+discloses the entity wherever it stands. Such terms are masked too. Everything here is SQL expressions and joins.
 """
 
 from __future__ import annotations
@@ -25,8 +25,7 @@ KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
-AROUND = 64  # code points on either side of an entity that are read for terms
-BESIDE = 3  # terms taken on each side
+LETTER = r"\p{L}\p{M}\p{N}"  # what terms are made of: names, and numbers of customers or staff
 
 
 def _luhn(digits: Column) -> Column:
@@ -46,29 +45,24 @@ def _valid(kind: Column, value: Column) -> Column:
 
 
 def _places(hits: DataFrame) -> DataFrame:
-    """One row for each match: doc, tag, kind, value, start, end, rows and the text around it.
+    """One row for each match: doc, tag, kind, value, start and end.
 
     ``hits`` has doc, tag, kind, text and pattern for texts with a match. The
     text is cut at its matches; lengths up to a match add up to its start.
     """
-    ends = F.transform(F.split("text", F.col("pattern"), -1), lambda p: F.struct(
-        F.length(p).alias("gap"), F.left(p, F.lit(AROUND)).alias("head"), F.right(p, F.lit(AROUND)).alias("tail")))
     cut = (hits.select("doc", "tag", "kind", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("value"),
-                       ends.alias("piece"))
-           .select("doc", "tag", "kind", F.posexplode(F.arrays_zip(
-               "value", "piece", F.slice("piece", 2, F.size("piece")).alias("next"))).alias("n", "at"))
+                       F.transform(F.split("text", F.col("pattern"), -1), F.length).alias("gap"))
+           .select("doc", "tag", "kind", F.posexplode(F.arrays_zip("value", "gap")).alias("n", "at"))
            .filter("at.value is not null")
-           .select("doc", "tag", "kind", "n", "at.value", F.col("at.piece.gap").alias("gap"),
-                   F.col("at.piece.tail").alias("before"), F.col("at.next.head").alias("after"))
-           # Rows that repeat a document say the same; `rows` counts them.
-           .groupBy("doc", "tag", "kind", "n", "value", "gap", "before", "after").agg(F.count("*").alias("rows")))
+           # Rows that repeat a document say the same.
+           .select("doc", "tag", "kind", "n", "at.value", "at.gap").distinct())
     upto = Window.partitionBy("doc", "tag", "kind").orderBy("n")
     return (cut.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(upto))
             .withColumn("start", F.col("end") - F.length("value")).drop("n", "gap"))
 
 
 def entities(docs: DataFrame) -> DataFrame:
-    """Personal data of known form: doc, tag, kind, value, start, end (code points, end exclusive), before, after.
+    """Personal data of known form: doc, tag, kind, value, start, end (code points, end exclusive).
 
     Matches of a kind are leftmost and do not overlap; those that fail their
     check (IP parts up to 255; 16 to 19 digits and a right Luhn sum; 8 to 15
@@ -83,7 +77,8 @@ def entities(docs: DataFrame) -> DataFrame:
 
 
 def _terms(text: Column) -> Column:
-    return F.split(F.lower(text), r"[^\p{L}]+")
+    """One row for each different term of a text."""
+    return F.explode(F.array_distinct(F.split(F.lower(text), f"[^{LETTER}]+")))
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -95,13 +90,18 @@ def _stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _among(docs: DataFrame, tags: DataFrame) -> DataFrame:
+    """``docs`` whose text is one of ``tags``, told by a small table so that other texts are not shuffled."""
+    return docs.withColumn("tag", text_tag()).join(_stored(tags.select("tag").distinct()), "tag", "leftsemi")
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame, min_share: float = 0.5,
                      min_bits: float = 4.0) -> tuple[DataFrame, DataFrame]:
-    """Terms that reveal an entity, and the documents that hold them (doc, tag, term, action).
+    """Terms that reveal an entity, and the texts that hold them (tag, term, action).
 
-    A term counts where it is one of the ``BESIDE`` words next to the entity.
-    ``share`` is the part of the texts with the term that have the entity
-    beside it, smoothed by one more text that has it as often as the corpus
+    A term counts wherever it stands in a text with the entity, but for the
+    entity itself. ``share`` is the part of the texts with the term that have
+    the entity, smoothed by one more text that has it as often as the corpus
     does, so that few witnesses weigh less than many. ``bits`` says how much
     likelier the entity is there than in the corpus. From ``min_share`` and
     ``min_bits`` on the term discloses: it is removed where ``share`` is nine
@@ -109,29 +109,44 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_share: float = 0.5,
     """
     value = F.when(F.col("kind").isin("card", "phone"), F.regexp_replace("value", "[^0-9]", "")).otherwise(
         F.lower("value"))
-    # A word that the cut at AROUND may have split is left out.
-    left = F.when(F.length("before") == AROUND, F.regexp_replace("before", r"^\p{L}+", "")).otherwise(F.col("before"))
-    right = F.when(F.length("after") == AROUND, F.regexp_replace("after", r"\p{L}+$", "")).otherwise(F.col("after"))
-    words = [F.filter(_terms(side), lambda w: F.length(w) > 1) for side in (left, right)]
-    near = F.concat(F.slice(F.reverse(words[0]), 1, BESIDE), F.slice(words[1], 1, BESIDE))
-    entity = F.concat_ws(":", "kind", value).alias("entity")
-    pairs = _stored(found.select("tag", entity, F.explode(near).alias("term")).distinct()
-                    .groupBy("term", "entity").agg(F.count("*").alias("together")))
-    # Counted before they are joined: a common word is one row here, not one for each document.
-    texts = docs.select(text_tag().alias("tag"), "text").dropDuplicates(["tag"])
-    with_term = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(
-        F.count("*").alias("documents"))
-    with_entity = found.select("tag", entity).distinct().groupBy("entity").agg(F.count("*").alias("seen"))
-    usual = F.col("seen") / F.lit(docs.select(text_tag()).distinct().count())
+    places = _stored(found.select("tag", F.concat_ws(":", "kind", value).alias("entity")).distinct())
+    hidden = found.select("doc", "tag", F.lit("").alias("kind"), "start", "end", F.lit("generalise").alias("action"))
+    near = _stored(_masked(_among(docs.select("doc_id", "text"), places), hidden, "inner")
+                   .select("tag", _terms(F.col("text")).alias("term")).filter(F.length("term") > 1).distinct())
+
+    # Both sides are counted before they are joined: a common word is one row here, not one for each document.
+    # `least` is the largest `usual` that min_bits allows, so a term left out here discloses nothing.
+    least = 2.0 ** -min_bits
+    tags = docs.select(text_tag().alias("tag"))
+    copies = _stored(tags.groupBy("tag").agg(F.count("*").alias("copies")).filter("copies > 1"))
+    written = (docs.select(text_tag().alias("tag"), "text").join(copies, "tag", "left")
+               .select((1 / F.coalesce("copies", F.lit(1))).alias("part"), _terms(F.col("text")).alias("term"))
+               .groupBy("term").agg(F.round(F.sum("part")).cast("long").alias("documents")))
+    beside = near.groupBy("term").agg(F.count("*").alias("shown"), F.bit_xor("tag").alias("term_set"))
+    judged = _stored(beside.join(written, "term").filter(
+        F.col("shown") + least >= min_share * (F.col("documents") + 1)))
+
+    # Terms of the very same texts are judged as one, and so are entities: a long list of
+    # addresses and names that are written nowhere else is one pair, not one for each two.
+    terms = near.join(judged, "term").select("tag", "term_set", "documents").distinct()
+    seen = places.groupBy("entity").agg(F.count("*").alias("seen"), F.bit_xor("tag").alias("entity_set"))
+    holding = places.join(seen, "entity").select("tag", "entity_set", "seen").distinct()
+    usual = F.col("seen") / F.lit(tags.distinct().count())
     share = (F.col("together") + usual) / (F.col("documents") + 1)
-    terms = (pairs.join(with_term, "term").join(with_entity, "entity")
-             .select("term", "entity", "documents", share.alias("share"), F.log2(share / usual).alias("bits"))
-             .filter((F.col("share") >= min_share) & (F.col("bits") >= min_bits)))
-    terms = _stored(terms)
-    action = F.when(F.max("share") >= 0.9, "remove").otherwise("generalise")
-    holders = docs.select(doc_key().alias("doc"), text_tag().alias("tag"),
-                          F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    return terms, holders.join(terms.groupBy("term").agg(action.alias("action")), "term").distinct()
+    best = (terms.join(holding, "tag").filter(F.col("seen") + least >= min_share * (F.col("documents") + 1))
+            .groupBy("term_set", "documents", "entity_set", "seen").agg(F.count("*").alias("together"))
+            .select("term_set", "documents", share.alias("share"), F.log2(share / usual).alias("bits"))
+            .filter((F.col("share") >= min_share) & (F.col("bits") >= min_bits))
+            .groupBy("term_set", "documents").agg(F.max("share").alias("share")))
+    action = F.when(F.col("share") >= 0.9, "remove").otherwise("generalise")
+    terms = _stored(judged.join(best, ["term_set", "documents"]).select(
+        "term", "shown", "documents", "share", action.alias("action")))
+    # Only terms that are also written elsewhere are looked up in all texts.
+    elsewhere = docs.select(text_tag().alias("tag"), _terms(F.col("text")).alias("term")).join(
+        _stored(terms.filter("documents > shown").select("term", "action")), "term")
+    holders = near.join(terms, "term").select("tag", "term", "action").union(
+        elsewhere.select("tag", "term", "action")).distinct()
+    return terms, holders
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
@@ -139,25 +154,22 @@ def private_spans(docs: DataFrame) -> DataFrame:
 
     Kinds are those of ``KINDS`` (always generalised) and ``term``.
     """
-    found = settle(entities(docs))
+    found = _stored(entities(docs))
     _, holders = disclosing_terms(docs, found)
-    listed = _stored(holders.groupBy("doc", "tag").agg(
-        F.array_sort(F.collect_set("term")).alias("terms"),
-        F.map_from_entries(F.collect_set(F.struct("term", "action"))).alias("actions")))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    texts = docs.select(doc_key().alias("doc"), text_tag().alias("tag"), "text").join(
-        listed.select("doc", "tag", pattern.alias("pattern")), ["doc", "tag"])
-    written = _places(texts.withColumn("kind", F.lit(TERM))).join(listed.select("doc", "tag", "actions"), ["doc", "tag"])
+    # Terms are grouped by their first letters, so that few are tried at each word of a long text.
+    heads = holders.groupBy("tag", "action", F.left("term", F.lit(2)).alias("head")).agg(
+        F.array_join(F.collect_set(F.expr("substring(term, 3)")), "|").alias("rest"))
+    terms = F.array_join(F.collect_list(F.concat("head", F.lit("(?:"), "rest", F.lit(")"))), "|")
+    listed = _stored(heads.groupBy("tag", "action").agg(F.concat(
+        F.lit(f"(?iu)(?<![{LETTER}])(?:"), terms, F.lit(f")(?![{LETTER}])")).alias("pattern")))
+    written = _places(_among(docs.select(doc_key().alias("doc"), "text"), listed).join(listed, "tag")
+                      .withColumnRenamed("action", "kind"))
     return found.select("doc", "tag", "kind", "start", "end", F.lit("generalise").alias("action")).union(
-        written.select("doc", "tag", "kind", "start", "end",
-                       F.coalesce(F.element_at("actions", F.lower("value")), F.lit("generalise"))))
+        written.select("doc", "tag", F.lit(TERM), "start", "end", "kind"))
 
 
-def sanitised(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` with every span of the text replaced by its kind in brackets, or removed.
-
-    Of spans that overlap, the one that starts first (then the longest) stands for all.
-    """
+def _masked(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """``docs`` without the text of ``spans``; an inner join keeps only documents that have some."""
     masks = spans.groupBy("doc", "tag").agg(F.array_sort(F.collect_set(F.struct(
         "start", (-F.col("end")).alias("back"), "kind", "action"))).alias("_spans"))
     state = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
@@ -172,6 +184,14 @@ def sanitised(docs: DataFrame, spans: DataFrame) -> DataFrame:
         F.array_join(done["out"], ""), F.substring("text", (done["at"] + 1).cast("int"), F.length("text"))))
     keyed = docs.withColumns({"_doc": doc_key(), "_tag": text_tag()})
     named = masks.select(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"), "_spans")
-    return (keyed.join(named, ["_doc", "_tag"], "left")
+    return (keyed.join(named, ["_doc", "_tag"], how)
             .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean))
             .select(*docs.columns))
+
+
+def sanitised(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs`` with every span of the text replaced by its kind in brackets, or removed.
+
+    Of spans that overlap, the one that starts first (then the longest) stands for all.
+    """
+    return _masked(docs, spans, "left")
