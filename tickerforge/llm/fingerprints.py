@@ -33,7 +33,8 @@ def text_vector(text: str) -> np.ndarray:
     paragraphs = text.split("\n")
     whole = np.frombuffer(b"".join([blake2b(p.encode(), digest_size=2 * IDENTITY_LANES).digest()
                                     for p in paragraphs]), "<u2").reshape(-1, IDENTITY_LANES)
-    sentences = [s for p in paragraphs for s in SENTENCE_END.split(p)]
+    # Blank lines are in any text and say nothing about likeness.
+    sentences = [s for p in paragraphs for s in SENTENCE_END.split(p) if s.strip()]
     total = np.zeros(SIGN_LANES, np.int64)
     for at in range(0, len(sentences), 8192):
         part = sentences[at:at + 8192]
