@@ -5,7 +5,7 @@ vectors, each lane modulo 2**16. Sums do not depend on order, and a paragraph
 can be added to or taken from a fingerprint without the rest of the text.
 
 The first lanes hold hashes of whole paragraphs and tell texts apart. The
-others sum a vector of signs for each sentence, so that the squared distance
+others sum a vector of signs for each sentence, or part of a long one, so that the squared distance
 of two fingerprints estimates how many sentences the texts do not share.
 """
 
@@ -26,6 +26,25 @@ from tickerforge.llm.common import doc_key, text_blocks, text_tag
 
 IDENTITY_LANES, SIGN_LANES = 16, 256
 SENTENCE_END = re.compile(r"(?<=[.!?]) ")
+LONG, REACH = 200, 16  # longer sentences are cut, at places more than REACH characters apart
+
+
+def pieces(sentence: str) -> list[str]:
+    """The sentence, or the parts of a long one: lists, logs and many scripts have no such marks.
+
+    A cut hangs on the characters near it alone, so an edit leaves the other parts as they were.
+    """
+    if len(sentence) <= LONG:
+        return [sentence]
+    codes = np.frombuffer(sentence.encode("utf-32-le"), "<u4")
+    mixed = codes[:-3] * np.uint32(0x9E3779B1) + codes[1:-2] * np.uint32(0x85EBCA77) \
+        + codes[2:-1] * np.uint32(0xC2B2AE3D) + codes[3:] * np.uint32(0x27D4EB2F)
+    mixed = (mixed ^ mixed >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
+    # Places whose hash is the highest around; a run of one character has none.
+    highest = np.lib.stride_tricks.sliding_window_view(mixed, REACH).max(axis=1)
+    centre = mixed[REACH:-REACH]
+    cuts = np.flatnonzero((centre > highest[:len(centre)]) & (centre >= highest[REACH + 1:])) + REACH
+    return [sentence[a:b] for a, b in zip([0, *cuts], [*cuts, len(sentence)])]
 
 
 def text_vector(text: str) -> np.ndarray:
@@ -34,7 +53,7 @@ def text_vector(text: str) -> np.ndarray:
     whole = np.frombuffer(b"".join([blake2b(p.encode(), digest_size=2 * IDENTITY_LANES).digest()
                                     for p in paragraphs]), "<u2").reshape(-1, IDENTITY_LANES)
     # Blank lines are in any text and say nothing about likeness.
-    sentences = [s for p in paragraphs for s in SENTENCE_END.split(p) if s.strip()]
+    sentences = [s for p in paragraphs for long in SENTENCE_END.split(p) for s in pieces(long) if s.strip()]
     total = np.zeros(SIGN_LANES, np.int64)
     for at in range(0, len(sentences), 8192):
         part = sentences[at:at + 8192]
