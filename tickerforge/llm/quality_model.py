@@ -17,7 +17,6 @@ from tickerforge.llm.common import bounded_sample, measure_texts, settle, text_b
 SLOTS, WIDTH = 1 << 14, 64
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 CACHED_TOKENS = 500_000
-SAMPLE_TASKS = 8
 
 
 class Slots(dict):
@@ -40,12 +39,12 @@ def index_vectors() -> np.ndarray:
         np.array([-1, 0, 1], np.float32), (SLOTS, WIDTH), p=[0.0625, 0.875, 0.0625])
 
 
-def word_vectors(sample: DataFrame) -> np.ndarray:
-    """Each word's own index vector plus the direction of its neighbours' over the sampled texts."""
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """Each word's own index vector plus the direction of its neighbours' over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, slots = index_vectors(), Slots()
-        total = np.zeros((SLOTS, WIDTH), np.float32)
+        total = np.zeros((SLOTS, WIDTH))  # whole numbers, so their order does not matter
         for batch in batches:
             for block in text_blocks(batch, "raw"):
                 for raw in block.column("raw").to_pylist():
@@ -59,10 +58,10 @@ def word_vectors(sample: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
     raw = F.coalesce("text", F.lit("")).cast("binary").alias("raw")
-    parts = sample.select(raw).repartition(SAMPLE_TASKS, "raw").mapInArrow(run, "sums binary")
-    total = np.zeros((SLOTS, WIDTH), np.float32)
-    for row in parts.toLocalIterator():  # one table of fixed size for each of SAMPLE_TASKS
-        total += np.frombuffer(row[0], np.float32).reshape(SLOTS, WIDTH)
+    # One table of fixed size for each task; the executors add them up in a tree.
+    sums = docs.select(raw).mapInArrow(run, "sums binary").rdd.treeAggregate(
+        0.0, lambda a, row: a + np.frombuffer(row[0]), lambda a, b: a + b, depth=3)
+    total = np.broadcast_to(sums, SLOTS * WIDTH).reshape(SLOTS, WIDTH)
     return index_vectors() + 4 * total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1)
 
 
@@ -128,8 +127,8 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 60
 def score_quality(docs: DataFrame, labels: DataFrame, keep: list[Column], max_rows: int = 12_000) -> DataFrame:
     """The columns ``keep`` and ``score``, the probability that a text has quality 1.
 
-    ``labels`` (doc_id, quality) are all that the model may learn from. It is
-    fitted on the texts of about ``max_rows`` of them at most, chosen by a hash
+    ``labels`` (doc_id, quality) are all that the model may learn from. Word
+    vectors come from all texts; the network is fitted on the texts of about ``max_rows`` of them at most, chosen by a hash
     of doc_id, and then reads every whole text; nothing but the text goes in.
     Null text is empty. Without labels of both kinds every score is the share
     of good labels, or 0.5 without any.
@@ -138,7 +137,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep: list[Column], max_ro
                            .groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id", max_rows)
     # The chosen ids are bounded by max_rows, so they may go to every task.
     sample = settle(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
-    vectors = word_vectors(sample).astype(np.float32)
+    vectors = word_vectors(docs).astype(np.float32)
 
     def start_pool():
         slots = Slots()
