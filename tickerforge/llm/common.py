@@ -45,6 +45,14 @@ def text_tag() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or where ``df`` has such a column, a longer name that is free."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``BLOCK_BYTES`` of text, one row at least."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)

@@ -9,13 +9,14 @@ unless a file is given.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerforge.llm import (
-    disclosure, fingerprints, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, sharding,
-    token_counts,
+    disclosure, exact_dedup, fingerprints, infilling, line_dedup, mixing, near_dedup, packing, quality_model,
+    quality_rules, sharding, token_counts,
 )
 from tickerforge.llm.common import NO_ID, doc_key, text_tag
 
@@ -115,3 +116,24 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.coalesce(f"n_{k}", F.lit(0).cast("long")).alias(f"n_{k}") for k in kinds],
         F.sha2(F.coalesce(F.array_join(base["span"], ","), F.lit("")).cast("binary"), 256).alias("base_sha256"),
         F.coalesce(F.array_join(F.col("spans.span"), ","), F.lit("")).alias("spans"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stands for each text, and how many share it.
+
+    The documents are taken into a new index in two loads, the lower ids
+    first, as a corpus grows; the second is matched against the first.
+    """
+    marked = exact_dedup.digests(_table(spark, data_dir, "documents"))
+    index = exact_dedup.DigestIndex(spark, f"{spark.sparkContext.getCheckpointDir()}/digests-{uuid.uuid4().hex}")
+    ids = marked.agg(F.expr("percentile_approx(doc_id, 0.5)")).first()[0]
+    older = F.coalesce(F.col("doc_id") <= ids, F.lit(False)) if ids is not None else F.lit(False)
+    index.add(marked.filter(older))
+    index.add(marked.filter(~older))
+    return exact_dedup.copies(marked, index).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, and digests of the result and of the text restored from it."""
+    return infilling.fill_in_middle(_table(spark, data_dir, "documents")).drop("output")
