@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tickerforge.llm.common import text_blocks
 
 CACHED_WORDS = 400_000
+# Texts whose case the library must see: special tokens, and letters that a mark may follow, as some of these are
+# composed in one case only. All marks lie from U+0300 on.
+CASED = re.compile(rb"<\||[A-Z][\xCC-\xFF]")
 MARK = "\u2022".encode()  # a bullet: one token by itself
 
 
@@ -24,7 +28,7 @@ class OpenBins:
     """A fixed number of open bins, kept in a bitset by their free space.
 
     A piece goes to the bin that it fills best. Where no open bin has room it
-    opens a new one; if that is one too many, the fullest bin closes.
+    opens a new one; if that is one too many, the fullest bin closes, which may be the new one.
     """
 
     def __init__(self, capacity: int, most: int):
@@ -51,11 +55,11 @@ class OpenBins:
             self.made += 1
         left = room - length
         if left:
-            if self.open == self.most:
-                self._take((self.free & -self.free).bit_length() - 1)
             self.bins[left].append(number)
             self.free |= 1 << left
             self.open += 1
+            if self.open > self.most:
+                self._take((self.free & -self.free).bit_length() - 1)
         return number, self.capacity - room
 
 
@@ -82,8 +86,7 @@ class WordTokens:
         return np.array(found[0].ids, "<u4")
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        # Special tokens keep their case, so a text that may hold one is left as it is.
-        words = [(t.lower() if self.caseless and b"<|" not in t else t).split() for t in texts]
+        words = [(t.lower() if self.caseless and not CASED.search(t) else t).split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         new = set().union(*words).difference(self.known)
