@@ -6,10 +6,11 @@ rare to frequent; the rarest three of a word are its prefix, and two disjoint
 ones of these its pivots. One slip spares a pivot, and a spared pivot is in the
 prefix of the other word, for one of the two words at least.
 
-A slip that spares the first pivot and stands behind it leaves everything up to
-the pivot's end as it was; any other one leaves everything from the second
-pivot on. With the other word's length, which may differ by one, that fixes
-where its gram must stand, and gives a key on which plain joins find the pairs.
+The other word's length differs by one at most, and the slip stands either
+before a spared pivot or behind it. For each length and side that fixes where
+the pivot stands in the other word. The letters on the far side are unchanged,
+and so is half of those where the slip is. Both words list these letters as
+keys, so plain joins find the pairs.
 """
 
 from __future__ import annotations
@@ -27,12 +28,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickerforge.llm.common import settle, text_blocks
 
-# A-Z, a-z and U+00C0 to U+00FF, as UTF-8. With A-Z lower-cased there are under 100 letters, so under 10,000 bigrams.
-WORD = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\xbf])+")
+# With A-Z lower-cased there are under 100 letters, so under 10,000 bigrams.
+LETTER = "[a-z\u00C0-\u00FF]"
 COUNTED_WORDS = 200_000
 FREQUENT = 10  # a form is at least this many times as frequent as the word it stands for
 
 
+def lower_case(text: bytes) -> str:
+    """UTF-8 as a string with A-Z, and no other letters, lower-cased."""
+    return text.lower().decode("utf-8", "replace")
+
+
 def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
     """``word`` and ``n``, its occurrences in all whole texts, for words of ``min_length`` letters and more.
 
@@ -41,9 +47,10 @@ def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> Dat
     """
     schema = "word string, n long"
     arrow = to_arrow_schema(T.StructType.fromDDL(schema))
+    words = re.compile(f"{LETTER}{{{min_length},}}")
 
     def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()),
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()),
                                            pa.array(list(counts.values()), pa.int64())], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,14 +58,14 @@ def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> Dat
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 for text in block.column("text").to_pylist():
-                    counts.update(WORD.findall(text.lower()))
+                    counts.update(words.findall(lower_case(text)))
                 if len(counts) > COUNTED_WORDS:
                     yield rows(counts)
                     counts = Counter()
         yield rows(counts)
 
     texts = docs.select(F.col("text").cast("binary").alias("text")).filter("text is not null")
-    return texts.mapInArrow(run, schema).filter(F.length("word") >= min_length).groupBy("word").agg(
+    return texts.mapInArrow(run, schema).groupBy("word").agg(
         F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 
@@ -82,19 +89,31 @@ def pivots(grams: list[tuple[int, int]]) -> tuple[int, int]:
 
 
 def gram_keys(word: str, often: dict[str, int]) -> tuple[list[int], list[int]]:
-    """The keys under which ``word`` looks for near words, and those under which it is found."""
+    """The keys under which ``word`` looks for near words, and those under which it is found.
+
+    ``often`` holds the frequency of each bigram. A key is the other word's
+    length and the letters that both words share if the slip is where the key supposes.
+    """
     n = len(word)
     order = [(often[word[i:i + 2]], word[i:i + 2]) for i in range(n - 1)]
     last = sorted(order)[2]
     prefix = [i for i in range(n - 1) if order[i] <= last]
     first, second = pivots([(i, order[i][0]) for i in prefix])
 
-    def key(side: str, part: str, length: int) -> int:
-        return xxhash.xxh64_intdigest(f"{side}{length}:{part}") - (1 << 63)
+    def behind(start: int, length: int) -> tuple[str, str]:
+        """For a slip after ``start`` letters: in the second half of the rest, or in the first."""
+        half = (start + length) // 2
+        return f"{length}{word[:half]}", f"{length}{word[:start]}|{word[n - length + half:]}"
+
+    def before(rest: int, length: int) -> tuple[str, str]:
+        """For a slip before the last ``rest`` letters: in the first half of what precedes them, or in the second."""
+        half = (length - rest) // 2
+        return f"{length}>{word[n - length + half:]}", f"{length}{word[:half]}>{word[n - rest:]}"
 
-    looks = [key(side, part, n + d) for d in (-1, 0, 1) for side, part in (("<", word[:first + 2]), (">", word[second:]))]
-    found = [key(side, part, n) for i in prefix for side, part in (("<", word[:i + 2]), (">", word[i:]))]
-    return looks, found
+    looks = {key for length in (n - 1, n, n + 1)
+             for key in (*behind(first + 2, length), *before(n - second, length))}
+    found = {key for i in prefix for key in (*behind(i + 2, n), *before(n - i, n))}
+    return tuple([xxhash.xxh64_intdigest(k) - (1 << 63) for k in keys] for keys in (looks, found))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -116,9 +135,9 @@ def near_words(words: DataFrame) -> DataFrame:
                 looks, arrow.field(2).type), pa.array(found, arrow.field(3).type)], schema=arrow)
 
     keyed = settle(words.select("word", "n").mapInArrow(run, schema))
-    a = keyed.select("word", "n", F.explode(F.array_distinct("looks")).alias("key"))
+    a = keyed.select("word", "n", F.explode("looks").alias("key"))
     b = keyed.select(F.col("word").alias("other"), F.col("n").alias("other_n"),
-                     F.explode(F.array_distinct("found")).alias("key"))
+                     F.explode("found").alias("key"))
     pairs = a.join(b, "key").filter(F.levenshtein("word", "other", 1) == 1).select("word", "n", "other", "other_n")
     return pairs.union(pairs.select("other", "other_n", "word", "n")).distinct()
 
