@@ -138,8 +138,11 @@ def near_words(words: DataFrame) -> DataFrame:
     a = keyed.select("word", "n", F.explode("looks").alias("key"))
     b = keyed.select(F.col("word").alias("other"), F.col("n").alias("other_n"),
                      F.explode("found").alias("key"))
-    pairs = a.join(b, "key").filter(F.levenshtein("word", "other", 1) == 1).select("word", "n", "other", "other_n")
-    return pairs.union(pairs.select("other", "other_n", "word", "n")).distinct()
+    pairs = a.join(b, "key").filter(F.levenshtein("word", "other", 1) == 1)
+    both = F.array(F.struct("word", "n", "other", "other_n"),
+                   F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"),
+                            F.col("n").alias("other_n")))
+    return pairs.select(F.explode(both).alias("pair")).select("pair.*").distinct()
 
 
 def roots(forms: DataFrame) -> DataFrame:
