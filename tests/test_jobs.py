@@ -31,34 +31,39 @@ def _land_in_parts(spark, data_dir, parts):
     return files
 
 
-def test_stream_matches_batch_and_survives_restart(spark, sf_small):
+def test_stream_matches_batch_and_survives_restart(spark, sf_small, scratch):
     t = TableSet(spark, sf_small)
     bars, _ = read_price_bars(t.bar_batches, start=None, end=None)
     every = spark.range(1).select(F.lit(True).alias("passes"))
-    expected = _rows(px.promote_prices(t.ohlcv, bars, gate=every))
+    expected = px.promote_prices(t.ohlcv, bars, gate=every)
 
     files = _land_in_parts(spark, sf_small, 4)
-    state = tempfile.mkdtemp(prefix="tf-stream-")
-    staging, checkpoint = f"{state}/staged", f"{state}/checkpoint"
     # The first run sees two of the four files (newest seq buckets first, so
     # arrival order differs from seq order); the job then restarts.
     landing = tempfile.mkdtemp(prefix="tf-landing-live-")
-    for i in (3, 1):
-        os.symlink(files[i], os.path.join(landing, f"part{i}.parquet"))
-    ps.start_price_stream(spark, landing, staging, checkpoint,
-                          files_per_trigger=1).awaitTermination()
-    for i in (2, 0):
-        os.symlink(files[i], os.path.join(landing, f"part{i}.parquet"))
-    ps.start_price_stream(spark, landing, staging, checkpoint,
-                          files_per_trigger=1).awaitTermination()
-    got = _rows(ps.promoted_from_stage(t.ohlcv, ps.staged_bars(spark, staging)))
-    assert got == expected
-
-    # Replaying a micro-batch appends copies with the same seq: no change.
-    batch = spark.read.parquet(files[0])
-    ps.stage_batch(batch, staging)
-    again = _rows(ps.promoted_from_stage(t.ohlcv, ps.staged_bars(spark, staging)))
-    assert again == expected
+    for seen in ((3, 1), (2, 0)):
+        for i in seen:
+            os.symlink(files[i], os.path.join(landing, f"part{i}.parquet"))
+        out = jobs.price_stream_job(spark, sf_small, landing, scratch, files_per_trigger=1)
+    returns = jobs.ret.log_returns(expected.join(bars.select("ticker"), "ticker", "left_semi"))
+    for _ in range(2):
+        assert _rows(out["ohlcv"]) == _rows(expected)
+        assert _rows(out["daily_log_returns"]) == _rows(returns)
+        # Replaying a micro-batch appends copies with the same seq: no change.
+        ps.promote_batch(spark.read.parquet(files[0]), sf_small, f"{scratch}/changes")
+
+
+def test_stream_reads_a_file_a_folder_and_nothing(spark, sf_small, scratch):
+    t = TableSet(spark, sf_small)
+    expected = _rows(jobs.price_stream_ingest(spark, sf_small))
+    assert expected != _rows(t.ohlcv)
+    t.ohlcv.write.parquet(f"{scratch}/ohlcv.parquet")
+    assert _rows(jobs.price_stream_ingest(spark, scratch)) == _rows(t.ohlcv)
+    t.bar_batches.repartition(3).write.parquet(f"{scratch}/bar_batches.parquet")
+    assert _rows(jobs.price_stream_ingest(spark, scratch)) == expected
+    t.ohlcv.write.parquet(f"{scratch}/none/ohlcv.parquet")
+    t.bar_batches.limit(0).write.parquet(f"{scratch}/none/bar_batches.parquet")
+    assert _rows(jobs.price_stream_ingest(spark, f"{scratch}/none")) == _rows(t.ohlcv)
 
 
 def test_promotion_job_writes_and_replays(spark, sf_small, scratch):

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerforge.operators.keyed import duplicate_keys, latest_by
-from tickerforge.sources.bars import BAR_COLUMNS, read_price_bars, validation_batch
+from tickerforge.sources.bars import (
+    BAR_COLUMNS, DEFAULT_END, DEFAULT_START, normalise_landed_bars, read_price_bars, validation_batch,
+)
 
 MAX_ANOMALY_SHARE = 0.1
 MAX_ANOMALIES = 1000
@@ -57,21 +59,54 @@ def duplicated_batch_keys(landed: DataFrame) -> DataFrame:
     return duplicate_keys(validation_batch(landed), ["ticker", "trade_date"])
 
 
+def staged_batch(landed: DataFrame, start: dt.date | str | None = DEFAULT_START,
+                 end: dt.date | str | None = DEFAULT_END) -> DataFrame:
+    """The landed bar with the largest ``seq`` for each key, with the number of
+    landed rows and of anomalous ones behind it.
+
+    One pass over the batch gives both the bars and what judges them. The
+    counts are columns, so they stay exact when a task has to run again.
+    ``inside`` tells whether the date lies between ``start`` and ``end``.
+    """
+    dated = normalise_landed_bars(landed).filter(F.col("trade_date").isNotNull())
+    payload = F.struct("seq", *[c for c in BAR_COLUMNS if c not in ("ticker", "trade_date")])
+    keys = dated.groupBy("ticker", "trade_date").agg(
+        F.count(F.lit(1)).alias("landed_rows"),
+        F.count_if(anomaly_flag("price_close", "price_high", "price_low", "volume")).alias("anomalous_rows"),
+        F.max_by(payload, "seq").alias("bar"))
+    inside = F.lit(True)
+    for bound, test in ((start, "__ge__"), (end, "__le__")):
+        if bound is not None:
+            inside = inside & getattr(F.col("trade_date"), test)(F.lit(bound).cast("date"))
+    return keys.select("ticker", "trade_date", "bar.*", "landed_rows", "anomalous_rows", inside.alias("inside"))
+
+
+def staged_validation(staged: DataFrame, max_anomalies: int = MAX_ANOMALIES) -> DataFrame:
+    """What ``price_batch_validation`` says of a landed batch, from its ``staged_batch``."""
+    def total(c: str):
+        return F.coalesce(F.sum(c), F.lit(0).cast("long"))
+
+    return staged.agg(
+        total("landed_rows").alias("total_rows"), F.count_if(F.col("landed_rows") > 1).alias("duplicate_keys"),
+        total("anomalous_rows").alias("anomalies")).withColumn("passes", F.col("anomalies") <= max_anomalies)
+
+
 def admitted_bars(bars: DataFrame, max_anomalies: int = MAX_ANOMALIES,
                   gate: DataFrame | None = None) -> DataFrame:
     """Normalised ``bars`` reduced to the largest ``seq`` per key, or no row
     if more than ``max_anomalies`` of them are anomalous.  ``gate`` may supply
-    that decision instead, as a one-row frame with a boolean ``passes``."""
+    that decision instead, as a one-row frame with a boolean ``passes``.
+    ``seq`` stays, as the order of arrival."""
     if gate is None:
         gate = bars.agg(
             (F.count_if(anomaly_flag("price_close", "price_high", "price_low", "volume"))
              <= max_anomalies).alias("passes")
         )
-    latest = latest_by(bars, ["ticker", "trade_date"], F.col("seq"), columns=BAR_COLUMNS)
+    latest = latest_by(bars, ["ticker", "trade_date"], F.col("seq"), columns=["seq", *BAR_COLUMNS])
     return (
         latest.crossJoin(F.broadcast(gate.select(F.col("passes").alias("_pass"))))
         .filter(F.col("_pass"))
-        .select(*BAR_COLUMNS)
+        .select("seq", *BAR_COLUMNS)
     )
 
 
@@ -89,7 +124,7 @@ def promote_prices(
     admitted = admitted_bars(bars, max_anomalies, gate)
     kept = ohlcv.join(admitted.select("ticker", "trade_date"), ["ticker", "trade_date"],
                       "left_anti")
-    return kept.select(*BAR_COLUMNS).unionByName(admitted)
+    return kept.select(*BAR_COLUMNS).unionByName(admitted.select(*BAR_COLUMNS))
 
 
 def anomaly_share_gate(bars: DataFrame, max_share: float = MAX_ANOMALY_SHARE) -> DataFrame:
@@ -113,20 +148,14 @@ def price_promotion(ohlcv: DataFrame, landed: DataFrame,
     return promote_prices(ohlcv, bars, gate=batch_gate(landed, max_anomalies))
 
 
-def backfill_prices(
-    ohlcv: DataFrame,
-    landed: DataFrame,
-    tickers: Iterable[str] | DataFrame,
-    start: dt.date | str,
-    end: dt.date | str,
-    max_anomalies: int = MAX_ANOMALIES,
-) -> DataFrame:
-    """Reload landed bars of ``tickers`` between ``start`` and ``end``
-    (inclusive) into stored bars; the gate counts the deduplicated bars."""
+def backfill_bars(landed: DataFrame, tickers: Iterable[str] | DataFrame, start: dt.date | str | None,
+                  end: dt.date | str | None, max_anomalies: int = MAX_ANOMALIES) -> DataFrame:
+    """The landed bars that a backfill of ``tickers`` between ``start`` and
+    ``end`` (inclusive) puts in place; the gate counts the deduplicated bars."""
     bars, _ = read_price_bars(landed, tickers, start, end)
     deduped = latest_by(bars, ["ticker", "trade_date"], F.col("seq"),
                         columns=["seq", *BAR_COLUMNS])
-    return promote_prices(ohlcv, deduped, max_anomalies)
+    return admitted_bars(deduped, max_anomalies)
 
 
 def next_load_date(ohlcv: DataFrame, empty_start: dt.date = dt.date(2015, 1, 1)) -> DataFrame:

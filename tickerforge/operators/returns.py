@@ -36,6 +36,12 @@ def log_returns(ohlcv: DataFrame) -> DataFrame:
     )
 
 
+def returns_of_all_bars(ohlcv: DataFrame) -> DataFrame:
+    """A row for each bar, its ``log_return`` NULL where the bar has none: it
+    replaces whatever return was stored for the day."""
+    return ohlcv.select("ticker", "trade_date").join(log_returns(ohlcv), ["ticker", "trade_date"], "left")
+
+
 def log_returns_incremental(ohlcv: DataFrame, days: int = 10) -> DataFrame:
     """Returns over the last ``days`` calendar days before the table-wide
     newest bar.  Each ticker's first bar in the slice gets no row, so its

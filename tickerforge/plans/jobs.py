@@ -3,10 +3,11 @@ price backfill and the streaming price ingest.
 
 Each ``*_job`` reads the current tables from ``source_dir`` and, when
 ``target_dir`` is given, writes the next state of every table it changes
-there (never into the folder it reads, nor over existing tables).  Stored bars
-are written once, and what derives from them reads the new files.  Between other stages the jobs cut lineage
-in the cluster's shared checkpoint folder, so a lost executor recomputes one
-stage instead of the whole run.  The ``(spark, data_dir)`` functions at the
+there (never into the folder it reads, nor over existing tables).  Loads of
+daily bars may append to a ``changes`` folder instead, so that they write no
+more than what is new.  Between other stages the jobs cut lineage in the
+cluster's shared checkpoint folder, so a lost executor recomputes one stage
+instead of the whole run.  The ``(spark, data_dir)`` functions at the
 bottom return the job's main table without writing anything.
 """
 
@@ -23,14 +24,15 @@ from tickerforge.operators import returns as ret
 from tickerforge.operators import universe as uv
 from tickerforge.operators.keyed import insert_if_absent, upsert
 from tickerforge.session import cut_lineage
-from tickerforge.sources import months
-from tickerforge.sources.bars import read_price_bars
-from tickerforge.sources.tables import TableSet, empty_table, read_table, table_exists
+from tickerforge.sources.bars import DEFAULT_START, read_price_bars
+from tickerforge.sources.daily import DailyTable
+from tickerforge.sources.tables import TableSet, empty_table, path_exists, read_table, table_exists
 from tickerforge.sources.writers import shared_folder, write_table
 from tickerforge.streaming import price_stream as ps
 
 AS_OF = uv.AS_OF
 NO_LIMIT = 2**31 - 1
+KEY = ["ticker", "trade_date"]
 
 
 def _stored(t: TableSet, name: str) -> DataFrame:
@@ -40,20 +42,65 @@ def _stored(t: TableSet, name: str) -> DataFrame:
     return empty_table(t.spark, name)
 
 
-def _write_all(tables: dict[str, DataFrame], target_dir: str | None, written: str | None = None) -> None:
+def _write_all(tables: dict[str, DataFrame], target_dir: str | None) -> None:
     if target_dir:
         for name, df in tables.items():
-            if name != written:
-                write_table(df, target_dir, name)
-
-
-def _next_bars(ohlcv: DataFrame, target_dir: str | None) -> DataFrame:
-    """The next bars, read from where they were written; without a target
-    they stay a plan, so that only the columns in use are computed."""
-    if not target_dir:
-        return ohlcv
-    write_table(ohlcv, target_dir, "ohlcv")
-    return read_table(ohlcv.sparkSession, target_dir, "ohlcv")
+            write_table(df, target_dir, name)
+
+
+class PriceState:
+    """Stored bars and returns during a load, and where their next state goes.
+
+    With a ``changes`` folder a load appends its own rows there, and only
+    recent months are read for recent returns (see ``sources.daily``). With a
+    ``target_dir`` alone whole tables are written to it, and what derives from
+    the bars reads the new files. With neither the next state stays a plan.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, target_dir: str | None, changes: str | None):
+        self.target_dir, self.changes = target_dir, changes
+        self.bars = DailyTable(spark, source_dir, "ohlcv", changes)
+        self.returns = DailyTable(spark, source_dir, "daily_log_returns", changes)
+
+    def load(self, admitted: DataFrame, old: DataFrame | None = None) -> DataFrame:
+        """All bars after ``admitted`` (one a key, with ``seq``) replace or join those stored, or ``old``."""
+        if self.changes:
+            self.bars.append(admitted)
+            return self.bars.rows()
+        nxt = upsert(self.bars.stored() if old is None else old, admitted, KEY)
+        if not self.target_dir:
+            return nxt
+        write_table(nxt, self.target_dir, "ohlcv")
+        return read_table(nxt.sparkSession, self.target_dir, "ohlcv")
+
+    def recent(self, bars: DataFrame, days: int) -> DataFrame:
+        """``bars`` of the last ``days`` days; of a table with changes only the months in question are opened."""
+        newest = self.bars.newest_day() if self.changes else None
+        return self.bars.rows(newest - dt.timedelta(days)) if newest else bars
+
+    def refresh_recent_returns(self, bars: DataFrame, days: int = 10) -> DataFrame:
+        """All returns after those of the last ``days`` days were computed anew."""
+        fresh = ret.log_returns_incremental(self.recent(bars, days), days)
+        if not self.changes:
+            return upsert(self.returns.stored(), fresh, KEY)
+        self.returns.append(fresh)
+        return self._known_returns()
+
+    def refresh_returns_of(self, bars: DataFrame, tickers: DataFrame) -> DataFrame:
+        """All returns after the whole history of ``tickers(ticker)`` was computed anew."""
+        if not self.changes:
+            return self.returns.stored().join(tickers, "ticker", "left_anti").unionByName(
+                ret.log_returns(bars.join(tickers, "ticker", "left_semi")))
+        self.returns.append(ret.returns_of_all_bars(self.bars.rows(tickers=tickers)))
+        return self._known_returns()
+
+    def _known_returns(self) -> DataFrame:
+        return self.returns.rows().filter("log_return IS NOT NULL")
+
+    def write(self, tables: dict[str, DataFrame]) -> None:
+        """Write the other tables; bars are written already, and returns too where changes are kept."""
+        done = {"ohlcv", "daily_log_returns"} if self.changes else {"ohlcv"}
+        _write_all({n: df for n, df in tables.items() if n not in done}, self.target_dir)
 
 
 def stock_rows(symbols: DataFrame, company_meta: DataFrame) -> DataFrame:
@@ -118,79 +165,52 @@ def fundamentals_maintenance_job(spark: SparkSession, source_dir: str, target_di
 # --------------------------------------------------------------------------
 
 
-def price_promotion_job(spark: SparkSession, source_dir: str,
-                        target_dir: str | None = None) -> dict[str, DataFrame]:
-    """Validate the landed batch, promote it, and refresh recent returns."""
-    t = TableSet(spark, source_dir)
-    validation = px.price_batch_validation(t.bar_batches)
-    nxt = _next_bars(px.price_promotion(t.ohlcv, t.bar_batches), target_dir)
-    returns = upsert(_stored(t, "daily_log_returns"), ret.log_returns_incremental(nxt),
-                     ["ticker", "trade_date"])
-    out = {"price_validation": validation, "duplicate_bars": px.duplicated_batch_keys(t.bar_batches),
-           "ohlcv": nxt, "daily_log_returns": returns}
-    _write_all(out, target_dir, written="ohlcv")
+def price_promotion_job(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                        changes: str | None = None) -> dict[str, DataFrame]:
+    """Validate the landed batch, promote it, and refresh recent returns.
+
+    The batch is read once: its bars are staged with the counts that judge them."""
+    state = PriceState(spark, source_dir, target_dir, changes)
+    staged = cut_lineage(px.staged_batch(TableSet(spark, source_dir).bar_batches))
+    validation = px.staged_validation(staged)
+    admitted = staged.filter("inside").crossJoin(F.broadcast(validation.filter("passes").select("passes")))
+    bars = state.load(admitted)
+    repeated = staged.filter("landed_rows > 1").select("ticker", "trade_date", F.col("landed_rows").alias("n"))
+    out = {"price_validation": validation, "duplicate_bars": repeated, "ohlcv": bars,
+           "daily_log_returns": state.refresh_recent_returns(bars)}
+    state.write(out)
     return out
 
 
-def monthly_promotion_job(spark: SparkSession, source_dir: str, bar_store: str, return_store: str,
-                          days: int = 10) -> dict[str, DataFrame]:
-    """Promote the landed batch into bars stored by month, and refresh the
-    returns of the last ``days`` days in a store of their own.  Only the months
-    of the batch are rewritten and only recent ones read for the returns.  An
-    empty store is filled from the stored tables first.  ``months_written``
-    lists the months of either store."""
-    t = TableSet(spark, source_dir)
-    for store, name in ((bar_store, "ohlcv"), (return_store, "daily_log_returns")):
-        if not months.month_folders(spark, store):
-            months.upsert_months(spark, store, name, _stored(t, name))
-    bars, _ = read_price_bars(t.bar_batches)
-    admitted = px.admitted_bars(bars, gate=px.batch_gate(t.bar_batches))
-    written = [("ohlcv", m) for m in months.upsert_months(spark, bar_store, "ohlcv", admitted)]
-    recent = months.read_months(spark, bar_store, "ohlcv", months.recent_months(spark, bar_store, days))
-    written += [("daily_log_returns", m) for m in months.upsert_months(
-        spark, return_store, "daily_log_returns", ret.log_returns_incremental(recent, days))]
-    return {"price_validation": px.price_batch_validation(t.bar_batches),
-            "months_written": spark.createDataFrame(written, "table_name string, month string")}
-
-
 def price_backfill_job(spark: SparkSession, source_dir: str, tickers, start, end,
-                       target_dir: str | None = None) -> dict[str, DataFrame]:
+                       target_dir: str | None = None, changes: str | None = None) -> dict[str, DataFrame]:
     """Reload landed bars for a ticker set and date range, then recompute
     those tickers' returns over their whole history."""
-    t = TableSet(spark, source_dir)
-    nxt = _next_bars(px.backfill_prices(t.ohlcv, t.bar_batches, tickers, start, end), target_dir)
+    state = PriceState(spark, source_dir, target_dir, changes)
     if isinstance(tickers, DataFrame):
         cohort = tickers.select(F.col(tickers.columns[0]).alias("ticker")).distinct()
     else:
         cohort = spark.createDataFrame([(x,) for x in tickers], "ticker string")
-    fresh = ret.log_returns(nxt.join(cohort, "ticker", "left_semi"))
-    stored = _stored(t, "daily_log_returns").join(cohort, "ticker", "left_anti")
-    out = {"ohlcv": nxt, "daily_log_returns": stored.unionByName(fresh)}
-    _write_all(out, target_dir, written="ohlcv")
+    bars = state.load(px.backfill_bars(TableSet(spark, source_dir).bar_batches, cohort, start, end))
+    out = {"ohlcv": bars, "daily_log_returns": state.refresh_returns_of(bars, cohort)}
+    state.write(out)
     return out
 
 
-def price_stream_job(spark: SparkSession, source_dir: str, landing: str,
-                     state_dir: str | None = None, files_per_trigger: int | None = None,
-                     file_glob: str | None = None, target_dir: str | None = None
-                     ) -> dict[str, DataFrame]:
-    """Consume every landed bar file as a stream and return the next bars
-    and the refreshed returns of the tickers the stream touched; with
-    ``target_dir`` both tables are written there."""
-    t = TableSet(spark, source_dir)
-    state = state_dir or shared_folder(spark, "price-stream")
-    staging, checkpoint = f"{state}/staged", f"{state}/checkpoint"
-    query = ps.start_price_stream(spark, landing, staging, checkpoint, files_per_trigger,
-                                  file_glob=file_glob)
-    query.awaitTermination()
-    staged = ps.staged_bars(spark, staging)
-    nxt = _next_bars(ps.promoted_from_stage(t.ohlcv, staged), target_dir)
-    touched = staged.select("ticker").distinct()
-    fresh = ret.log_returns(nxt.join(touched, "ticker", "left_semi"))
-    returns = _stored(t, "daily_log_returns").join(touched, "ticker", "left_anti")
-    out = {"ohlcv": nxt, "daily_log_returns": returns.unionByName(fresh)}
-    _write_all(out, target_dir, written="ohlcv")
-    return out
+def price_stream_job(spark: SparkSession, source_dir: str, landing: str, state_dir: str | None = None,
+                     files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+    """Consume every landed bar file as a stream and return the bars and
+    returns that it leaves.
+
+    ``state_dir`` keeps the stream's checkpoint and the appended rows; a run
+    with the same one goes on where the last stopped. ``landing`` may name a
+    folder, a file or a pattern; one that does not exist yet changes nothing."""
+    folder = state_dir or shared_folder(spark, "price-stream")
+    state = PriceState(spark, source_dir, None, f"{folder}/changes")
+    if path_exists(spark, landing):
+        ps.start_price_stream(spark, landing, source_dir, state.changes, f"{folder}/checkpoint",
+                              files_per_trigger).awaitTermination()
+    return {"ohlcv": state.bars.rows(), "daily_log_returns": state._known_returns()}
 
 
 # --------------------------------------------------------------------------
@@ -223,15 +243,16 @@ def initial_load_job(spark: SparkSession, source_dir: str, target_dir: str | Non
     history = t.ohlcv.join(targets, "ticker", "left_semi")
     bars, _ = read_price_bars(t.bar_batches, targets, end=as_of - dt.timedelta(1))
     gate = cut_lineage(px.anomaly_share_gate(bars))
-    ohlcv = _next_bars(px.promote_prices(history, bars, gate=gate), target_dir)
+    state = PriceState(spark, source_dir, target_dir, None)
+    ohlcv = state.load(px.admitted_bars(bars, gate=gate), history)
     out = {"symbols": symbols, "stocks": stocks, "excluded_tickers": purge["excluded_tickers"],
            "ohlcv": ohlcv, "daily_log_returns": ret.log_returns(ohlcv), "price_validation": gate}
-    _write_all(out, target_dir, written="ohlcv")
+    state.write(out)
     return out
 
 
 def daily_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str | None = None,
-                          as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
+                          as_of: dt.date = AS_OF, changes: str | None = None) -> dict[str, DataFrame]:
     """Daily run: delistings, new symbols (named, relabelled, nameless ones
     excluded), new stocks classified and purged, new bars from the high-water
     mark, stale sweep and the 10-day returns refresh.  ``price_validation``
@@ -265,20 +286,18 @@ def daily_maintenance_job(spark: SparkSession, source_dir: str, target_dir: str
         purge["stocks"].select(*uv.STOCK_COLUMNS)))
     excluded = purge["excluded_tickers"]
     # 4. Bars from the high-water mark for the price targets.
-    start = px.next_load_date(t.ohlcv)
+    state = PriceState(spark, source_dir, target_dir, changes)
+    newest = state.bars.newest_day()
+    start = newest + dt.timedelta(1) if newest else DEFAULT_START
     targets = px.price_targets(symbols).select("ticker")
-    bars, _ = read_price_bars(t.bar_batches, targets, start=None, end=as_of - dt.timedelta(1))
-    bars = bars.crossJoin(F.broadcast(start)).filter(
-        F.col("trade_date") >= F.col("next_date")).drop("next_date")
+    bars, _ = read_price_bars(t.bar_batches, targets, start, as_of - dt.timedelta(1))
     gate = cut_lineage(px.anomaly_share_gate(bars))
-    ohlcv = _next_bars(px.promote_prices(t.ohlcv, bars, gate=gate), target_dir)
+    ohlcv = state.load(px.admitted_bars(bars, gate=gate))
     # 5. Stale sweep and returns refresh.
     symbols = uv.deactivate_stale(symbols, ohlcv, as_of)
-    returns = upsert(_stored(t, "daily_log_returns"), ret.log_returns_incremental(ohlcv),
-                     ["ticker", "trade_date"])
     out = {"symbols": symbols, "stocks": stocks, "excluded_tickers": excluded, "ohlcv": ohlcv,
-           "daily_log_returns": returns, "price_validation": gate}
-    _write_all(out, target_dir, written="ohlcv")
+           "daily_log_returns": state.refresh_recent_returns(ohlcv), "price_validation": gate}
+    state.write(out)
     return out
 
 
@@ -435,5 +454,5 @@ def price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars after consuming the landed bar table as a file stream."""
-    return price_stream_job(spark, data_dir, data_dir,
-                            file_glob="bar_batches.parquet")["ohlcv"]
+    # A pattern, as a stream takes a single file under its plain name for a folder.
+    return price_stream_job(spark, data_dir, f"{data_dir}/{{bar_batches.parquet}}")["ohlcv"]

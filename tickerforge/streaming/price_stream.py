@@ -1,65 +1,45 @@
-"""Structured Streaming price ingest.
-
-Landed bar files are read as a file stream.  Each micro-batch is normalised
-and reduced to the largest ``seq`` per ``(ticker, trade_date)`` (a partial
-aggregate), then appended to a staging folder.  The stored bars are the
-stored table upserted with the staged rows, where across all batches the
-largest ``seq`` wins - so the result does not depend on file order, trigger
-size or restarts.  A replayed micro-batch appends copies of rows that are
-already staged with the same ``seq``; the final reduction collapses them, so
-replays change nothing.  Log returns of the tickers a batch touched are
-refreshed from the promoted bars.
+"""Structured Streaming price ingest: every landed file reaches the stored bars and returns at once.
+
+Landed bar files are read as a file stream. Each micro-batch is normalised,
+reduced to the largest ``seq`` per key and appended to the daily tables'
+changes (see ``sources.daily``), where across all batches the largest ``seq``
+counts. Then the returns of the tickers in the batch are computed anew. The
+result depends neither on file order nor on trigger size; a micro-batch that
+is replayed after a restart appends rows that are there already.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickerforge.operators.keyed import latest_by
-from tickerforge.operators.prices import promote_prices
+from tickerforge.operators.returns import returns_of_all_bars
+from tickerforge.session import cut_lineage
 from tickerforge.sources.bars import BAR_COLUMNS, normalise_landed_bars
-from tickerforge.sources.tables import BAR_BATCHES, OHLCV
-
-KEY = ["ticker", "trade_date"]
+from tickerforge.sources.daily import KEY, DailyTable
+from tickerforge.sources.tables import BAR_BATCHES
 
 
-def stage_batch(batch: DataFrame, staging: str) -> None:
-    """Normalise one micro-batch and append its per-key winners."""
-    bars = normalise_landed_bars(batch).filter(F.col("trade_date").isNotNull())
-    winners = latest_by(bars.select("seq", *BAR_COLUMNS), KEY, F.col("seq"),
-                        columns=["seq", *BAR_COLUMNS])
-    winners.write.mode("append").parquet(staging)
+def promote_batch(batch: DataFrame, root: str, changes: str) -> None:
+    """Append one micro-batch's bars, and the returns of its tickers. No anomaly gate: every arrival counts."""
+    bars, returns = (DailyTable(batch.sparkSession, root, n, changes) for n in ("ohlcv", "daily_log_returns"))
+    dated = normalise_landed_bars(batch).filter(F.col("trade_date").isNotNull())
+    winners = cut_lineage(latest_by(dated, KEY, F.col("seq"), columns=["seq", *BAR_COLUMNS]))
+    if winners.isEmpty():
+        return
+    bars.append(winners)
+    returns.append(returns_of_all_bars(bars.rows(tickers=winners.select("ticker").distinct())))
 
 
-def start_price_stream(spark: SparkSession, landing: str, staging: str, checkpoint: str,
-                       files_per_trigger: int | None = None, available_now: bool = True,
-                       file_glob: str | None = None):
-    """Start the ingest stream from the folder ``landing`` (optionally only
-    files matching ``file_glob``) into ``staging``."""
+def start_price_stream(spark: SparkSession, landing: str, root: str, changes: str, checkpoint: str,
+                       files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the ingest from ``landing``, a folder of Parquet files, a single file or a pattern."""
     reader = spark.readStream.schema(BAR_BATCHES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(landing)
-    writer = stream.writeStream.foreachBatch(lambda df, _epoch: stage_batch(df, staging)) \
-        .option("checkpointLocation", checkpoint)
+    writer = reader.parquet(landing).writeStream.foreachBatch(
+        lambda batch, _: promote_batch(batch, root, changes)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-STAGED_SCHEMA = T.StructType([T.StructField("seq", T.LongType(), True), *OHLCV.fields])
-
-
-def staged_bars(spark: SparkSession, staging: str) -> DataFrame:
-    return spark.read.schema(STAGED_SCHEMA).parquet(staging)
-
-
-def promoted_from_stage(ohlcv: DataFrame, staged: DataFrame) -> DataFrame:
-    """Stored bars upserted with the staged winners (largest seq per key).
-    No anomaly gate: every arrival is promoted as it is."""
-    return promote_prices(ohlcv, staged, gate=staged.sparkSession.range(1).select(
-        F.lit(True).alias("passes")))
