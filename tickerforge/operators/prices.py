@@ -149,10 +149,17 @@ def price_promotion(ohlcv: DataFrame, landed: DataFrame,
 
 
 def backfill_bars(landed: DataFrame, tickers: Iterable[str] | DataFrame, start: dt.date | str | None,
-                  end: dt.date | str | None, max_anomalies: int = MAX_ANOMALIES) -> DataFrame:
+                  end: dt.date | str | None, ranges: DataFrame | None = None,
+                  max_anomalies: int = MAX_ANOMALIES) -> DataFrame:
     """The landed bars that a backfill of ``tickers`` between ``start`` and
-    ``end`` (inclusive) puts in place; the gate counts the deduplicated bars."""
+    ``end`` (inclusive) puts in place; the gate counts the deduplicated bars.
+    ``ranges(ticker, first_day, last_day)`` narrows it further; those of a
+    ticker must not overlap."""
     bars, _ = read_price_bars(landed, tickers, start, end)
+    if ranges is not None:
+        inside = (F.col("bar.ticker") == F.col("hole.ticker")) & F.col("trade_date").between(
+            F.col("first_day"), F.col("last_day"))
+        bars = bars.alias("bar").join(ranges.alias("hole"), inside, "left_semi")
     deduped = latest_by(bars, ["ticker", "trade_date"], F.col("seq"),
                         columns=["seq", *BAR_COLUMNS])
     return admitted_bars(deduped, max_anomalies)

@@ -24,6 +24,7 @@ from tickerforge.functions.tickers import (
     orphan_reason,
 )
 from tickerforge.operators.keyed import insert_if_absent, latest_by, upsert
+from tickerforge.operators.renames import judge_renames, stored_tickers
 
 AS_OF = dt.date(2025, 1, 2)
 US_EXCHANGES = ("NYSE", "NASDAQ", "NYSE ARCA", "BATS")
@@ -515,21 +516,16 @@ def rename_tickers(tables: dict[str, DataFrame], renames: DataFrame) -> dict[str
 
 
 def accepted_renames(tables: Iterable[DataFrame], requests: DataFrame) -> DataFrame:
-    """``(old_ticker, new_ticker)`` of the ``requests`` that can be applied.
+    """``(old_ticker, new_ticker)`` of the ``requests`` that can be applied to ``tables``.
 
-    New tickers are trimmed and upper-cased.  A rename is refused where the
-    new ticker is blank, stored already or wanted for two tickers, and where
-    one ticker is to get two names: each would leave repeated or lost keys.
+    New tickers are trimmed and upper-cased. Chains and swaps are accepted;
+    see ``renames.judge_renames`` for what is refused. Requests for tickers
+    that are stored nowhere are left out.
     """
-    stored = reduce(DataFrame.union, [t.select("ticker") for t in tables]).distinct()
-    wanted = requests.select("old_ticker", F.upper(F.trim("new_ticker")).alias("new_ticker")).filter(
-        F.col("old_ticker").isNotNull() & (F.col("new_ticker") != "")).distinct()
-    for key in ("new_ticker", "old_ticker"):
-        single = wanted.groupBy(key).agg(F.count("*").alias("_n")).filter("_n = 1").select(key)
-        wanted = wanted.join(single, key)
-    return wanted.join(stored.withColumnRenamed("ticker", "new_ticker"), "new_ticker", "left_anti").join(
-        stored.withColumnRenamed("ticker", "old_ticker"), "old_ticker", "left_semi").select(
-        "old_ticker", "new_ticker")
+    stored = stored_tickers(tables)
+    asked = requests.select("old_ticker", F.upper(F.trim("new_ticker")).alias("new_ticker"))
+    return judge_renames(asked, stored).filter("refused IS NULL").join(
+        stored.withColumnRenamed("ticker", "old_ticker"), "old_ticker", "left_semi").select("old_ticker", "new_ticker")
 
 
 def register_adrs(whitelist: DataFrame, symbols: DataFrame, stocks: DataFrame,

@@ -18,11 +18,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerforge.operators import adjustments, gaps
 from tickerforge.operators import fundamentals as fund
 from tickerforge.operators import prices as px
 from tickerforge.operators import returns as ret
 from tickerforge.operators import universe as uv
 from tickerforge.operators.keyed import insert_if_absent, upsert
+from tickerforge.operators.renames import judge_renames, rename_requests, stored_tickers
 from tickerforge.session import cut_lineage
 from tickerforge.sources.bars import DEFAULT_START, read_price_bars
 from tickerforge.sources.daily import DailyTable
@@ -185,18 +187,63 @@ def price_promotion_job(spark: SparkSession, source_dir: str, target_dir: str |
 def price_backfill_job(spark: SparkSession, source_dir: str, tickers, start, end,
                        target_dir: str | None = None, changes: str | None = None) -> dict[str, DataFrame]:
     """Reload landed bars for a ticker set and date range, then recompute
-    those tickers' returns over their whole history."""
+    those tickers' returns over their whole history.
+
+    ``tickers`` may also be a frame of ranges (ticker, first_day, last_day)
+    that hold beside ``start`` and ``end``, such as a backfill plan."""
     state = PriceState(spark, source_dir, target_dir, changes)
     if isinstance(tickers, DataFrame):
         cohort = tickers.select(F.col(tickers.columns[0]).alias("ticker")).distinct()
     else:
         cohort = spark.createDataFrame([(x,) for x in tickers], "ticker string")
-    bars = state.load(px.backfill_bars(TableSet(spark, source_dir).bar_batches, cohort, start, end))
+    ranges = tickers if isinstance(tickers, DataFrame) and "first_day" in tickers.columns else None
+    bars = state.load(px.backfill_bars(TableSet(spark, source_dir).bar_batches, cohort, start, end, ranges))
     out = {"ohlcv": bars, "daily_log_returns": state.refresh_returns_of(bars, cohort)}
     state.write(out)
     return out
 
 
+def price_restatement_job(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                          changes: str | None = None) -> dict[str, DataFrame]:
+    """Promote the landed batch, restate the bars of every ticker with a split
+    or dividend, and recompute the returns of these tickers."""
+    state = PriceState(spark, source_dir, target_dir, changes)
+    promoted = px.price_promotion(state.bars.rows(), TableSet(spark, source_dir).bar_batches)
+    restated = cut_lineage(adjustments.restate_prices(promoted))
+    if changes:
+        promotion = px.price_promotion(empty_table(spark, "ohlcv"), TableSet(spark, source_dir).bar_batches)
+        state.bars.append(promotion)
+    bars = state.load(restated, promoted)
+    out = {"restated_prices": restated, "ohlcv": bars,
+           "daily_log_returns": state.refresh_returns_of(bars, restated.select("ticker").distinct())}
+    state.write(out)
+    return out
+
+
+def gap_backfill_job(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                     changes: str | None = None) -> dict[str, DataFrame]:
+    """Find the holes in every ticker's bars and fill what landed bars can fill."""
+    t = TableSet(spark, source_dir)
+    state = PriceState(spark, source_dir, target_dir, changes)
+    plan = cut_lineage(gaps.backfill_plan(state.bars.rows(), t.bar_batches, t.symbols))
+    out = price_backfill_job(spark, source_dir, plan.filter("landed_days > 0"), None, None, target_dir, changes)
+    _write_all({"backfill_plan": plan}, target_dir)
+    return {"backfill_plan": plan, **out}
+
+
+def rename_job(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> dict[str, DataFrame]:
+    """Apply the curator's rename requests to every table that knows the
+    tickers, all at once; ``refused_renames`` gives a reason for each other one."""
+    t = TableSet(spark, source_dir)
+    masters = {n: t.get(n) for n in ("symbols", "stocks", "adr_whitelist", "ohlcv")}
+    judged = judge_renames(rename_requests(t.ticker_requests), stored_tickers(masters.values()))
+    derived = {n: _stored(t, n) for n in ("daily_log_returns", "fundamentals")}
+    out = uv.rename_tickers({**masters, **derived}, judged.filter("refused IS NULL"))
+    out["refused_renames"] = judged.filter("refused IS NOT NULL")
+    _write_all(out, target_dir)
+    return out
+
+
 def price_stream_job(spark: SparkSession, source_dir: str, landing: str, state_dir: str | None = None,
                      files_per_trigger: int | None = None) -> dict[str, DataFrame]:
     """Consume every landed bar file as a stream and return the bars and

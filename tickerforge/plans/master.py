@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerforge.operators import adjustments, gaps
 from tickerforge.operators import prices as px
 from tickerforge.operators import universe as uv
+from tickerforge.operators.renames import judge_renames, rename_requests, renamed_rows, stored_tickers
 from tickerforge.sources.bars import read_price_bars
 from tickerforge.sources.tables import TableSet
 
@@ -38,6 +40,23 @@ def price_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.price_promotion(t.ohlcv, t.bar_batches)
 
 
+def price_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promoted bars of every ticker with a split or dividend, restated for all later ones."""
+    return adjustments.restate_prices(price_promotion(spark, data_dir)).select(
+        "ticker", "trade_date", *adjustments.RESTATED, "close_total")
+
+
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's missing trading days as ranges, and how many of them landed bars can fill."""
+    t = TableSet(spark, data_dir)
+    return gaps.backfill_plan(t.ohlcv, t.bar_batches, t.symbols)
+
+
+def duplicate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that the landed bar batch holds more than once, with their number of rows."""
+    return px.duplicated_batch_keys(TableSet(spark, data_dir).bar_batches)
+
+
 def next_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.next_load_date(TableSet(spark, data_dir).ohlcv)
 
@@ -250,6 +269,16 @@ def ticker_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed[0].union(changed[1]).union(changed[2])
 
 
+def rename_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars that the requested renames carry over to new tickers."""
+    t = TableSet(spark, data_dir)
+    stored = stored_tickers([t.ohlcv, t.symbols, t.stocks, t.adr_whitelist])
+    accepted = judge_renames(rename_requests(t.ticker_requests), stored).filter("refused IS NULL")
+    moved = renamed_rows(t.ohlcv, accepted)
+    return moved.select("ticker", "trade_date", "old_ticker", *[c for c in t.ohlcv.columns if c not in (
+        "ticker", "trade_date")])
+
+
 def ticker_reinstatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks after lifting the requested exclusions, whose rows come back.
 

@@ -60,14 +60,20 @@ class DailyTable:
         return stored if appended is None else upsert(stored, appended.select(*self.columns), KEY)
 
     def append(self, rows: DataFrame) -> None:
-        """Let ``rows``, one a key, count from now on; ``seq`` is 0 where they have none."""
-        seq = F.col("seq") if "seq" in rows.columns else F.lit(0).cast("long")
+        """Let ``rows``, one a key, count from now on. Without a ``seq`` of their own
+        they get the largest so far, so only later arrivals replace them."""
+        seq = F.col("seq") if "seq" in rows.columns else F.lit(self._last_seq())
         month = F.date_format("trade_date", "yyyy-MM").alias("month")
         # Ranges divide a large month over many tasks and keep the files of a small load few.
         nan_free(rows.select(*self.columns, seq.alias("seq"), F.current_timestamp().alias("loaded_at"), month)
                  ).repartitionByRange("month", "ticker").sortWithinPartitions("month", "ticker", "trade_date").write.mode(
             "append").partitionBy("month").parquet(self.changes)
 
+    def _last_seq(self) -> int:
+        if not path_exists(self.spark, self.changes):
+            return 0
+        return self.spark.read.schema("seq long").parquet(self.changes).agg(F.max("seq")).first()[0] or 0
+
     def newest_day(self) -> dt.date | None:
         """The newest date of any current row; None in an empty table."""
         days = [self.stored().agg(F.max("trade_date")).first()[0]]
