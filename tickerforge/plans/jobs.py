@@ -442,21 +442,26 @@ def order_job(spark: SparkSession, source_dir: str, target_dir: str | None = Non
 
 def convert_ledgers_job(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                         dialect: int = 7, tz: str = "America/New_York",
-                        daily_sum: bool = False) -> dict[str, DataFrame]:
+                        daily_sum: bool = False, exports_dir: str | None = None,
+                        map_file: str | None = None) -> dict[str, DataFrame]:
     """Convert every account export under ``source_dir`` with one export
-    dialect; with ``out_dir`` write trades and cash flows as CSV with a
+    dialect, or the exported files under ``exports_dir`` with the security map
+    in ``map_file``; with ``out_dir`` write trades and cash flows as CSV with a
     header (cash flows summed per symbol and day when ``daily_sum``)."""
     from tickerforge.operators import ledger as lg
+    from tickerforge.sources.exports import read_account_exports, read_security_map_file
     from tickerforge.sources.ledger import read_ledgers, read_symbol_map, symbol_map_rows
     from tickerforge.sources.writers import export_csv
 
     cfg = lg.DIALECTS[dialect]
     t = TableSet(spark, source_dir)
+    lines = read_account_exports(spark, exports_dir) if exports_dir else t.ledger_lines
+    security_map = read_security_map_file(spark, map_file) if map_file else t.security_map
     records, rejected = read_ledgers(
-        t.ledger_lines, cfg["scan_lines"],
+        lines, cfg["scan_lines"],
         header_first_suffix=".tsv" if cfg["tsv_header_first"] else None)
-    trades, flows = lg.convert_ledgers(records, read_symbol_map(t.security_map),
-                                       symbol_map_rows(t.security_map), dialect, tz)
+    trades, flows = lg.convert_ledgers(records, read_symbol_map(security_map),
+                                       symbol_map_rows(security_map), dialect, tz)
     if daily_sum:
         flows = lg.daily_dividends(flows)
     out = {"trades": trades, "cashflows": flows, "rejected_files": rejected}
