@@ -90,8 +90,8 @@ def map_canonical(records: DataFrame, map_rows: DataFrame,
 
 
 def ledger_trades(records: DataFrame, symbol_map: DataFrame, tz: str = "America/New_York",
-                  buy_time: str = "09:31:00", sell_time: str = "15:59:00") -> DataFrame:
-    """Buys, reinvestments and sales with a mapped security as trade rows."""
+                  buy_time: str = "09:31:00", sell_time: str = "15:59:00", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Buys, reinvestments and sales with a mapped security as trade rows, with the record's columns ``keep``."""
     action = field("Action")
     rows = map_exact(records.filter(action.isin(*BUY_ACTIONS, *SELL_ACTIONS)), symbol_map)
     rows = rows.filter(F.col("symbol").isNotNull())
@@ -99,7 +99,7 @@ def ledger_trades(records: DataFrame, symbol_map: DataFrame, tz: str = "America/
     rows = with_zoned_date(rows, field("Date"),
                            F.when(is_buy, F.lit(buy_time)).otherwise(F.lit(sell_time)), tz)
     out = rows.select(
-        "file_name", "line_no", "date", "symbol",
+        *keep, "file_name", "line_no", "date", "symbol",
         F.when(is_buy, F.lit("buy")).otherwise(F.lit("sell")).alias("side"),
         F.lit("USD").alias("currency"),
         F.col("symbol").alias("underlying"),

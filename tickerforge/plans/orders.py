@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tickerforge.operators import orders as od
 from tickerforge.operators.portfolio import value_holdings
-from tickerforge.sources.sheets import read_order_plans
+from tickerforge.operators.sizing import atr_orders
+from tickerforge.sources.sheets import read_order_plans, read_watchlists
 from tickerforge.sources.tables import TableSet
 
 
@@ -62,3 +63,15 @@ def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's holdings at the newest usable close."""
     t = TableSet(spark, data_dir)
     return value_holdings(t.positions, t.ohlcv, t.stocks)
+
+
+def atr_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A buy order with a protective stop for every watchlist ticker, sized by its average true range."""
+    t = TableSet(spark, data_dir)
+    return atr_orders(read_watchlists(t.sheet_cells), t.ohlcv)[0]
+
+
+def atr_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist tickers that get no such order, with the reason."""
+    t = TableSet(spark, data_dir)
+    return atr_orders(read_watchlists(t.sheet_cells), t.ohlcv)[1]
