@@ -2,8 +2,10 @@
 
 Fingerprints are sharded so that any two within the radius meet in a shard:
 64 bits are cut into ``radius + shared`` blocks, and two fingerprints that
-differ in ``radius`` bits agree on ``shared`` whole blocks at least. Each shard
-holds BK-trees, in which a node's children are keyed by their distance to it,
+differ in ``radius`` bits agree on ``shared`` whole blocks at least. The more
+fingerprints, the more blocks must agree, and a shard that is still too large is
+divided once more, so the work of a search does not grow with the corpus. Each
+shard holds BK-trees, in which a node's children are keyed by their distance to it,
 and a search follows only the edges within the radius.
 """
 
@@ -25,6 +27,8 @@ from tickerforge.llm.common import doc_key, measure_texts, settle, text_tag
 BITS = 64
 SEARCH_ROWS = 50_000
 FIRST_SEARCHES = 256
+AVERAGE_ROWS = 64  # fingerprints in an average shard, at most
+SHARD_ROWS = 4096  # and in the largest
 
 
 def simhash(raw: bytes, words: int) -> int:
@@ -141,29 +145,62 @@ class Trees:
         return a, b
 
 
-def _shard_keys(radius: int, shared: int):
-    """One key for each choice of ``shared`` blocks: its number and the bits of those blocks."""
-    blocks = radius + shared
-    cuts = [round(i * BITS / blocks) for i in range(blocks + 1)]
-    masks = [((1 << cuts[i + 1]) - 1) ^ ((1 << cuts[i]) - 1) for i in range(blocks)]
-    keys = []
-    for number, chosen in enumerate(itertools.combinations(range(blocks), shared)):
-        mask = sum(masks[i] for i in chosen)
-        signed = mask - (1 << BITS) if mask >> (BITS - 1) else mask
-        keys.append(F.struct(F.lit(number).cast("byte").alias("part"),
-                             F.col("fingerprint").bitwiseAND(F.lit(signed)).alias("bits")))
-    return F.explode(F.array(*keys))
+def _runs(free: list[int], n: int) -> list[int]:
+    """Masks of ``n`` runs of about equal length that the bits ``free`` fall into."""
+    cuts = [round(i * len(free) / n) for i in range(n + 1)]
+    return [sum(1 << bit for bit in free[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def near_links(prints: DataFrame, radius: int, shared: int = 2) -> DataFrame:
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def _finer(mask: int, radius: int) -> list[int]:
+    """Masks with one more run each: who agrees on ``mask`` and differs in ``radius`` bits agrees on one of them."""
+    free = [bit for bit in range(BITS) if not mask >> bit & 1]
+    return [mask | run for run in _runs(free, radius + 1)] if len(free) > radius else []
+
+
+def shard_masks(count: int, radius: int) -> list[int]:
+    """Masks for ``count`` fingerprints, so that an average shard stays small however many there are."""
+    shared = next(s for s in range(1, BITS) if count <= AVERAGE_ROWS << BITS * s // (radius + s))
+    return [sum(chosen) for chosen in itertools.combinations(_runs(list(range(BITS)), radius + shared), shared)]
+
+
+def shards(prints: DataFrame, radius: int, most: int | None = None) -> DataFrame:
+    """``mask``, ``bits`` and ``fingerprint``: any two within ``radius`` share a ``mask`` and its ``bits``.
+
+    Shards of more than ``most`` fingerprints, where many texts look alike,
+    are divided on further bits until none is left.
+    """
+    most = most or SHARD_ROWS
+    masks = shard_masks(prints.count(), radius)
+    rows = prints.select("fingerprint", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
+    done = None
+    while True:
+        keyed = rows.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"), "fingerprint")
+        finer = {m: _finer(m, radius) for m in masks}
+        large = settle(keyed.groupBy("mask", "bits").agg(F.count("*").alias("n")).filter(F.col("n") > most).select(
+            "mask", "bits"))
+        split = {r.mask % (1 << BITS) for r in large.select("mask").distinct().collect()}  # one for each mask at most
+        masks = sorted({m for mask in split for m in finer[mask]})
+        if not masks:
+            return keyed if done is None else done.union(keyed)
+        fit = keyed.join(large, ["mask", "bits"], "left_anti")
+        done = fit if done is None else done.union(fit)
+        children = F.create_map(*[x for m in split for x in (
+            F.lit(_signed(m)), F.array(*[F.lit(_signed(c)) for c in finer[m]]))])
+        rows = keyed.join(large, ["mask", "bits"], "left_semi").select(
+            "fingerprint", F.explode(F.element_at(children, F.col("mask"))).alias("mask"))
+
+
+def near_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links a > b that join all fingerprints within ``radius`` bits, directly or through others.
 
     ``prints`` holds each fingerprint once. A group of n linked fingerprints
     in a shard yields n - 1 links, never all pairs.
     """
-    sharded = (prints.select("fingerprint", _shard_keys(radius, shared).alias("key"))
-               .select("key.part", "key.bits", "fingerprint")
-               .repartition("part", "bits").sortWithinPartitions("part", "bits", "fingerprint"))
+    sharded = shards(prints, radius).repartition("mask", "bits").sortWithinPartitions("mask", "bits", "fingerprint")
     schema = "a long, b long"
     arrow = to_arrow_schema(T.StructType.fromDDL(schema))
 
