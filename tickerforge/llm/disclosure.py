@@ -25,6 +25,7 @@ KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
+NAMELIKE = r"^[\p{Lu}\p{Lt}\p{N}]"
 LETTER = r"\p{L}\p{M}\p{N}"  # what terms are made of: names, and numbers of customers or staff
 
 
@@ -78,7 +79,7 @@ def entities(docs: DataFrame) -> DataFrame:
 
 def _terms(text: Column) -> Column:
     """One row for each different term of a text."""
-    return F.explode(F.array_distinct(F.split(F.lower(text), f"[^{LETTER}]+")))
+    return F.explode(F.array_distinct(F.split(text, f"[^{LETTER}]+")))
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -95,6 +96,26 @@ def _among(docs: DataFrame, tags: DataFrame) -> DataFrame:
     return docs.withColumn("tag", text_tag()).join(_stored(tags.select("tag").distinct()), "tag", "leftsemi")
 
 
+def _shared_texts(terms: DataFrame, holding: DataFrame, min_share: float, least: float) -> DataFrame:
+    """term_set, documents, entity_set, seen and ``together``, the texts both are in, where these can be enough.
+
+    ``terms`` and ``holding`` list the texts (tag) of each set of terms and of
+    entities. A term that needs two texts or more is not looked up in the one
+    with the most entities: whatever it reveals is beside it elsewhere, too. So
+    a digest of many letters does not pair all their terms with all their addresses.
+    """
+    several = min_share * (F.col("documents") + 1) - least > 1
+    load = holding.groupBy("tag").agg(F.count("*").alias("load"))
+    fullest = terms.filter(several).join(load, "tag").groupBy("term_set", "documents").agg(
+        F.max(F.struct("load", "tag"))["tag"].alias("fullest"))
+    looked_up = terms.join(fullest, ["term_set", "documents"], "left").filter("fullest IS NULL OR tag <> fullest")
+    counted = (looked_up.join(holding, "tag").filter(F.col("seen") + least >= min_share * (F.col("documents") + 1))
+               .groupBy("term_set", "documents", "entity_set", "seen", "fullest").agg(F.count("*").alias("beside")))
+    there = holding.select(F.col("tag").alias("fullest"), "entity_set", "seen", F.lit(1).alias("more"))
+    return counted.join(there, ["fullest", "entity_set", "seen"], "left").select(
+        "term_set", "documents", "entity_set", "seen", (F.col("beside") + F.coalesce("more", F.lit(0))).alias("together"))
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame, min_share: float = 0.5,
                      min_bits: float = 4.0) -> tuple[DataFrame, DataFrame]:
     """Terms that reveal an entity, and the texts that hold them (tag, term, action).
@@ -103,7 +124,9 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_share: float = 0.5,
     entity itself. ``share`` is the part of the texts with the term that have
     the entity, smoothed by one more text that has it as often as the corpus
     does, so that few witnesses weigh less than many. ``bits`` says how much
-    likelier the entity is there than in the corpus. From ``min_share`` and
+    likelier the entity is there than in the corpus. A term found in one text
+    only has a single witness, which says as much of any rare word, so it must
+    also be written like a name or number. From ``min_share`` and
     ``min_bits`` on the term discloses: it is removed where ``share`` is nine
     in ten, else generalised. Copies of a text count once.
     """
@@ -112,7 +135,9 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_share: float = 0.5,
     places = _stored(found.select("tag", F.concat_ws(":", "kind", value).alias("entity")).distinct())
     hidden = found.select("doc", "tag", F.lit("").alias("kind"), "start", "end", F.lit("generalise").alias("action"))
     near = _stored(_masked(_among(docs.select("doc_id", "text"), places), hidden, "inner")
-                   .select("tag", _terms(F.col("text")).alias("term")).filter(F.length("term") > 1).distinct())
+                   .select("tag", _terms(F.col("text")).alias("written")).filter(F.length("written") > 1)
+                   .groupBy("tag", F.lower("written").alias("term")).agg(
+                       F.max(F.col("written").rlike(NAMELIKE)).alias("namelike")))
 
     # Both sides are counted before they are joined: a common word is one row here, not one for each document.
     # `least` is the largest `usual` that min_bits allows, so a term left out here discloses nothing.
@@ -120,11 +145,12 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_share: float = 0.5,
     tags = docs.select(text_tag().alias("tag"))
     copies = _stored(tags.groupBy("tag").agg(F.count("*").alias("copies")).filter("copies > 1"))
     written = (docs.select(text_tag().alias("tag"), "text").join(copies, "tag", "left")
-               .select((1 / F.coalesce("copies", F.lit(1))).alias("part"), _terms(F.col("text")).alias("term"))
+               .select((1 / F.coalesce("copies", F.lit(1))).alias("part"), _terms(F.lower("text")).alias("term"))
                .groupBy("term").agg(F.round(F.sum("part")).cast("long").alias("documents")))
-    beside = near.groupBy("term").agg(F.count("*").alias("shown"), F.bit_xor("tag").alias("term_set"))
+    beside = near.groupBy("term").agg(F.count("*").alias("shown"), F.bit_xor("tag").alias("term_set"),
+                                      F.max("namelike").alias("namelike"))
     judged = _stored(beside.join(written, "term").filter(
-        F.col("shown") + least >= min_share * (F.col("documents") + 1)))
+        (F.col("shown") + least >= min_share * (F.col("documents") + 1)) & (F.col("namelike") | (F.col("documents") > 1))))
 
     # Terms of the very same texts are judged as one, and so are entities: a long list of
     # addresses and names that are written nowhere else is one pair, not one for each two.
@@ -133,8 +159,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_share: float = 0.5,
     holding = places.join(seen, "entity").select("tag", "entity_set", "seen").distinct()
     usual = F.col("seen") / F.lit(tags.distinct().count())
     share = (F.col("together") + usual) / (F.col("documents") + 1)
-    best = (terms.join(holding, "tag").filter(F.col("seen") + least >= min_share * (F.col("documents") + 1))
-            .groupBy("term_set", "documents", "entity_set", "seen").agg(F.count("*").alias("together"))
+    best = (_shared_texts(terms, holding, min_share, least)
             .select("term_set", "documents", share.alias("share"), F.log2(share / usual).alias("bits"))
             .filter((F.col("share") >= min_share) & (F.col("bits") >= min_bits))
             .groupBy("term_set", "documents").agg(F.max("share").alias("share")))
@@ -142,7 +167,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_share: float = 0.5,
     terms = _stored(judged.join(best, ["term_set", "documents"]).select(
         "term", "shown", "documents", "share", action.alias("action")))
     # Only terms that are also written elsewhere are looked up in all texts.
-    elsewhere = docs.select(text_tag().alias("tag"), _terms(F.col("text")).alias("term")).join(
+    elsewhere = docs.select(text_tag().alias("tag"), _terms(F.lower("text")).alias("term")).join(
         _stored(terms.filter("documents > shown").select("term", "action")), "term")
     holders = near.join(terms, "term").select("tag", "term", "action").union(
         elsewhere.select("tag", "term", "action")).distinct()
