@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,9 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tickerforge.llm.common import text_blocks
 
 CACHED_WORDS = 400_000
-# Texts whose case the library must see: special tokens, and letters that a mark may follow, as some of these are
-# composed in one case only. All marks lie from U+0300 on.
-CASED = re.compile(rb"<\||[A-Z][\xCC-\xFF]")
+# What makes the case of a text matter to the library: special tokens, and marks that some letters are composed with in
+# one case only. These lie in U+0300 to U+037F, whose first bytes are the last two here.
+CASED = (b"<|", b"\xcc", b"\xcd")
 MARK = "\u2022".encode()  # a bullet: one token by itself
 
 
@@ -86,7 +85,7 @@ class WordTokens:
         return np.array(found[0].ids, "<u4")
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        words = [(t.lower() if self.caseless and not CASED.search(t) else t).split() for t in texts]
+        words = [(t.lower() if self.caseless and not any(c in t for c in CASED) else t).split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         new = set().union(*words).difference(self.known)
