@@ -88,6 +88,7 @@ def test_returns_across_a_split_follow_the_unadjusted_closes(spark):
 def test_restatement_job_appends_to_changes(spark, sf_small, scratch):
     plan = jobs.price_restatement_job(spark, sf_small)
     appended = jobs.price_restatement_job(spark, sf_small, None, scratch)
+    jobs.price_promotion_job(spark, sf_small, None, scratch)  # the same batch again: restated bars stay
     for name in ("ohlcv", "daily_log_returns"):
         touched = plan["restated_prices"].select("ticker").distinct()
         rows_match(*[[tuple(r) for r in out[name].join(touched, "ticker", "left_semi").collect()]

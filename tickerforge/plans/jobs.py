@@ -167,15 +167,21 @@ def fundamentals_maintenance_job(spark: SparkSession, source_dir: str, target_di
 # --------------------------------------------------------------------------
 
 
+def _staged_bars(t: TableSet) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The landed batch reduced to one bar a key, what judges it, and the bars to promote."""
+    staged = cut_lineage(px.staged_batch(t.bar_batches))
+    validation = px.staged_validation(staged)
+    passes = F.broadcast(validation.filter("passes").select("passes"))
+    return staged, validation, staged.filter("inside").crossJoin(passes)
+
+
 def price_promotion_job(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                         changes: str | None = None) -> dict[str, DataFrame]:
     """Validate the landed batch, promote it, and refresh recent returns.
 
     The batch is read once: its bars are staged with the counts that judge them."""
     state = PriceState(spark, source_dir, target_dir, changes)
-    staged = cut_lineage(px.staged_batch(TableSet(spark, source_dir).bar_batches))
-    validation = px.staged_validation(staged)
-    admitted = staged.filter("inside").crossJoin(F.broadcast(validation.filter("passes").select("passes")))
+    staged, validation, admitted = _staged_bars(TableSet(spark, source_dir))
     bars = state.load(admitted)
     repeated = staged.filter("landed_rows > 1").select("ticker", "trade_date", F.col("landed_rows").alias("n"))
     out = {"price_validation": validation, "duplicate_bars": repeated, "ohlcv": bars,
@@ -208,11 +214,14 @@ def price_restatement_job(spark: SparkSession, source_dir: str, target_dir: str
     """Promote the landed batch, restate the bars of every ticker with a split
     or dividend, and recompute the returns of these tickers."""
     state = PriceState(spark, source_dir, target_dir, changes)
-    promoted = px.price_promotion(state.bars.rows(), TableSet(spark, source_dir).bar_batches)
-    restated = cut_lineage(adjustments.restate_prices(promoted))
+    admitted = _staged_bars(TableSet(spark, source_dir))[2]
     if changes:
-        promotion = px.price_promotion(empty_table(spark, "ohlcv"), TableSet(spark, source_dir).bar_batches)
-        state.bars.append(promotion)
+        # With their order of arrival, so that promoting the batch again does not undo the restatement.
+        state.bars.append(admitted)
+        promoted = state.bars.rows()
+    else:
+        promoted = upsert(state.bars.stored(), admitted, KEY)
+    restated = cut_lineage(adjustments.restate_prices(promoted))
     bars = state.load(restated, promoted)
     out = {"restated_prices": restated, "ohlcv": bars,
            "daily_log_returns": state.refresh_returns_of(bars, restated.select("ticker").distinct())}
