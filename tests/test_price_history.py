@@ -14,6 +14,7 @@ from tests.helpers import rows_match
 from tickerforge.operators import adjustments, gaps, renames
 from tickerforge.operators import returns as ret
 from tickerforge.plans import jobs, master
+from tickerforge.sources.daily import DailyTable
 from tickerforge.sources.tables import SCHEMAS, TableSet
 
 D0 = dt.date(2024, 1, 1)  # a Monday
@@ -87,8 +88,10 @@ def test_returns_across_a_split_follow_the_unadjusted_closes(spark):
 
 def test_restatement_job_appends_to_changes(spark, sf_small, scratch):
     plan = jobs.price_restatement_job(spark, sf_small)
-    appended = jobs.price_restatement_job(spark, sf_small, None, scratch)
+    jobs.price_restatement_job(spark, sf_small, None, scratch)
     jobs.price_promotion_job(spark, sf_small, None, scratch)  # the same batch again: restated bars stay
+    appended = {n: DailyTable(spark, sf_small, n, scratch).rows() for n in ("ohlcv", "daily_log_returns")}
+    appended["daily_log_returns"] = appended["daily_log_returns"].filter("log_return IS NOT NULL")
     for name in ("ohlcv", "daily_log_returns"):
         touched = plan["restated_prices"].select("ticker").distinct()
         rows_match(*[[tuple(r) for r in out[name].join(touched, "ticker", "left_semi").collect()]
