@@ -1,6 +1,10 @@
 """The screener's history against the screener itself, run on tables cut at each day."""
 
 import datetime as dt
+from collections import defaultdict
+from dataclasses import replace
+from math import prod
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,3 +42,22 @@ def test_forward_returns(spark):
     got = {(r.ticker, r.as_of.month): (r.current_price, r.forward_return) for r in rows}
     assert got == {("A", 1): (0.0, 0.0), ("A", 2): (0.0, 0.5), ("A", 3): (15.0, 0.0), ("A", 4): (15.0, None),
                    ("B", 2): (4.0, 0.0), ("B", 3): (4.0, 0.25), ("B", 4): (5.0, None)}
+
+
+def test_parameter_surface_sums_up_the_history(spark, sf_mid):
+    t = TableSet(spark, sf_mid)
+    surface = {(r.lookback_months, r.min_percentile): tuple(r)[2:] for r in backtest.parameter_surface(
+        t.ohlcv, t.statements, t.stocks, RELAXED, [6, 12], [50, 80, 101]).collect()}
+    assert len(surface) == 6 and surface[6, 101] == surface[12, 101] == (0, 0, None, None, 0.0)
+    for months in (6, 12):
+        history = backtest.screener_history(
+            t.ohlcv, t.statements, t.stocks, replace(RELAXED, lookback_days=21 * months)).collect()
+        for least in (50, 80):
+            by_day = defaultdict(list)
+            for r in history:
+                if r.forward_return is not None and r.rs_percentile >= least:
+                    by_day[r.as_of].append(r.forward_return)
+            means = [mean(v) for v in by_day.values()]
+            picks = [x for v in by_day.values() for x in v]
+            assert picks and surface[months, least] == pytest.approx(
+                (len(picks), len(means), mean(picks), min(means), prod(1 + m for m in means) - 1))

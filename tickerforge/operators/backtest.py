@@ -7,6 +7,9 @@ repeated, in the few columns the factors need, for the days after its filing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tickerforge.operators.returns import rs_percentile
 from tickerforge.operators.screener import Thresholds, figures, passes
 
 DAY_KEY = ("as_of", "ticker")
+MONTH_DAYS = 21  # trading days of a month of lookback
 
 
 def month_ends(ohlcv: DataFrame) -> DataFrame:
@@ -23,10 +27,10 @@ def month_ends(ohlcv: DataFrame) -> DataFrame:
     return ohlcv.groupBy(F.trunc("trade_date", "month").alias("month")).agg(F.max("trade_date").alias("as_of"))
 
 
-def prices_known_at(ohlcv: DataFrame, days: DataFrame, lookback_days: int = 252) -> DataFrame:
+def prices_known_at(ohlcv: DataFrame, days: DataFrame, lookbacks: Sequence[int] = (252,)) -> DataFrame:
     """Per month end and ticker traded by then: newest close, newest close
     above 0, trailing return with its number of returns, and the return until
-    the next month end.
+    the next month end. Each of ``lookbacks`` gives a row, with its ``lookback_days``.
 
     The sum of consecutive log returns is the log return over the whole span,
     so one lookup replaces a sliding sum.  A ticker that stops trading keeps
@@ -36,10 +40,13 @@ def prices_known_at(ohlcv: DataFrame, days: DataFrame, lookback_days: int = 252)
     close = nan_to_null("price_close")
     usable = ohlcv.select("ticker", "trade_date", close.alias("close")).filter(F.col("close") > 0)
     nth = F.row_number().over(line) - 1
-    base = F.coalesce(F.lag("close", lookback_days).over(line), F.first("close").over(line))
+    oldest = F.first("close").over(line)
+    trailing = F.array(*[F.struct(
+        F.lit(n).alias("lookback_days"),
+        F.ln(F.col("close") / F.coalesce(F.lag("close", n).over(line), oldest)).alias("cumulative_return"),
+        F.least(nth, F.lit(n)).alias("data_points")) for n in lookbacks])
     spans = usable.select("ticker", "trade_date", F.struct(
-        F.col("close").alias("usable_close"), F.ln(F.col("close") / base).alias("cumulative_return"),
-        F.least(nth, F.lit(lookback_days)).alias("data_points")).alias("span"))
+        F.col("close").alias("usable_close"), trailing.alias("trailing")).alias("span"))
     newest_span = spans.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(
         F.max_by("span", "trade_date").alias("span"))
     newest_bar = ohlcv.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(
@@ -54,8 +61,9 @@ def prices_known_at(ohlcv: DataFrame, days: DataFrame, lookback_days: int = 252)
     filled = held.select("ticker", "bar", "span", F.explode(F.filter("days", lambda d: (d >= F.col("as_of")) & (
         F.col("until").isNull() | (d < F.col("until"))))).alias("as_of"))
     following = F.lead("span.usable_close").over(by_day)
-    return filled.select("as_of", "ticker", "bar.current_price", "span.cumulative_return", "span.data_points",
-                         (following / F.col("span.usable_close") - 1).alias("forward_return"))
+    forward = (following / F.col("span.usable_close") - 1).alias("forward_return")
+    return filled.select("as_of", "ticker", "bar.current_price", forward, F.col("span.trailing").alias("trailing")).select(
+        "as_of", "ticker", "current_price", "forward_return", F.inline_outer("trailing"))
 
 
 def periods_known_at(statements: DataFrame, ohlcv: DataFrame, days: DataFrame) -> DataFrame:
@@ -84,17 +92,54 @@ def periods_known_at(statements: DataFrame, ohlcv: DataFrame, days: DataFrame) -
         cap.alias("market_cap"), safe_div(cap, "income.net_income").alias("pe_ratio"))
 
 
-def screener_history(ohlcv: DataFrame, statements: DataFrame, stocks: DataFrame,
-                     t: Thresholds = Thresholds()) -> DataFrame:
-    """The screener's winners at every month end and their return until the next."""
+def _candidates(ohlcv: DataFrame, statements: DataFrame, stocks: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
+    """Every stock with all five factors, per month end and lookback."""
     days = month_ends(ohlcv)
-    prices = prices_known_at(ohlcv, days, t.lookback_days)
-    ranked = rs_percentile(prices.filter(F.lit(5) * F.col("data_points") >= F.lit(4 * t.lookback_days)), ["as_of"])
+    prices = prices_known_at(ohlcv, days, lookbacks)
+    enough = F.lit(5) * F.col("data_points") >= F.lit(4) * F.col("lookback_days")
+    ranked = rs_percentile(prices.filter(enough), ["as_of", "lookback_days"])
     periods = periods_known_at(statements, ohlcv, days)
-    joined = (
+    return (
         ranked.join(stocks.select("ticker"), "ticker")
         .join(fund.latest_ebit(periods, DAY_KEY), [*DAY_KEY])
         .join(fund.revenue_cagr(periods, DAY_KEY), [*DAY_KEY])
         .join(fund.latest_market_cap(periods, DAY_KEY), [*DAY_KEY])
     )
-    return joined.filter(passes(t)).select(*DAY_KEY, *figures(), "forward_return")
+
+
+def screener_history(ohlcv: DataFrame, statements: DataFrame, stocks: DataFrame,
+                     t: Thresholds = Thresholds()) -> DataFrame:
+    """The screener's winners at every month end and their return until the next."""
+    found = _candidates(ohlcv, statements, stocks, [t.lookback_days])
+    return found.filter(passes(t)).select(*DAY_KEY, *figures(), "forward_return")
+
+
+def parameter_surface(ohlcv: DataFrame, statements: DataFrame, stocks: DataFrame, t: Thresholds = Thresholds(),
+                      lookback_months: Sequence[int] = tuple(range(6, 37, 3)),
+                      percentiles: Sequence[int] = tuple(range(50, 100, 5))) -> DataFrame:
+    """How the screener's past picks did for every pair of lookback and minimum percentile.
+
+    One row per pair, with or without picks: ``picks``, the ``months`` that had
+    any, the ``mean_return`` of a pick until the next month end, the mean of the
+    ``worst_month``, and the ``total_return`` of money spread evenly over each
+    month's picks, at rest in months without. A month counts ``MONTH_DAYS``
+    returns; the other thresholds are those of ``t``. The last month end is left
+    out, as nothing follows it. All pairs share one pass over prices and filings.
+    """
+    found = _candidates(ohlcv, statements, stocks, [MONTH_DAYS * m for m in lookback_months])
+    # Only the last month end has no return until the next.
+    picked = found.filter(passes(replace(t, min_rs_percentile=min(percentiles)))).filter("forward_return IS NOT NULL")
+    limits = F.array(*[F.lit(p) for p in percentiles])
+    pair = ["lookback_months", "min_percentile"]
+    monthly = picked.select(
+        "as_of", "forward_return", (F.col("lookback_days") / MONTH_DAYS).cast("int").alias("lookback_months"),
+        F.explode(F.filter(limits, lambda p: p <= F.col("rs_percentile"))).alias("min_percentile"),
+    ).groupBy(*pair, "as_of").agg(F.count(F.lit(1)).alias("n"), F.sum("forward_return").alias("total"))
+    mean = F.col("total") / F.col("n")
+    surface = monthly.groupBy(*pair).agg(
+        F.sum("n").alias("picks"), F.count(F.lit(1)).alias("months"), (F.sum("total") / F.sum("n")).alias("mean_return"),
+        F.min(mean).alias("worst_month"), (F.product(1 + mean) - 1).alias("total_return"))
+    pairs = ohlcv.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(m) for m in lookback_months])).alias("lookback_months")).withColumn(
+        "min_percentile", F.explode(limits))
+    return pairs.join(surface, pair, "left").fillna(0, ["picks", "months", "total_return"])

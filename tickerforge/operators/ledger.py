@@ -168,9 +168,9 @@ def _walk_positions(records: DataFrame, is_div: Column, block_lines: int,
 
 
 def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "America/New_York",
-                     skip_unpaired: bool = True, block_lines: int = BLOCK_LINES
-                     ) -> DataFrame:
-    """Reinvested dividends and paired cash dividends, in file order."""
+                     skip_unpaired: bool = True, block_lines: int = BLOCK_LINES,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Reinvested dividends and paired cash dividends, in file order, with the record's columns ``keep``."""
     action = field("Action")
 
     def blank(k: str) -> Column:
@@ -182,7 +182,7 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
     # line (blank Date and Action) and its first positive amount.
     candidates = [lenient_number(field(c)) for c in DETAIL_AMOUNT_COLUMNS]
     mapped = map_exact(records, symbol_map).select(
-        "file_name", "line_no", "symbol",
+        *keep, "file_name", "line_no", "symbol",
         (action == "Div").alias("_is_div_action"),
         action.isin(*REINVEST_ACTIONS).alias("_is_reinv_action"),
         field("Date").alias("_date"),
@@ -199,13 +199,13 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
     is_reinv = F.col("_is_reinv_action") & F.col("symbol").isNotNull()
     reinv_amount = F.col("_reinv_amount")
     flows = walked.filter(F.col("visited") & (F.col("is_div") | is_reinv)).select(
-        "file_name", "line_no", "_date", "symbol", F.lit("dividend").alias("type"),
+        *keep, "file_name", "line_no", "_date", "symbol", F.lit("dividend").alias("type"),
         F.when(F.col("is_div"), F.col("next_detail_amount")).otherwise(
             F.when(reinv_amount > 0, reinv_amount)).alias("amount"),
         F.when(F.col("is_div"), F.lit("12:00:00")).otherwise(F.lit("09:31:00")).alias("_time"),
     ).filter(F.col("amount").isNotNull())
     flows = with_zoned_date(flows, F.col("_date"), F.col("_time"), tz)
-    return flows.select(*CASHFLOW_COLUMNS)
+    return flows.select(*keep, *CASHFLOW_COLUMNS)
 
 
 def _canon_key(name: str) -> str:

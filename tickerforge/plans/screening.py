@@ -48,6 +48,12 @@ def screener_history(
     return backtest.screener_history(t.ohlcv, t.statements, t.stocks, thresholds)
 
 
+def screener_parameter_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the screener's past picks did for each lookback and minimum percentile that can be set."""
+    t = TableSet(spark, data_dir)
+    return backtest.parameter_surface(t.ohlcv, t.statements, t.stocks)
+
+
 def screener_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return scr.screener_summary(screener_winners(spark, data_dir))
 
