@@ -18,8 +18,8 @@ def folder(spark, tmp_path_factory):
     texts += [texts[8]]  # a third copy would share its only line with two others
     texts += ["too short", None]
     where = str(tmp_path_factory.mktemp("corpus"))
-    spark.createDataFrame([(i, t, "en", f"s{i % 3}", len(t or "")) for i, t in enumerate(texts)],
-                          "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([(i, t, "en", f"s{i % 3}", len(t or ""), i) for i, t in enumerate(texts)],
+                          "doc_id long, text string, lang string, source string, n_chars long, _lines int"
                           ).write.parquet(f"{where}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{where}/labels.parquet")
     return where

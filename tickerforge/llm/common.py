@@ -53,6 +53,16 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def match_documents(docs: DataFrame, found: DataFrame, how: str = "inner") -> tuple[DataFrame, str]:
+    """``docs`` joined with ``found`` on its ``doc`` and ``tag``, and the name of the struct that holds the found row.
+
+    The two keys come first and have free names too, so ``docs`` may have any columns.
+    """
+    doc, tag, row = (unused_name(docs, name) for name in ("_doc", "_tag", "_found"))
+    rows = found.select(F.col("doc").alias(doc), F.col("tag").alias(tag), F.struct(*found.columns).alias(row))
+    return docs.withColumns({doc: doc_key(), tag: text_tag()}).join(rows, [doc, tag], how), row
+
+
 def text_blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``BLOCK_BYTES`` of text, one row at least."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)

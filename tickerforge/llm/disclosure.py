@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerforge.llm.common import doc_key, settle, text_tag
+from tickerforge.llm.common import doc_key, match_documents, settle, text_tag
 
 MAIL = "A-Za-z0-9._%+-"
 # Possessive and anchored at the start of a run of such characters, or where
@@ -196,7 +196,9 @@ def private_spans(docs: DataFrame) -> DataFrame:
 def _masked(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """``docs`` without the text of ``spans``; an inner join keeps only documents that have some."""
     masks = spans.groupBy("doc", "tag").agg(F.array_sort(F.collect_set(F.struct(
-        "start", (-F.col("end")).alias("back"), "kind", "action"))).alias("_spans"))
+        "start", (-F.col("end")).alias("back"), "kind", "action"))).alias("spans"))
+    matched, row = match_documents(docs, masks, how)
+    listed = F.col(row)["spans"]
     state = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
 
     def step(done, span):
@@ -205,13 +207,9 @@ def _masked(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
         return F.when(span["start"] < done["at"], done).otherwise(F.struct(
             (-span["back"]).alias("at"), F.concat(done["out"], F.array(kept, mask)).alias("out")))
 
-    clean = F.aggregate("_spans", state, step, lambda done: F.concat(
+    clean = F.aggregate(listed, state, step, lambda done: F.concat(
         F.array_join(done["out"], ""), F.substring("text", (done["at"] + 1).cast("int"), F.length("text"))))
-    keyed = docs.withColumns({"_doc": doc_key(), "_tag": text_tag()})
-    named = masks.select(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"), "_spans")
-    return (keyed.join(named, ["_doc", "_tag"], how)
-            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean))
-            .select(*docs.columns))
+    return matched.withColumn("text", F.when(listed.isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
 
 
 def sanitised(docs: DataFrame, spans: DataFrame) -> DataFrame:

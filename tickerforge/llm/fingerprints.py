@@ -89,20 +89,26 @@ def to_text(vector: np.ndarray) -> str:
 def _next_in_order(docs: DataFrame) -> DataFrame:
     """Documents in slices of descending doc_id, each followed by the next slice's first.
 
-    Slice bounds are quantiles of the ids, a few for each shuffle partition;
-    texts are shuffled once. ``guest`` marks the copies of first documents.
+    Slice bounds are quantiles of the ids, a few for each shuffle partition; a row
+    finds its slice among them by bisection. Texts are shuffled once. ``guest`` marks
+    the copies of first documents.
     """
     spark = docs.sparkSession
     slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select(doc_key().alias("doc"))
-    cuts = ids.agg(F.percentile_approx("doc", [i / slices for i in range(1, slices)], 100 * slices)).first()[0]
+    cuts = ids.agg(F.percentile_approx("doc", [i / slices for i in range(1, slices)], 10 * slices)).first()[0]
     cuts = sorted(set(cuts or []), reverse=True)
     bounds = F.lit(np.array(cuts, np.int64)) if cuts else F.array().cast("array<long>")
-    slice_of = F.size(F.filter(bounds, lambda c: c > F.col("doc")))
+    strides = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))]).cast("array<int>")
+    # How many bounds lie above the id: bounds fall, and one past their end is null.
+    slice_of = F.aggregate(strides, F.lit(0), lambda at, stride: F.when(
+        F.get(bounds, at + stride - 1) > F.col("doc"), at + stride).otherwise(at))
     firsts = sorted(ids.groupBy(slice_of.alias("slice")).agg(F.max("doc")).collect())
-    hosts = {doc: firsts[i - 1][0] for i, (_, doc) in enumerate(firsts)}
-    host = F.element_at(F.create_map(*[F.lit(x) for pair in hosts.items() for x in pair]), F.col("doc")) \
-        if hosts else F.lit(None).cast("int")
+    # By slice: its first document, and the slice before it that takes a copy of that document.
+    first, before = np.zeros(len(cuts) + 1, np.int64), np.zeros(len(cuts) + 1, np.int32)
+    for i, (part, doc) in enumerate(firsts):
+        first[part], before[part] = doc, firsts[i - 1][0]
+    host = F.when(F.get(F.lit(first), slice_of) == F.col("doc"), F.get(F.lit(before), slice_of))
     rows = docs.select(doc_key().alias("doc"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     own = F.struct(slice_of.alias("slice"), F.lit(False).alias("guest"))
     guest = F.struct(host.alias("slice"), F.lit(True).alias("guest"))

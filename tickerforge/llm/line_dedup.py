@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickerforge.llm.common import doc_key, settle, text_blocks, text_tag
+from tickerforge.llm.common import doc_key, match_documents, settle, text_blocks, text_tag, unused_name
 
 SPACE = b" \t\n\x0b\x0c\r"
 LINE = "high long, low long, doc long, tag long, line int"
@@ -160,23 +160,23 @@ def kept_lines(raw: bytes, keep: bytes | None) -> tuple[bytes, int, int]:
     return b"\n".join([x for i, x in enumerate(lines) if i not in gone]), len(lines), len(gone)
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``docs`` as they came, with a struct ``_lines``: text, n_lines, n_dropped.
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, into: str = "_lines") -> DataFrame:
+    """``docs`` as they came, with a new struct column ``into``: text, n_lines, n_dropped.
 
     Null text counts as one empty line.
     """
-    keyed = docs.withColumns({"_doc": doc_key(), "_tag": text_tag()})
-    found = bitmaps.select(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"), F.col("keep").alias("_keep"))
-    joined = keyed.join(found, ["_doc", "_tag"], "left").select(
-        *docs.columns, "_keep", F.coalesce("text", F.lit("")).cast("binary").alias("_raw"))
+    matched, found = match_documents(docs, bitmaps, "left")
+    raw = unused_name(docs, "_raw")
+    joined = matched.select(*docs.columns, F.col(found)["keep"].alias(found),
+                            F.coalesce("text", F.lit("")).cast("binary").alias(raw))
     result = T.StructType.fromDDL("text string, n_lines long, n_dropped long")
-    schema = T.StructType(docs.schema.fields + [T.StructField("_lines", result)])
+    schema = T.StructType(docs.schema.fields + [T.StructField(into, result)])
     arrow = to_arrow_schema(schema)
     n = len(docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "_raw"):
+            for block in text_blocks(batch, raw):
                 texts, lines, dropped = zip(*map(kept_lines, block.column(n + 1).to_pylist(),
                                                  block.column(n).to_pylist()))
                 made = pa.StructArray.from_arrays(
@@ -187,6 +187,6 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, schema)
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """``docs`` with the struct ``_lines`` of :func:`apply_bitmaps` after :func:`line_bitmaps`."""
-    return apply_bitmaps(docs, line_bitmaps(docs, min_chars, min_docs))
+def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, into: str = "_lines") -> DataFrame:
+    """``docs`` with the struct ``into`` of :func:`apply_bitmaps` after :func:`line_bitmaps`."""
+    return apply_bitmaps(docs, line_bitmaps(docs, min_chars, min_docs), into)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerforge.llm.common import doc_key, running_total, settle, text_tag
+from tickerforge.llm.common import doc_key, match_documents, running_total, settle, text_tag
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -94,11 +94,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` as the plan mixes them: each row as many times as it is taken."""
-    taken = plan.filter("copies > 0").select(
-        F.col("doc").alias("_doc"), F.col("tag").alias("_tag"), F.col("source").alias("_source"),
-        F.col("copies").alias("_copies"))
-    keyed = docs.withColumns({"_doc": doc_key(), "_tag": text_tag()})
-    return (keyed.join(taken, ["_doc", "_tag"])
-            .filter(F.col("source").cast("string").eqNullSafe(F.col("_source")))
-            .withColumn("_lap", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    mixed, taken = match_documents(docs, plan.filter("copies > 0").select("doc", "tag", "source", "copies"))
+    return (mixed.filter(F.col("source").cast("string").eqNullSafe(F.col(taken)["source"]))
+            .withColumn(taken, F.explode(F.sequence(F.lit(1), F.col(taken)["copies"])))
             .select(*docs.columns))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickerforge.llm.common import doc_key, measure_texts, settle, text_tag
+from tickerforge.llm.common import doc_key, match_documents, measure_texts, settle, text_tag
 
 BITS = 64
 SEARCH_ROWS = 50_000
@@ -287,6 +287,5 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
 
 def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """``docs`` with one document for each component of :func:`near_duplicates`."""
-    keepers = groups.filter("keeper").select(F.col("doc").alias("_doc"), F.col("tag").alias("_tag")).distinct()
-    keyed = docs.withColumns({"_doc": doc_key(), "_tag": text_tag()})
-    return keyed.join(keepers, ["_doc", "_tag"]).dropDuplicates(["_doc", "_tag"]).select(*docs.columns)
+    kept, _ = match_documents(docs, groups.filter("keeper").select("doc", "tag").distinct())
+    return kept.dropDuplicates(kept.columns[:2]).select(*docs.columns)  # the keys: rows may repeat

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickerforge.llm.common import bounded_sample, doc_key, measure_texts, settle, text_tag
+from tickerforge.llm.common import bounded_sample, doc_key, match_documents, measure_texts, settle, text_tag
 
 SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -168,6 +168,4 @@ def judge_documents(docs: DataFrame, labels: DataFrame, min_words: int = 50, max
 
 def keep_good(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``docs`` without those that :func:`judge_documents` rejects."""
-    good = verdicts.filter("kept").select(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"))
-    return docs.withColumns({"_doc": doc_key(), "_tag": text_tag()}).join(
-        good, ["_doc", "_tag"], "left_semi").select(*docs.columns)
+    return match_documents(docs, verdicts.filter("kept"), "left_semi")[0].select(*docs.columns)
