@@ -22,7 +22,8 @@ def rule_out(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that many of them share."""
-    cut = line_dedup.drop_shared_lines(docs).withColumn("text", F.col("_lines.text"))
+    lines = common.unused_name(docs, "_lines")
+    cut = line_dedup.drop_shared_lines(docs, into=lines).withColumn("text", F.col(lines)["text"])
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
