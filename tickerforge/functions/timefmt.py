@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerforge.functions.core import computed_once
+
 
 def parse_mdy(c: str | Column) -> Column:
     """``M/D/YYYY`` text (one- or two-digit month and day) as a date."""
@@ -20,9 +22,9 @@ def with_zoned_iso(df: DataFrame, mdy: Column, hhmmss: Column, tz: str,
 
     The offset is the difference between the wall-clock timestamp and the
     same instant converted to UTC, so no session time zone is involved.
-    The intermediate values are staged as columns so that the optimizer keeps
-    them computed once per row instead of repeating the time-zone arithmetic
-    for each part of the text.
+    The intermediate values are staged as columns and the text is computed
+    once, so that neither its parts nor later filters on it repeat the
+    time-zone arithmetic.
     """
     staged = df.withColumn("_zd", parse_mdy(mdy)).withColumn("_zt", hhmmss)
     part = F.split(F.col("_zt"), ":")
@@ -37,5 +39,5 @@ def with_zoned_iso(df: DataFrame, mdy: Column, hhmmss: Column, tz: str,
         F.when(m < 0, F.lit("-")).otherwise(F.lit("+")),
         F.lpad((F.abs(m) / 60).cast("int").cast("string"), 2, "0"), F.lit(":"),
         F.lpad((F.abs(m) % 60).cast("string"), 2, "0"))
-    return staged.withColumn(name, F.when(F.col("_zl").isNotNull(), text)).drop(
-        "_zd", "_zt", "_zl", "_zm")
+    dated = staged.withColumn(name, F.when(F.col("_zl").isNotNull(), text)).drop("_zd", "_zt", "_zl", "_zm")
+    return computed_once(dated, name)
