@@ -88,8 +88,16 @@ def account_performance(trades: DataFrame, cashflows: DataFrame, ohlcv: DataFram
         F.coalesce(F.sum(F.col("shares") * split_factor("day")), F.lit(0.0)).alias("units"),
         F.bool_or(F.col("shares").isNotNull()).alias("traded"), *[F.sum(c).alias(c) for c in FLOWS])
     so_far = Window.partitionBy("account", "symbol").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
-    held = _until_next(monthly.withColumn("units", F.sum("units").over(so_far)), ["account", "symbol"], days)
-    valued = held.filter("own OR units <> 0").join(_unit_prices(ohlcv, days), ["symbol", "month_end"], "left")
+    until = F.lead("month_end").over(Window.partitionBy("account", "symbol").orderBy("month_end"))
+    held = monthly.withColumns({"units": F.sum("units").over(so_far), "until": until}).withColumnRenamed("month_end", "since")
+    # A symbol has a price at every month end since its first. The prices come to a
+    # holding as one row, so its months are summed up where they arise.
+    prices = _unit_prices(ohlcv, days).groupBy("symbol").agg(
+        F.collect_list(F.struct("month_end", "unit_price")).alias("prices"))
+    lasting = F.filter("prices", lambda p: (p["month_end"] == F.col("since")) | (F.col("units") != 0) & (
+        p["month_end"] > F.col("since")) & (F.col("until").isNull() | (p["month_end"] < F.col("until"))))
+    valued = held.join(prices, "symbol").select("account", "since", "units", "traded", *FLOWS, F.inline(lasting)).withColumn(
+        "own", F.col("month_end") == F.col("since"))
     totals = valued.groupBy("account", "month_end").agg(
         F.sum(F.col("units") * F.col("unit_price")).alias("value"), F.bool_or(F.col("own") & F.col("traded")).alias("traded"),
         *[F.sum(F.when(F.col("own"), F.col(c)).otherwise(0.0)).alias(c) for c in FLOWS])
