@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerforge.functions.core import lenient_number, strip_ws
+from tickerforge.functions.core import computed_once, lenient_number, strip_ws
 from tickerforge.functions.timefmt import with_zoned_iso
 from tickerforge.sources.ledger import field_value
 
@@ -112,7 +112,7 @@ def ledger_trades(records: DataFrame, symbol_map: DataFrame, tz: str = "America/
         action.alias("notes"),
         F.lit("").alias("spread_id"),
     )
-    return out.filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())
+    return computed_once(out, "price", "quantity").filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())
 
 
 def _walk_positions(records: DataFrame, is_div: Column, block_lines: int,
