@@ -37,6 +37,7 @@ def plan(frame) -> str:
     (ledger.unpriced_entries, [("A", "ACO", 2, 0, dt.date(2022, 1, 3), dt.date(2022, 1, 4), dt.date(2022, 1, 5))]),
     (ledger.open_lots, [("A", "ACO", 2.0, 22.0)]),
     (ledger.realized_gains, [("A/1.tsv", 3, "A", "ACO", dt.date(2022, 1, 4), 8.0, 5.0, 59.375, 50.0, 9.375)]),
+    (ledger.uncovered_sales, [("A/1.tsv", 3, "A", "ACO", dt.date(2022, 1, 4), 3.0)]),
 ])
 def test_filters_do_not_repeat_the_time_zone_arithmetic(spark, source, query, rows):
     found = query(spark, source)
