@@ -44,3 +44,15 @@ def test_filters_do_not_repeat_the_time_zone_arithmetic(spark, source, query, ro
     assert [tuple(r) for r in found.collect()] == rows
     dates = 2 if query is ledger.unpriced_entries else 1
     assert plan(found).count("convert_timezone") <= dates
+
+
+def test_inline_dividends_move_without_their_cells(spark, source):
+    lines = [HEADER, "1/6/2022\tDiv\tAcorn Ltd\t\t\t\t4.5"]
+    root = f"{source}/inline"
+    spark.createDataFrame([("A", "A/1.tsv", i, bytearray(x, "latin-1")) for i, x in enumerate(lines, 1)],
+                          SCHEMAS["ledger_lines"]).write.parquet(f"{root}/ledger_lines.parquet")
+    spark.read.parquet(f"{source}/security_map.parquet").write.parquet(f"{root}/security_map.parquet")
+    found = ledger.inline_cash_dividends(spark, root)
+    assert [(r.symbol, r.amount) for r in found.collect()] == [("ACO", 4.5)]
+    choice = next(x for x in plan(found).splitlines() if "Join Inner" in x and "file_name" in x)
+    assert "cells" not in choice

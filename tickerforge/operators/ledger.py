@@ -255,26 +255,28 @@ def inline_cash_dividends(records: DataFrame, symbol_map: DataFrame,
         pos = F.array_position(F.col("_canon"), F.lit(k))
         return F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
 
-    cand = cand.withColumn("_canon", canon)
-    cand = cand.withColumn("_vals", F.array(*[lenient_number(by_canon(k)) for k in keys]))
+    cand = computed_once(cand.withColumn("_canon", canon), "_canon")
+    values = F.transform(F.array(*[by_canon(k) for k in keys]), lenient_number)
+    cand = computed_once(cand.withColumn("_vals", values), "_vals")
+    # Only what a dividend needs moves to its file's choice of column.
+    paid = with_zoned_date(cand.filter(~action.isin(*REINVEST_ACTIONS)), field("Date"), F.lit("12:00:00"), tz).filter(
+        F.coalesce("date", F.lit("")) != "")
     fallback = num("Quote/Price") * num("Shares")
     if per_file:
         per_file_pick = cand.groupBy("file_name").agg(*[
             F.count_if(F.col("_vals")[i].isNotNull()).alias(f"_n{i}") for i in range(len(keys))])
         per_file_pick = per_file_pick.select("file_name", F.coalesce(*[
             F.when(F.col(f"_n{i}") > 0, F.lit(i)) for i in range(len(keys))]).alias("_pick"))
-        j = cand.join(per_file_pick, "file_name")
+        rows = paid.select("file_name", "line_no", "date", "symbol", "_vals", fallback.alias("_fallback")).join(
+            per_file_pick, "file_name")
         amount = F.when(F.col("_pick").isNotNull(), F.get(F.col("_vals"), F.col("_pick"))) \
-            .otherwise(fallback)
+            .otherwise(F.col("_fallback"))
     else:
-        j = cand
+        rows = paid
         held = [F.when(F.array_contains("_canon", k), F.lit(i)) for i, k in enumerate(keys)]
         pick = F.coalesce(*held)
         amount = F.when(pick.isNotNull(), F.get(F.col("_vals"), pick)).otherwise(fallback)
-    rows = j.withColumn("amount", amount).filter(
-        (F.col("amount") > 0) & ~action.isin(*REINVEST_ACTIONS))
-    rows = with_zoned_date(rows, field("Date"), F.lit("12:00:00"), tz)
-    return rows.filter(F.coalesce("date", F.lit("")) != "").select(
+    return rows.withColumn("amount", amount).filter(F.col("amount") > 0).select(
         "file_name", "line_no", "date",
         F.coalesce("symbol", F.lit("")).alias("symbol"), F.lit("dividend").alias("type"),
         "amount")
