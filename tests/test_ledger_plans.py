@@ -46,6 +46,13 @@ def test_filters_do_not_repeat_the_time_zone_arithmetic(spark, source, query, ro
     assert plan(found).count("convert_timezone") <= dates
 
 
+@pytest.mark.parametrize("query, amounts", [(ledger.reinvested_dividends, []), (ledger.paired_cash_dividends, [3.5])])
+def test_lines_are_spread_once(spark, source, query, amounts):
+    found = query(spark, source)
+    assert [r.amount for r in found.collect()] == amounts
+    assert "RepartitionByExpression" not in plan(found)
+
+
 def test_inline_dividends_move_without_their_cells(spark, source):
     lines = [HEADER, "1/6/2022\tDiv\tAcorn Ltd\t\t\t\t4.5"]
     root = f"{source}/inline"

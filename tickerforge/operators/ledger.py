@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickerforge.functions.core import computed_once, lenient_number, strip_ws
 from tickerforge.functions.timefmt import with_zoned_iso
-from tickerforge.sources.ledger import field_value
+from tickerforge.sources.ledger import BLOCK_LINES, field_value
 
 REINVEST_ACTIONS = ("ReinvDiv", "ReinvLg", "ReinvSh")
 BUY_ACTIONS = ("Bought", *REINVEST_ACTIONS)
@@ -41,7 +41,6 @@ INLINE_AMOUNT_COLUMNS = (
     "Cash", "Amount", "Net", "Net Amount", "DivInc", "_DivInc", "Div Inc", "Dividend Income",
     "Dividend", "Income", "Cash+Invest", "Cash + Invest", "Cash Invest", "Cash & Invest",
 )
-BLOCK_LINES = 1 << 16
 
 TRADE_COLUMNS = ["file_name", "line_no", "date", "symbol", "side", "currency", "underlying",
                  "asset_type", "price", "quantity", "commission", "fees", "tags", "notes",
