@@ -179,7 +179,7 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
     # scalars travel through its shuffle: the reinvestment amount, and - for
     # use by a Div on the previous record - whether the record is a detail
     # line (blank Date and Action) and its first positive amount.
-    candidates = [lenient_number(field(c)) for c in DETAIL_AMOUNT_COLUMNS]
+    candidates = F.transform(F.array(*[field(c) for c in DETAIL_AMOUNT_COLUMNS]), lenient_number)
     mapped = map_exact(records, symbol_map).select(
         *keep, "file_name", "line_no", "symbol",
         (action == "Div").alias("_is_div_action"),
@@ -188,7 +188,7 @@ def ledger_cashflows(records: DataFrame, symbol_map: DataFrame, tz: str = "Ameri
         F.coalesce(num("Amount Invested"), num("Quote/Price") * num("Shares"))
         .alias("_reinv_amount"),
         F.when(blank("Date") & blank("Action"),
-               F.coalesce(*[F.when(v > 0, v) for v in candidates])).alias("detail_amount"),
+               F.get(F.filter(candidates, lambda v: v > 0), F.lit(0))).alias("detail_amount"),
     )
     is_div = F.col("_is_div_action") & F.col("symbol").isNotNull()
     walked = _walk_positions(mapped, is_div, block_lines, carry=("detail_amount",))
