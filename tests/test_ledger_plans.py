@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
+from tickerforge.functions.core import lenient_number
 from tickerforge.plans import ledger
 from tickerforge.sources.tables import SCHEMAS
 
@@ -63,3 +65,17 @@ def test_inline_dividends_move_without_their_cells(spark, source):
     assert [(r.symbol, r.amount) for r in found.collect()] == [("ACO", 4.5)]
     choice = next(x for x in plan(found).splitlines() if "Join Inner" in x and "file_name" in x)
     assert "cells" not in choice
+
+
+@pytest.mark.parametrize("query", [ledger.open_lots])
+def test_only_lines_of_trades_are_taken_apart(spark, source, query):
+    found = plan(query(spark, source))
+    assert re.search(rf"contains\(line#\d+, 0x{b'Sold'.hex()}\)", found, re.IGNORECASE)
+    assert "convert_timezone" not in found
+
+
+def test_numbers_are_read_between_white_space(spark):
+    texts = {"1,234.5": 1234.5, "  -7\t": -7.0, "+.5e1": 5.0, "3.": 3.0, ",1,": 1.0, "": None, ",": None, ".": None,
+             "1d": None, "nan": None, "1 2": None, ", 12": None, "1.2.3": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", lenient_number("t").alias("n")).collect()
+    assert {r.t: r.n for r in rows} == texts

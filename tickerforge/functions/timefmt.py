@@ -22,11 +22,18 @@ def with_zoned_iso(df: DataFrame, mdy: Column, hhmmss: Column, tz: str,
 
     The offset is the difference between the wall-clock timestamp and the
     same instant converted to UTC, so no session time zone is involved.
-    The intermediate values are staged as columns and the text is computed
-    once, so that neither its parts nor later filters on it repeat the
+    The text is computed once, so that later filters on it do not repeat the
     time-zone arithmetic.
     """
-    staged = df.withColumn("_zd", parse_mdy(mdy)).withColumn("_zt", hhmmss)
+    return computed_once(with_zoned_day(df, parse_mdy(mdy), hhmmss, tz, name), name)
+
+
+def with_zoned_day(df: DataFrame, day: Column, hhmmss: Column, tz: str, name: str = "date") -> DataFrame:
+    """``with_zoned_iso`` for a date, as an ordinary column: it costs nothing where nobody reads it.
+
+    The intermediate values are staged as columns, so that the text's parts do not repeat them.
+    """
+    staged = df.withColumn("_zd", day).withColumn("_zt", hhmmss)
     part = F.split(F.col("_zt"), ":")
     staged = staged.withColumn("_zl", F.try_make_timestamp_ntz(
         F.year("_zd"), F.month("_zd"), F.dayofmonth("_zd"),
@@ -39,5 +46,4 @@ def with_zoned_iso(df: DataFrame, mdy: Column, hhmmss: Column, tz: str,
         F.when(m < 0, F.lit("-")).otherwise(F.lit("+")),
         F.lpad((F.abs(m) / 60).cast("int").cast("string"), 2, "0"), F.lit(":"),
         F.lpad((F.abs(m) % 60).cast("string"), 2, "0"))
-    dated = staged.withColumn(name, F.when(F.col("_zl").isNotNull(), text)).drop("_zd", "_zt", "_zl", "_zm")
-    return computed_once(dated, name)
+    return staged.withColumn(name, F.when(F.col("_zl").isNotNull(), text)).drop("_zd", "_zt", "_zl", "_zm")

@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerforge.functions.core import computed_once, lenient_number, strip_ws
-from tickerforge.functions.timefmt import with_zoned_iso
+from tickerforge.functions.timefmt import parse_mdy, with_zoned_day, with_zoned_iso
 from tickerforge.sources.ledger import BLOCK_LINES, field_value
 
 REINVEST_ACTIONS = ("ReinvDiv", "ReinvLg", "ReinvSh")
 BUY_ACTIONS = ("Bought", *REINVEST_ACTIONS)
 SELL_ACTIONS = ("Sold",)
+TRADE_ACTIONS = (*BUY_ACTIONS, *SELL_ACTIONS)
 # Detail-line columns searched, in order, for a cash dividend amount.
 DETAIL_AMOUNT_COLUMNS = ("Cash", "DivInc", "_DivInc", "Dividend Income", "Amount", "Net",
                          "Net Amount")
@@ -62,10 +63,11 @@ def with_zoned_date(df: DataFrame, date_text: Column, time_text: Column, tz: str
     return with_zoned_iso(df, date_text, time_text, tz, name)
 
 
-def map_exact(records: DataFrame, symbol_map: DataFrame) -> DataFrame:
-    """Attach ``symbol`` by exact security name (NULL when unmapped)."""
+def map_exact(records: DataFrame, symbol_map: DataFrame, security: Column | None = None) -> DataFrame:
+    """Attach ``symbol`` by exact security name (NULL when unmapped), read from the record unless given."""
     m = symbol_map.select(F.col("security").alias("_sec"), F.col("ticker").alias("symbol"))
-    return records.withColumn("_sec", field("Security")).join(m, "_sec", "left").drop("_sec")
+    name = field("Security") if security is None else security
+    return records.withColumn("_sec", name).join(m, "_sec", "left").drop("_sec")
 
 
 def canon_name(c: str | Column) -> Column:
@@ -90,28 +92,35 @@ def map_canonical(records: DataFrame, map_rows: DataFrame,
 
 def ledger_trades(records: DataFrame, symbol_map: DataFrame, tz: str = "America/New_York",
                   buy_time: str = "09:31:00", sell_time: str = "15:59:00", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Buys, reinvestments and sales with a mapped security as trade rows, with the record's columns ``keep``."""
-    action = field("Action")
-    rows = map_exact(records.filter(action.isin(*BUY_ACTIONS, *SELL_ACTIONS)), symbol_map)
-    rows = rows.filter(F.col("symbol").isNotNull())
-    is_buy = action.isin(*BUY_ACTIONS)
-    rows = with_zoned_date(rows, field("Date"),
-                           F.when(is_buy, F.lit(buy_time)).otherwise(F.lit(sell_time)), tz)
-    out = rows.select(
+    """Buys, reinvestments and sales with a mapped security as trade rows, with the record's columns ``keep``.
+
+    ``keep`` may also name ``trade_date``, the day of ``date``.
+    """
+    # Each cell is looked up and read once a record, in steps: all in one took longer.
+    rows = computed_once(records.withColumn("notes", field("Action")), "notes").filter(
+        F.col("notes").isin(*TRADE_ACTIONS))
+    for read in ({"price": num("Quote/Price"), "quantity": num("Shares")},
+                 {"commission": num("Commission"), "fees": num("Fees")},
+                 {"_security": field("Security"), "_day": field("Date")}, {"trade_date": parse_mdy("_day")}):
+        rows = computed_once(rows.withColumns(read), *read)
+    rows = rows.filter("price IS NOT NULL AND quantity IS NOT NULL")
+    rows = map_exact(rows, symbol_map, F.col("_security")).filter("symbol IS NOT NULL")
+    is_buy = F.col("notes").isin(*BUY_ACTIONS)
+    rows = with_zoned_day(rows, F.col("trade_date"), F.when(is_buy, F.lit(buy_time)).otherwise(F.lit(sell_time)), tz)
+    return rows.select(
         *keep, "file_name", "line_no", "date", "symbol",
         F.when(is_buy, F.lit("buy")).otherwise(F.lit("sell")).alias("side"),
         F.lit("USD").alias("currency"),
         F.col("symbol").alias("underlying"),
         F.lit("stock").alias("asset_type"),
-        num("Quote/Price").alias("price"),
-        num("Shares").alias("quantity"),
-        F.coalesce(num("Commission"), F.lit(0.0)).alias("commission"),
-        F.coalesce(num("Fees"), F.lit(0.0)).alias("fees"),
+        "price",
+        "quantity",
+        F.coalesce("commission", F.lit(0.0)).alias("commission"),
+        F.coalesce("fees", F.lit(0.0)).alias("fees"),
         F.lit("").alias("tags"),
-        action.alias("notes"),
+        "notes",
         F.lit("").alias("spread_id"),
     )
-    return computed_once(out, "price", "quantity").filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())
 
 
 def _walk_positions(records: DataFrame, is_div: Column, block_lines: int,

@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerforge.functions.core import nan_to_null
+from tickerforge.functions.core import computed_once, nan_to_null
 
 HOLDING = ["account", "symbol"]
 MILLION = 1_000_000
 
 
+def trade_day(trades: DataFrame) -> Column:
+    """The day of each trade: its ``trade_date``, or where ``trades`` has none, that of its ``date`` text."""
+    return F.col("trade_date") if "trade_date" in trades.columns else F.try_to_date(F.substring("date", 1, 10))
+
+
 def later_splits(ohlcv: DataFrame) -> DataFrame:
     """``symbol`` and its ``splits``: few dates and factors, as splits are rare."""
     split = nan_to_null("split")
@@ -27,19 +32,20 @@ def later_splits(ohlcv: DataFrame) -> DataFrame:
 
 def split_factor(day: str) -> Column:
     """What one share of ``day`` has become since, by the column ``splits``."""
-    after = F.filter(F.coalesce("splits", F.array()), lambda s: s["trade_date"] > F.col(day))
-    return F.aggregate(after, F.lit(1.0), lambda factor, s: factor * s["split"])
+    after = F.filter("splits", lambda s: s["trade_date"] > F.col(day))
+    return F.coalesce(F.aggregate(after, F.lit(1.0), lambda factor, s: factor * s["split"]), F.lit(1.0))
 
 
 def _counted(trades: DataFrame, ohlcv: DataFrame) -> DataFrame:
     """Trades with a valid date, their shares in today's millionths, and the money they move."""
-    dated = trades.withColumn("trade_date", F.try_to_date(F.substring("date", 1, 10))).filter("trade_date IS NOT NULL")
+    dated = trades.withColumn("trade_date", trade_day(trades)).filter("trade_date IS NOT NULL")
     amount = F.abs("quantity") * F.col("price")
     costs = F.col("commission") + F.col("fees")
-    return dated.join(later_splits(ohlcv), "symbol", "left").select(
+    counted = dated.join(later_splits(ohlcv), "symbol", "left").select(
         "file_name", "line_no", *HOLDING, "trade_date", (F.col("side") == "sell").alias("sale"),
         F.round(F.round(F.abs("quantity") * split_factor("trade_date"), 6) * MILLION).cast("long").alias("units"),
-        F.when(F.col("side") == "buy", amount + costs).otherwise(amount - costs).alias("money")).filter("units > 0")
+        F.when(F.col("side") == "buy", amount + costs).otherwise(amount - costs).alias("money"))
+    return computed_once(counted, "units").filter("units > 0")
 
 
 def match_lots(trades: DataFrame, ohlcv: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerforge.functions.core import nan_to_null
 from tickerforge.operators.backtest import month_ends
-from tickerforge.operators.lots import split_factor
+from tickerforge.operators.lots import split_factor, trade_day
 
 FLOWS = ["bought", "sold", "dividends"]
 NOTHING = 0.001  # smaller amounts are left-overs of rounding
@@ -24,15 +24,14 @@ def _entries(trades: DataFrame, cashflows: DataFrame, ohlcv: DataFrame) -> DataF
 
     Sold shares are negative, those of a dividend NULL.
     """
-    day = F.try_to_date(F.substring("date", 1, 10)).alias("day")
     buy, shares = F.col("side") == "buy", F.abs("quantity")
     costs = F.col("commission") + F.col("fees")
     none = F.lit(0.0)
     traded = trades.select(
-        "account", "symbol", day, F.when(buy, shares).otherwise(-shares).alias("shares"),
+        "account", "symbol", trade_day(trades).alias("day"), F.when(buy, shares).otherwise(-shares).alias("shares"),
         F.when(buy, shares * F.col("price") + costs).otherwise(none).alias("bought"),
         F.when(buy, none).otherwise(shares * F.col("price") - costs).alias("sold"), none.alias("dividends"))
-    paid = cashflows.select("account", "symbol", day, F.lit(None).cast("double").alias("shares"),
+    paid = cashflows.select("account", "symbol", trade_day(cashflows).alias("day"), F.lit(None).cast("double").alias("shares"),
                             none.alias("bought"), none.alias("sold"), F.col("amount").alias("dividends"))
     split = nan_to_null("split")
     symbols = ohlcv.groupBy(F.col("ticker").alias("symbol")).agg(
