@@ -67,7 +67,7 @@ def test_inline_dividends_move_without_their_cells(spark, source):
     assert "cells" not in choice
 
 
-@pytest.mark.parametrize("query", [ledger.open_lots])
+@pytest.mark.parametrize("query", [ledger.open_lots, ledger.uncovered_sales])
 def test_only_lines_of_trades_are_taken_apart(spark, source, query):
     found = plan(query(spark, source))
     assert re.search(rf"contains\(line#\d+, 0x{b'Sold'.hex()}\)", found, re.IGNORECASE)
