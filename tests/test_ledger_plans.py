@@ -9,6 +9,7 @@ import pytest
 
 from tickerforge.functions.core import lenient_number
 from tickerforge.plans import ledger
+from tickerforge.sources.ledger import read_ledgers
 from tickerforge.sources.tables import SCHEMAS
 
 HEADER = "Date\tAction\tSecurity\tQuote/Price\tShares\tCommission\tCash"
@@ -74,6 +75,13 @@ def test_only_lines_of_trades_are_taken_apart(spark, source, query):
     assert "convert_timezone" not in found
 
 
+def test_lines_of_trades_are_not_gathered_in_few_tasks(spark, source):
+    lines = spark.read.schema(SCHEMAS["ledger_lines"]).parquet(f"{source}/ledger_lines.parquet")
+    records, _ = read_ledgers(lines, holding=("Bought", "Sold"))
+    assert [r.line_no for r in records.orderBy("line_no").collect()] == [2, 3, 4]
+    assert records.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 def test_numbers_are_read_between_white_space(spark):
     texts = {"1,234.5": 1234.5, "  -7\t": -7.0, "+.5e1": 5.0, "3.": 3.0, ",1,": 1.0, "": None, ",": None, ".": None,
              "1d": None, "nan": None, "1 2": None, ", 12": None, "1.2.3": None, None: None}
