@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickerforge.llm.common import text_blocks
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 # What makes the case of a text matter to the library: special tokens, and marks that some letters are composed with in
 # one case only. These lie in U+0300 to U+037F, whose first bytes are the last two here.
 CASED = (b"<|", b"\xcc", b"\xcd")
@@ -66,7 +68,8 @@ class WordTokens:
     """Token ids of texts by a tokenizer that never joins across white space.
 
     Each distinct word is tokenised once by the library and then kept, as
-    little-endian unsigned 32-bit ids. The memory of words starts anew once it is full.
+    little-endian unsigned 32-bit ids. Once ``CACHED_WORDS`` are known, a new
+    memory starts, and the last one stays beside it: words in use move over, the others go with the next change.
     """
 
     def __init__(self, definition: str):
@@ -77,6 +80,7 @@ class WordTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         (self.mark,) = self._ids(MARK).tolist()
         self.caseless = (self._ids(b"Case") == self._ids(b"case")).all()
 
@@ -85,13 +89,28 @@ class WordTokens:
         return np.array(found[0].ids, "<u4")
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        words = [(t.lower() if self.caseless and not any(c in t for c in CASED) else t).split() for t in texts]
+        texts = [t.lower() if self.caseless and not any(c in t for c in CASED) else t for t in texts]
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        # The ids of all words lie one after another, so a text's are one slice of them.
+        _, ends, data = ids.buffers()
+        at = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        raw = memoryview(data)
+        return [bytes(raw[a:b]) for a, b in zip(at, at[1:])]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Have the ids of all these distinct words in ``known``."""
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = set().union(*words).difference(self.known)
+            self.older, self.known = self.known, {}
+        absent = list(filterfalse(self.known.__contains__, words))
+        self.known.update((w, self.older[w]) for w in absent if w in self.older)
+        new = list(filterfalse(self.older.__contains__, absent))
         alone = [w for w in new if MARK in w]
         self.known.update((w, self._ids(w).tobytes()) for w in alone)
-        together = list(new.difference(alone))
+        together = [w for w in new if MARK not in w]
         if together:
             # One call for all new words, with a mark between them whose id no other word yields.
             ids = self._ids((b" " + MARK + b" ").join(together))
@@ -99,8 +118,6 @@ class WordTokens:
             starts = np.append(0, ends[:-1] + 1)
             raw = ids.tobytes()
             self.known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(together, starts.tolist(), ends.tolist()))
-        look = self.known.__getitem__
-        return [b"".join(map(look, w)) for w in words]
 
 
 @lru_cache(maxsize=2)
