@@ -44,6 +44,45 @@ def test_forward_returns(spark):
                    ("B", 2): (4.0, 0.0), ("B", 3): (4.0, 0.25), ("B", 4): (5.0, None)}
 
 
+def _filings(spark):
+    """Made-up bars at three month ends and filings, odd ones included."""
+    bars = [("A", dt.date(2024, m, d), 2.0) for m, d in ((1, 31), (2, 29), (3, 28))] * 2
+    ohlcv = spark.createDataFrame(bars, "ticker string, trade_date date, price_close double")
+    kinds = ("income", "balance", "cashflow")
+    filed = [(i, k, "A", "2024-01-31", "Q4", "2024-02-05", 10.0) for i, k in enumerate(kinds)]
+    filed += [
+        (7, "income", "A", "2024-01-31", "Q4", "2024-03-04", 30.0),  # restated, and landed twice
+        (7, "income", "A", "2024-01-31", "Q4", "2024-03-04", 30.0),
+        (-1, "income", "A", "2024-01-31", "Q4", "2024-03-05", 99.0),  # filed later, but older
+        (8, "income", "A", "2024-01-31", "Q4", None, 98.0),
+        (9, "income", "A", "2024-01-31", "Q4", "2024-04-01", 97.0),  # after the last month end
+        (10, "income", "B", "2024-01-31", "Q4", "2024-01-05", 5.0),  # one kind only
+    ]
+    filed += [(20 + i, k, "A", None, None, f"2024-0{i + 1}-02", 7.0) for i, k in enumerate(kinds)]
+    statements = spark.createDataFrame(
+        [(*r[:6], r[6], r[6], 1.0, 4.0) for r in filed],
+        "seq long, statement string, symbol string, date string, period string, fillingDate string, "
+        "operatingIncome double, revenue double, netIncome double, weightedAverageShsOutDil double")
+    return statements, ohlcv
+
+
+def test_periods_as_known_at_each_month_end(spark):
+    statements, ohlcv = _filings(spark)
+    rows = backtest.periods_known_at(statements, ohlcv, backtest.month_ends(ohlcv)).collect()
+    end = dt.date(2024, 1, 31)
+    # A bar that is stored twice gives its period twice.
+    got = [(r.ticker, r.as_of.month, r.period_end_date, r.report_type, r.ebit, r.market_cap) for r in rows]
+    assert sorted(got, key=str) == sorted(
+        [("A", 2, end, "Q4", 10.0, 8.0), ("A", 3, end, "Q4", 30.0, 8.0)] * 2 + [("A", 3, None, None, 7.0, None)], key=str)
+
+
+def test_filings_are_shuffled_before_they_are_repeated_for_later_months(spark):
+    statements, ohlcv = _filings(spark)
+    periods = backtest.periods_known_at(statements, ohlcv, backtest.month_ends(ohlcv))
+    above, below = periods._jdf.queryExecution().executedPlan().toString().split("Generate explode", 1)
+    assert "Exchange hashpartitioning" not in above and "Exchange hashpartitioning" in below
+
+
 def test_parameter_surface_sums_up_the_history(spark, sf_mid):
     t = TableSet(spark, sf_mid)
     surface = {(r.lookback_months, r.min_percentile): tuple(r)[2:] for r in backtest.parameter_surface(

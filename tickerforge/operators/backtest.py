screener_parameter_surface: merge filings before repeating them for later months

Symptom: the query shuffled 192 MB for 30 MB of bars and statements.
Evidence: every landed statement was repeated for all later month ends, then shuffled and sorted once for each of three factors (90 MB), and each factor also shuffled all bars to price the periods (24 MB).
Fix: filings become one row per fiscal period and month with news of it, and are priced on that row against bars of period-end days only; they are repeated after the last large shuffle, where their ticker is together. The days that are broadcast are bounded by the calendar.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 747 -> 401 s, shuffle 2.01 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 738 -> 173 MB; at 6 GB of input CPU 2812 -> 937 s, shuffle 11.88 -> 2.60 GB, spill 12.06 -> 0.00 GB, read 1.26 -> 1.03 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 1309 -> 271 MB; with hot keys, at 1 GB of input CPU 674 -> 415 s, shuffle 2.01 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 738 -> 173 MB.

@@ -1,8 +1,8 @@
 """The screener's picks at every month end, from what was known then.
 
 One plan covers all days.  Prices are reduced to one row per ticker and month
-before anything is repeated for later days, and each landed statement is
-repeated, in the few columns the factors need, for the days after its filing.
+before anything is repeated for later days, and landed statements to one row
+per fiscal period and month that brought news of it.
 """
 
 from __future__ import annotations
@@ -27,6 +27,16 @@ def month_ends(ohlcv: DataFrame) -> DataFrame:
     return ohlcv.groupBy(F.trunc("trade_date", "month").alias("month")).agg(F.max("trade_date").alias("as_of"))
 
 
+def until_next(rows: DataFrame, all_days: DataFrame) -> DataFrame:
+    """``rows`` repeated for every month end from their ``as_of`` on and before their ``until``, if that is set.
+
+    ``all_days`` is one row with the array ``days`` of all month ends.
+    """
+    stands = F.filter("days", lambda d: (d >= F.col("as_of")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return rows.crossJoin(F.broadcast(all_days)).select(
+        *[c for c in rows.columns if c not in ("as_of", "until")], F.explode(stands).alias("as_of"))
+
+
 def prices_known_at(ohlcv: DataFrame, days: DataFrame, lookbacks: Sequence[int] = (252,)) -> DataFrame:
     """Per month end and ticker traded by then: newest close, newest close
     above 0, trailing return with its number of returns, and the return until
@@ -57,9 +67,8 @@ def prices_known_at(ohlcv: DataFrame, days: DataFrame, lookbacks: Sequence[int]
     all_days = days.agg(F.sort_array(F.collect_list("as_of")).alias("days"))
     until = F.lead("as_of").over(by_day)
     held = monthly.select("ticker", "as_of", "bar", F.last("span", ignorenulls=True).over(by_day).alias("span"),
-                          until.alias("until")).crossJoin(F.broadcast(all_days))
-    filled = held.select("ticker", "bar", "span", F.explode(F.filter("days", lambda d: (d >= F.col("as_of")) & (
-        F.col("until").isNull() | (d < F.col("until"))))).alias("as_of"))
+                          until.alias("until"))
+    filled = until_next(held, all_days)
     following = F.lead("span.usable_close").over(by_day)
     forward = (following / F.col("span.usable_close") - 1).alias("forward_return")
     return filled.select("as_of", "ticker", "bar.current_price", forward, F.col("span.trailing").alias("trailing")).select(
@@ -69,25 +78,41 @@ def prices_known_at(ohlcv: DataFrame, days: DataFrame, lookbacks: Sequence[int]
 def periods_known_at(statements: DataFrame, ohlcv: DataFrame, days: DataFrame) -> DataFrame:
     """Fiscal periods whose three statement kinds were filed by each month end,
     with the figures of the newest income statement then known and the market
-    value on the period's last day, if that was traded by then."""
+    value on the period's last day, if that was traded by then.
+
+    Filings are merged and priced with one row per period and month end that
+    brought news of it. Only then are they repeated for the later month ends.
+    """
+    all_days = days.agg(F.collect_list("as_of").alias("days"))
     rows = statements.select(
         "seq", "statement", F.col("symbol").alias("ticker"), "date", "period",
         parse_iso_date("date").alias("period_end_date"), parse_iso_date("fillingDate").alias("filed"),
         F.struct(nan_to_null("operatingIncome").alias("ebit"), nan_to_null("revenue").alias("revenue"),
                  nan_to_null("netIncome").alias("net_income"),
                  nan_to_null("weightedAverageShsOutDil").alias("shares")).alias("income"))
+    income_seq = F.when(F.col("statement") == "income", F.col("seq"))
+    filed = [kind + "_filed" for kind in fund.KINDS]
+    key = ["ticker", "period_end_date", "date", "period"]
+    news = rows.crossJoin(F.broadcast(all_days)).withColumn(
+        "as_of", F.array_min(F.filter("days", lambda d: d >= F.col("filed")))).filter("as_of IS NOT NULL").groupBy(
+        *key, "as_of").agg(
+        F.max_by("income", income_seq).alias("income"), F.max(income_seq).alias("income_seq"),
+        *[F.bool_or(F.col("statement") == kind).alias(name) for kind, name in zip(fund.KINDS, filed)])
+    line = Window.partitionBy(*key).orderBy("as_of")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = news.repartition("ticker", "period_end_date").select(
+        *key, "as_of", F.lead("as_of").over(line).alias("until"),
+        F.max_by("income", "income_seq").over(so_far).alias("income"),
+        *[F.bool_or(name).over(so_far).alias(name) for name in filed]).filter(" AND ".join(filed))
+    # Only days on which some period ends are looked up. Their number is bounded by the calendar.
+    ends = rows.select("period_end_date").distinct()
     closes = ohlcv.select("ticker", F.col("trade_date").alias("period_end_date"),
-                          nan_to_null("price_close").alias("close"))
-    all_days = days.agg(F.collect_list("as_of").alias("days"))
-    repeated = rows.filter(F.col("filed").isNotNull()).crossJoin(F.broadcast(all_days)).withColumn(
-        "as_of", F.explode(F.filter("days", lambda d: d >= F.col("filed")))).drop("days")
-    known = repeated.groupBy(*DAY_KEY, "date", "period").agg(
-        F.first("period_end_date").alias("period_end_date"),
-        F.max_by("income", F.when(F.col("statement") == "income", F.col("seq"))).alias("income"),
-        *[F.bool_or(F.col("statement") == kind).alias(kind + "_filed") for kind in fund.KINDS],
-    ).filter(" AND ".join(f"{kind}_filed" for kind in fund.KINDS))
+                          nan_to_null("price_close").alias("close")).join(F.broadcast(ends), "period_end_date", "left_semi")
+    priced = known.join(closes, ["ticker", "period_end_date"], "left")
+    # The rows are few until they are repeated: merged by size, their partitions would be few and grow large.
+    partitions = int(ohlcv.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cap = F.when(F.col("period_end_date") <= F.col("as_of"), F.col("close") * F.col("income.shares"))
-    return known.join(closes, ["ticker", "period_end_date"], "left").select(
+    return until_next(priced.repartition(partitions, "ticker"), all_days).select(
         *DAY_KEY, "period_end_date", F.col("period").alias("report_type"), "income.ebit", "income.revenue",
         cap.alias("market_cap"), safe_div(cap, "income.net_income").alias("pe_ratio"))
 
