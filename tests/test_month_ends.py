@@ -3,7 +3,7 @@
 import datetime as dt
 from collections import defaultdict
 from dataclasses import replace
-from math import prod
+from math import exp, prod
 from statistics import mean
 
 import pytest
@@ -44,6 +44,29 @@ def test_forward_returns(spark):
                    ("B", 2): (4.0, 0.0), ("B", 3): (4.0, 0.25), ("B", 4): (5.0, None)}
 
 
+def test_odd_bars_in_prices_known_at_month_ends(spark):
+    # Made-up bars: one without a date, one stored twice, and closes that are missing or not above 0.
+    closes = [("A", None, 8.0), ("A", dt.date(2024, 1, 30), 10.0), ("A", dt.date(2024, 1, 30), 10.0),
+              ("A", dt.date(2024, 1, 31), None), ("A", dt.date(2024, 2, 1), float("nan")), ("A", dt.date(2024, 2, 28), 20.0),
+              ("A", dt.date(2024, 2, 29), -1.0), ("B", dt.date(2024, 2, 29), None), (None, dt.date(2024, 1, 31), 3.0)]
+    ohlcv = spark.createDataFrame(closes, "ticker string, trade_date date, price_close double")
+    rows = backtest.prices_known_at(ohlcv, backtest.month_ends(ohlcv), [1, 3]).collect()
+    got = {(r.ticker, r.as_of.month, r.lookback_days): (
+        r.current_price, r.forward_return, r.data_points,
+        None if r.cumulative_return is None else round(exp(r.cumulative_return), 9)) for r in rows}
+    assert len(got) == len(rows) and got == {
+        ("A", 1, 1): (None, 1.0, 1, 1.0), ("A", 1, 3): (None, 1.0, 2, 1.25),
+        ("A", 2, 1): (-1.0, None, 1, 2.0), ("A", 2, 3): (-1.0, None, 3, 2.5), ("B", 2, None): (None, None, None, None),
+        (None, 1, None): (3.0, None, None, None), (None, 2, None): (3.0, None, None, None)}
+
+
+def test_bars_are_shuffled_once_for_month_end_prices(spark):
+    ohlcv = spark.createDataFrame([("A", dt.date(2024, 1, 30), 10.0)], "ticker string, trade_date date, price_close double")
+    prices = backtest.prices_known_at(ohlcv, backtest.month_ends(ohlcv), [252])
+    plan = prices._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(ticker") == 1
+
+
 def _filings(spark):
     """Made-up bars at three month ends and filings, odd ones included."""
     bars = [("A", dt.date(2024, m, d), 2.0) for m, d in ((1, 31), (2, 29), (3, 28))] * 2

screener_history: shuffle bars once, by ticker, for all month-end prices

Symptom: the query shuffled 163 MB for 30 MB of bars and statements; 30 MB since filings are merged before they are repeated.
Evidence: month-end closes and trailing returns came from two scans of the bars, met in a join by ticker and month, and were then shuffled by ticker again. Each bar also carried its trailing returns through a second sort, only for the last of a month to be kept.
Fix: bars are dealt out by ticker once, and windows, monthly rows and later days follow in place. Trailing returns are built for the last bars of a month only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 602 -> 352 s, shuffle 1.69 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 302 -> 173 MB; at 6 GB of input CPU 2129 -> 778 s, shuffle 9.95 -> 1.51 GB, spill 3.03 -> 0.00 GB, read 1.26 -> 1.03 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 1275 -> 187 MB; with hot keys, at 1 GB of input CPU 525 -> 385 s, shuffle 1.69 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 302 -> 173 MB.

@@ -46,23 +46,26 @@ def prices_known_at(ohlcv: DataFrame, days: DataFrame, lookbacks: Sequence[int]
     so one lookup replaces a sliding sum.  A ticker that stops trading keeps
     its last values.
     """
-    line = Window.partitionBy("ticker").orderBy("trade_date")
-    close = nan_to_null("price_close")
-    usable = ohlcv.select("ticker", "trade_date", close.alias("close")).filter(F.col("close") > 0)
+    # Dealt out by ticker once, the bars stay where they are in every later step.
+    bars = ohlcv.select("ticker", "trade_date", nan_to_null("price_close").alias("close")).repartition("ticker")
+    # Bars without a ticker have no returns.
+    usable = F.coalesce((F.col("close") > 0) & F.col("ticker").isNotNull(), F.lit(False))
+    bars = bars.withColumns({"month": F.trunc("trade_date", "month"), "usable": usable})
+    line = Window.partitionBy("ticker", "usable").orderBy("trade_date")
     nth = F.row_number().over(line) - 1
     oldest = F.first("close").over(line)
     trailing = F.array(*[F.struct(
         F.lit(n).alias("lookback_days"),
         F.ln(F.col("close") / F.coalesce(F.lag("close", n).over(line), oldest)).alias("cumulative_return"),
         F.least(nth, F.lit(n)).alias("data_points")) for n in lookbacks])
-    spans = usable.select("ticker", "trade_date", F.struct(
-        F.col("close").alias("usable_close"), trailing.alias("trailing")).alias("span"))
-    newest_span = spans.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(
-        F.max_by("span", "trade_date").alias("span"))
-    newest_bar = ohlcv.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(
-        F.max_by(F.struct(close.alias("current_price")), "trade_date").alias("bar"))
+    span = F.when(F.col("usable"), F.struct(F.col("close").alias("usable_close"), trailing.alias("trailing")))
+    last_of_month = ~F.col("month").eqNullSafe(F.col("next_month"))
+    newest = bars.withColumns({"span": span, "next_month": F.lead("month").over(line)}).filter(last_of_month).groupBy(
+        "ticker", "month").agg(
+        F.max_by("span", F.when(F.col("usable"), F.col("trade_date"))).alias("span"),
+        F.max_by(F.struct(F.col("close").alias("current_price")), "trade_date").alias("bar"))
     # The days number one per calendar month, whatever the size of the tables.
-    monthly = newest_bar.join(newest_span, ["ticker", "month"], "left").join(F.broadcast(days), "month")
+    monthly = newest.join(F.broadcast(days), "month")
     by_day = Window.partitionBy("ticker").orderBy("as_of")
     all_days = days.agg(F.sort_array(F.collect_list("as_of")).alias("days"))
     until = F.lead("as_of").over(by_day)
